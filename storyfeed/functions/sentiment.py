@@ -1,0 +1,47 @@
+"""A small lexicon sentiment score, computed per row without leaving the JVM.
+
+Text is lower-cased and split into letter runs; the score is (positive -
+negative) / words.  The word lists are short, general-purpose English
+opinion words; they are a fixed literal, so no table is joined or
+broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# General English opinion words (positive).
+POSITIVE_WORDS = (
+    "good", "great", "best", "better", "win", "wins", "won", "success", "successful", "safe", "saved", "save",
+    "rescue", "rescued", "support", "supported", "hope", "hopeful", "agree", "agreement", "peace", "peaceful",
+    "free", "freedom", "strong", "progress", "improve", "improved", "recovery", "recover", "help", "helped",
+    "praise", "welcome", "celebrate", "benefit", "fair", "gain", "gains", "positive", "happy", "calm",
+)
+# General English opinion words (negative).
+NEGATIVE_WORDS = (
+    "bad", "worse", "worst", "lose", "loss", "lost", "fail", "failed", "failure", "danger", "dangerous",
+    "crisis", "problem", "problems", "warning", "protest", "protests", "attack", "attacks", "killed", "dead",
+    "death", "injured", "collapse", "collapses", "flood", "flooding", "fire", "fear", "angry", "anger",
+    "blame", "damage", "damaged", "threat", "corrupt", "scandal", "poor", "weak", "negative", "storm", "evacuated",
+)
+
+
+def sentiment_scores(text: Column) -> Column:
+    """struct(words, positive, negative, score) for a text column; null text gives nulls."""
+    tokens = F.filter(F.split(F.lower(text), "[^\\p{L}]+"), lambda w: w != F.lit(""))
+    pos = F.array(*[F.lit(w) for w in POSITIVE_WORDS])
+    neg = F.array(*[F.lit(w) for w in NEGATIVE_WORDS])
+    words = F.size(tokens)
+    positive = F.size(F.filter(tokens, lambda w: F.array_contains(pos, w)))
+    negative = F.size(F.filter(tokens, lambda w: F.array_contains(neg, w)))
+    score = F.when(words > 0, (positive - negative) / words).otherwise(F.lit(0.0))
+    return F.when(
+        text.isNotNull(),
+        F.struct(
+            words.cast("bigint").alias("words"),
+            positive.cast("bigint").alias("positive"),
+            negative.cast("bigint").alias("negative"),
+            score.cast("double").alias("score"),
+        ),
+    )
