@@ -10,7 +10,7 @@ from storyfeed.functions.sentiment import sentiment_scores
 from storyfeed.functions.tagging import all_phrases, first_phrase
 from storyfeed.operators import items as item_ops
 from storyfeed.operators import parsing, quality, reports, store
-from storyfeed.operators.tagging import filter_period, tag
+from storyfeed.operators import tagging as tagging_ops
 from storyfeed.plans import consumer
 from storyfeed.session import scratch_path, table_path
 from storyfeed.sources.message_log import read_messages
@@ -87,10 +87,10 @@ def flatten_user(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _period(spark: SparkSession, tables_dir: str, year: int, months, compat: bool) -> DataFrame:
     news = parsing.parse_news(_decoded(spark, tables_dir, "news"))
-    return filter_period(news, year, months, compat=compat).select("partition", "offset", "id", "year", "month")
+    return tagging_ops.filter_period(news, year, months, compat=compat).select("partition", "offset", "id", "year", "month")
 
 
-def filter_period_job(spark: SparkSession, tables_dir: str, year: int = 2017, months=(1, 2)) -> DataFrame:
+def filter_period(spark: SparkSession, tables_dir: str, year: int = 2017, months=(1, 2)) -> DataFrame:
     """News whose year and month fields fall in the period."""
     return _period(spark, tables_dir, year, months, False)
 
@@ -104,7 +104,7 @@ def tag_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post message with the default phrase that occurs first in its text."""
     phrases = _phrases(spark, tables_dir).default
     posts = parsing.parse_post(_decoded(spark, tables_dir, "twitter"))
-    return tag(posts, "text", phrases).select("partition", "offset", "keyword")
+    return tagging_ops.tag(posts, "text", phrases).select("partition", "offset", "keyword")
 
 
 def tagged_news(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,7 +205,7 @@ def multi_keyword_search(spark: SparkSession, tables_dir: str, story: str = "flo
     posts = parsing.parse_post(parsing.decode(parsing.route(messages, "twitter"))).select(
         F.lit("twitter").alias("topic"), "partition", "offset", "id", F.col("text").alias("body")
     )
-    news = filter_period(parsing.parse_news(parsing.decode(parsing.route(messages, "news"))), 2017, (1, 2)).select(
+    news = tagging_ops.filter_period(parsing.parse_news(parsing.decode(parsing.route(messages, "news"))), 2017, (1, 2)).select(
         F.lit("news").alias("topic"), "partition", "offset", F.col("id").cast("bigint").alias("id"),
         F.col("content").alias("body"),
     )

@@ -126,3 +126,116 @@ def item_store_compaction(spark: SparkSession, tables_dir: str, store_path: str
     store_path = store_path or scratch_path(spark, "compacted-store")
     current.repartition("keyword").write.partitionBy("keyword").parquet(store_path)
     return read_items(spark, store_path).select("keyword", *columns)
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as
+# views under their names.  Tests compare each job with its SQL.
+CURRENT_ITEMS_CTE = """
+WITH current_items AS (
+    SELECT * FROM item_store
+    QUALIFY row_number() OVER (PARTITION BY keyword, topic, id ORDER BY batch_id DESC, "offset" DESC) = 1
+), dated_items AS (
+    SELECT * FROM current_items
+    WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+)
+"""
+
+KEYWORD_COVERAGE_BY_SOURCE_SQL = CURRENT_ITEMS_CTE + """
+SELECT keyword, topic, count(*) AS items FROM current_items GROUP BY keyword, topic
+"""
+
+KEYWORD_COVERAGE_BY_OUTLET_SQL = CURRENT_ITEMS_CTE + """
+SELECT keyword, publication, count(*) AS articles FROM current_items WHERE topic = 'news'
+GROUP BY keyword, publication
+"""
+
+KEYWORD_DAILY_VOLUME_SQL = CURRENT_ITEMS_CTE + """
+SELECT keyword, date, topic, count(*) AS items FROM dated_items GROUP BY keyword, date, topic
+"""
+
+STORY_OVERLAP_DAYS_SQL = CURRENT_ITEMS_CTE + """
+SELECT keyword, date, count(*) FILTER (WHERE topic = 'news') AS news_items,
+       count(*) FILTER (WHERE topic = 'twitter') AS post_items
+FROM dated_items GROUP BY keyword, date
+HAVING news_items > 0 AND post_items > 0
+"""
+
+FIRST_COVERAGE_PER_KEYWORD_SQL = CURRENT_ITEMS_CTE + """
+SELECT keyword, first_news, first_post,
+       CASE WHEN first_post IS NULL OR first_news < first_post THEN 'news'
+            WHEN first_news IS NULL OR first_post < first_news THEN 'twitter'
+            ELSE 'both' END AS first_source
+FROM (SELECT keyword, min(date) FILTER (WHERE topic = 'news') AS first_news,
+             min(date) FILTER (WHERE topic = 'twitter') AS first_post
+      FROM dated_items GROUP BY keyword)
+"""
+
+FEED_COLUMNS_SQL = """topic, keyword, date, publication, title, content, author,
+       CAST(NULL AS VARCHAR) AS name, CAST(NULL AS VARCHAR) AS text, id"""
+
+FEED_VIEW_SQL = CURRENT_ITEMS_CTE + f"SELECT {FEED_COLUMNS_SQL} FROM current_items"
+
+KEYWORD_FEED_FROM_STORE_SQL = CURRENT_ITEMS_CTE + f"""
+SELECT {FEED_COLUMNS_SQL} FROM current_items WHERE keyword = 'Tarnmoor Flood'
+"""
+
+LOOKUP_KEYWORD_SQL = CURRENT_ITEMS_CTE + """
+SELECT keyword, topic, id, date, title, publication, author, content FROM current_items
+WHERE keyword = 'Tarnmoor Flood'
+"""
+
+FEEDS_FOR_ALL_TOPICS_SQL = CURRENT_ITEMS_CTE + f"""
+SELECT {FEED_COLUMNS_SQL} FROM current_items
+WHERE keyword IN (SELECT phrase FROM story_topics WHERE is_default)
+"""
+
+MENU_KEYWORD_FEEDS_SQL = CURRENT_ITEMS_CTE + f"""
+SELECT {FEED_COLUMNS_SQL} FROM current_items
+WHERE keyword IN (SELECT phrase FROM story_topics WHERE in_menu)
+"""
+
+FEED_PAGE_SQL = CURRENT_ITEMS_CTE + f"""
+SELECT * FROM (
+    SELECT {FEED_COLUMNS_SQL}, row_number() OVER (ORDER BY id, topic) - 1 AS position
+    FROM current_items WHERE keyword = 'Tarnmoor Flood')
+WHERE position BETWEEN 40 AND 59
+"""
+
+INTERLEAVED_OUTLET_FEED_SQL = CURRENT_ITEMS_CTE + """
+SELECT row_number() OVER (ORDER BY turn, publication ASC NULLS LAST, id) - 1 AS position, turn, publication, id, title
+FROM (SELECT publication, id, title,
+             row_number() OVER (PARTITION BY publication ORDER BY id) AS turn
+      FROM current_items WHERE keyword = 'Tarnmoor Flood' AND topic = 'news')
+"""
+
+UPSERT_ITEMS_COMPAT_SQL = """
+SELECT keyword, topic, id, date, title, publication, author, content FROM item_store
+QUALIFY row_number() OVER (PARTITION BY keyword, id ORDER BY batch_id DESC, "offset" DESC, topic DESC) = 1
+"""
+
+STORE_AS_OF_BATCH_SQL = """
+SELECT keyword, topic, id, date, title, publication, author, content, batch_id FROM item_store
+WHERE batch_id <= 50
+QUALIFY row_number() OVER (PARTITION BY keyword, topic, id ORDER BY batch_id DESC, "offset" DESC) = 1
+"""
+
+PURGE_RETIRED_KEYWORDS_SQL = CURRENT_ITEMS_CTE + """
+SELECT keyword, topic, id, date, title, publication, author, content FROM current_items
+WHERE keyword IN (SELECT phrase FROM story_topics)
+"""
+
+RETAG_STORE_ITEMS_SQL = CURRENT_ITEMS_CTE + """
+, matches AS (
+    SELECT c.keyword, c.topic, c.id, arg_min(p.phrase, instr(c.content, p.phrase) * 1000 + p.slot) AS found
+    FROM current_items c JOIN story_topics p ON p.is_default AND instr(c.content, p.phrase) > 0
+    GROUP BY c.keyword, c.topic, c.id
+)
+SELECT c.keyword, c.topic, c.id,
+       CASE WHEN c.content IS NULL THEN NULL ELSE coalesce(m.found, '') END AS new_keyword
+FROM current_items c LEFT JOIN matches m USING (keyword, topic, id)
+WHERE c.content IS NULL OR coalesce(m.found, '') = '' OR m.found <> c.keyword
+"""
+
+ITEM_STORE_COMPACTION_SQL = CURRENT_ITEMS_CTE + """
+SELECT keyword, topic, id, date, title, publication, author, content, lang, batch_id, "offset" FROM current_items
+"""

@@ -77,22 +77,31 @@ def _qualified(spark: SparkSession, root: str) -> str:
     return fs.makeQualified(path).toString().rstrip("/")
 
 
-def _spark_lines(spark: SparkSession, root: str, suffix: str) -> DataFrame:
-    prefix = _qualified(spark, root) + "/"
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", f"*{suffix}")
-        .text(root)
-        .select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_rid"),
-            F.col("value").alias("line"),
-        )
+def qualified_root(spark: SparkSession, root: str) -> str:
+    """The archive root as Spark writes it in file paths."""
+    return _qualified(spark, root)
+
+
+def read_visible_lines(spark: SparkSession, root: str, suffix: str = ".json", streaming: bool = False) -> DataFrame:
+    """Raw lines of the objects Spark's own listing sees, with their file metadata."""
+    reader = (spark.readStream if streaming else spark.read).option("recursiveFileLookup", "true")
+    return reader.option("pathGlobFilter", f"*{suffix}").text(root).select("value", "_metadata")
+
+
+def index_lines(lines: DataFrame, prefix: str) -> DataFrame:
+    """object_key, line_index and line for a batch of text-source lines.
+
+    Lines of one split are consecutive within its task, so a line's index is
+    the number of lines in earlier splits of its object plus its place in its
+    split.  The split table has one row per split, never one per line.
+    """
+    prefix = prefix.rstrip("/") + "/"
+    lines = lines.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_rid"),
+        F.col("value").alias("line"),
     )
-    # Lines of one split are consecutive within its task, so a line's index
-    # is the number of lines in earlier splits of its object plus its place
-    # in its split.  The split table has one row per split.
     splits = lines.groupBy("_path", "_block").agg(F.min("_rid").alias("_first"), F.count("*").alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
@@ -105,7 +114,17 @@ def _spark_lines(spark: SparkSession, root: str, suffix: str) -> DataFrame:
     )
 
 
-def _hidden_lines(listing: DataFrame, root: str) -> DataFrame:
+def _spark_lines(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+    return index_lines(read_visible_lines(spark, root, suffix), _qualified(spark, root))
+
+
+def hidden_objects(listing: DataFrame) -> DataFrame:
+    """Objects of a listing that Spark's own listing would skip."""
+    return listing.where(F.col("object_key").rlike(HIDDEN_NAME_PATTERN))
+
+
+def read_hidden_lines(listing: DataFrame, root: str) -> DataFrame:
+    """Lines of the listed objects whose names Spark's listing skips, read by Arrow."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, _ = _arrow_fs(root)
         for batch in batches:
@@ -119,7 +138,7 @@ def _hidden_lines(listing: DataFrame, root: str) -> DataFrame:
                 rows.extend((key, i, line) for i, line in enumerate(parts))
             yield pd.DataFrame(rows, columns=["object_key", "line_index", "line"])
 
-    return listing.where(F.col("object_key").rlike(HIDDEN_NAME_PATTERN)).select("path", "object_key").mapInPandas(read, LINES_SCHEMA)
+    return hidden_objects(listing).select("path", "object_key").mapInPandas(read, LINES_SCHEMA)
 
 
 def read_lines(spark: SparkSession, root: str, suffix: str = ".json", listing: DataFrame | None = None) -> DataFrame:
@@ -129,7 +148,7 @@ def read_lines(spark: SparkSession, root: str, suffix: str = ".json", listing: D
     broken lines included.
     """
     listing = list_objects(spark, root, suffix) if listing is None else listing
-    return _spark_lines(spark, root, suffix).unionByName(_hidden_lines(listing, root))
+    return _spark_lines(spark, root, suffix).unionByName(read_hidden_lines(listing, root))
 
 
 def object_line_counts(spark: SparkSession, root: str, suffix: str = ".json") -> DataFrame:
