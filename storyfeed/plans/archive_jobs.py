@@ -6,7 +6,7 @@ line_no (increasing within an object) and the line as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storyfeed.operators import quality
@@ -65,5 +65,41 @@ def publish_messages(spark: SparkSession, tables_dir: str, log: str | None = Non
     for _ in range(appends):
         publish(lines, log, "twitter")
     messages = read_messages(spark, log, topics=["twitter"]).select("topic", F.col("value").cast("string").alias("value"))
-    copies = messages.groupBy("topic", "value").agg(F.count("*").alias("copies"))
-    return messages.join(copies, ["topic", "value"]).select("topic", "value", "copies")
+    return messages.withColumn("copies", F.count("*").over(Window.partitionBy("topic", "value")))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+ARCHIVE_OBJECT_LINES_CTE = """
+WITH lines AS (SELECT * FROM tweet_lines WHERE suffix(object_key, '.json')),
+objects AS (SELECT * FROM lines WHERE coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false)),
+posts AS (
+    SELECT object_key, line_no, TRY_CAST(json_extract(line, '$.id') AS BIGINT) AS id,
+           TRY_CAST(json_extract(line, '$.user.id') AS BIGINT) AS user_id,
+           json_extract_string(line, '$.user.name') AS name
+    FROM objects
+)
+"""
+
+TWEET_LINE_QUARANTINE_SQL = ARCHIVE_OBJECT_LINES_CTE + """
+SELECT object_key, line_no,
+       CASE WHEN trim(line) = '' THEN 'empty'
+            WHEN NOT json_valid(line) THEN 'malformed'
+            ELSE 'not_object' END AS reason
+FROM lines WHERE NOT (coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false))
+"""
+
+AUTHOR_POST_COUNTS_SQL = ARCHIVE_OBJECT_LINES_CTE + """
+SELECT user_id, count(DISTINCT id) AS posts, arg_max(name, id) AS name
+FROM posts WHERE id IS NOT NULL AND user_id IS NOT NULL GROUP BY user_id
+"""
+
+TWEET_REDELIVERY_DEDUPE_SQL = ARCHIVE_OBJECT_LINES_CTE + """
+SELECT id, arg_min(object_key, (object_key, line_no)) AS object_key,
+       arg_min(line_no, (object_key, line_no)) AS line_no, count(*) AS copies
+FROM posts WHERE id IS NOT NULL GROUP BY id
+"""
+
+PUBLISH_MESSAGES_SQL = ARCHIVE_OBJECT_LINES_CTE + """
+SELECT 'twitter' AS topic, value, count(*) OVER (PARTITION BY value) AS copies
+FROM (SELECT line AS value FROM objects UNION ALL SELECT line AS value FROM objects)
+"""

@@ -290,3 +290,146 @@ def upsert_items(spark: SparkSession, tables_dir: str, store_path: str | None =
     store_path = store_path or scratch_path(spark, "merged-store")
     merged.write.mode("overwrite").partitionBy("keyword").parquet(store_path)
     return spark.read.parquet(store_path).select(*store.ITEM_KEY, "date", "title", "publication", "author", "content")
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as
+# views under their names.  A bare NaN token is turned into null before the
+# JSON functions see it; typed fields accept only JSON values of their type.
+MESSAGES_CTE = r"""
+WITH defaults AS (SELECT slot, phrase FROM story_topics WHERE is_default),
+msgs AS (
+    SELECT topic, partition, "offset", timestamp, value,
+           regexp_replace(decode(value), '(:\s*)NaN(\s*[,}])', '\1null\2', 'g') AS j0
+    FROM messages
+),
+objs AS (
+    SELECT *, CASE WHEN trim(j0) <> '' AND json_valid(j0) AND json_type(j0) = 'OBJECT' THEN j0 END AS j FROM msgs
+),
+news AS (
+    SELECT partition, "offset",
+           CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.id') AS INTEGER) END AS id,
+           json_extract_string(j, '$.title') AS title,
+           json_extract_string(j, '$.publication') AS publication,
+           json_extract_string(j, '$.author') AS author,
+           CASE WHEN regexp_full_match(json_extract_string(j, '$.date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(json_extract_string(j, '$.date'), '%Y-%m-%d') AS DATE) END AS date,
+           CASE WHEN json_type(j, '$.year') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.year') AS FLOAT) END AS year,
+           CASE WHEN json_type(j, '$.month') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.month') AS FLOAT) END AS month,
+           json_extract_string(j, '$.url') AS url,
+           json_extract_string(j, '$.content') AS content
+    FROM objs WHERE regexp_matches(topic, 'news')
+),
+posts AS (
+    SELECT partition, "offset",
+           CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.id') AS BIGINT) END AS post_id,
+           json_extract_string(j, '$.user.id') AS user_id,
+           json_extract_string(j, '$.created_at') AS date,
+           json_extract_string(j, '$.text') AS text,
+           coalesce(
+               CASE WHEN json_type(j, '$.favourite_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.favourite_count') AS INTEGER) END,
+               CASE WHEN json_type(j, '$.favorite_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.favorite_count') AS INTEGER) END
+           ) AS favourite_count,
+           CASE WHEN json_type(j, '$.retweet_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.retweet_count') AS INTEGER) END AS retweet_count,
+           json_extract_string(j, '$.user.name') AS name,
+           coalesce(
+               CASE WHEN json_type(j, '$.user.friend_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.user.friend_count') AS INTEGER) END,
+               CASE WHEN json_type(j, '$.user.friends_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.user.friends_count') AS INTEGER) END
+           ) AS friend_count,
+           CASE WHEN json_type(j, '$.user.verified') = 'BOOLEAN' THEN CAST(json_extract(j, '$.user.verified') AS BOOLEAN) END AS verified,
+           CASE WHEN json_type(j, '$.user.followers_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.user.followers_count') AS INTEGER) END AS followers_count,
+           json_extract_string(j, '$.entities.hashtags[*].text') AS hashtags
+    FROM msgs LEFT JOIN objs USING (topic, partition, "offset")
+    WHERE regexp_matches(msgs.topic, 'twitter')
+),
+tagged_news AS (
+    SELECT n.*, 'news' AS topic,
+           (SELECT arg_min(phrase, instr(n.content, phrase) * 1000 + slot) FROM defaults
+            WHERE instr(n.content, phrase) > 0) AS keyword
+    FROM news n WHERE year = 2017 AND month IN (1, 2)
+),
+tagged_posts AS (
+    SELECT p.*, 'twitter' AS topic,
+           (SELECT arg_min(phrase, instr(p.text, phrase) * 1000 + slot) FROM defaults
+            WHERE instr(p.text, phrase) > 0) AS keyword
+    FROM posts p
+),
+news_items AS (
+    SELECT partition, "offset", keyword, 'news' AS topic, CAST(id AS BIGINT) AS id, CAST(date AS VARCHAR) AS date,
+           title, publication, author, content
+    FROM tagged_news WHERE keyword IS NOT NULL AND id IS NOT NULL
+),
+post_items AS (
+    SELECT partition, "offset", keyword, 'twitter' AS topic, post_id AS id,
+           CAST(CAST(timezone('UTC', try_strptime(date, '%a %b %d %H:%M:%S %z %Y')) AS DATE) AS VARCHAR) AS date,
+           CAST(NULL AS VARCHAR) AS title, CAST(NULL AS VARCHAR) AS publication, name AS author, text AS content
+    FROM tagged_posts WHERE keyword IS NOT NULL AND post_id IS NOT NULL
+),
+latest_posts AS (
+    SELECT * FROM tagged_posts WHERE keyword IS NOT NULL AND post_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY "offset" DESC, partition DESC) = 1
+)
+"""
+
+TAGGED_NEWS_SQL = MESSAGES_CTE + """
+SELECT partition, "offset", id, date, topic, title, publication, author, year, month, url, content, keyword
+FROM tagged_news WHERE keyword IS NOT NULL
+"""
+
+TAGGED_POSTS_SQL = MESSAGES_CTE + """
+SELECT partition, "offset", post_id AS id, user_id, date, topic, text, favourite_count, retweet_count, name,
+       friend_count, verified, followers_count, keyword
+FROM tagged_posts WHERE keyword IS NOT NULL
+"""
+
+NEWS_ITEMS_SQL = MESSAGES_CTE + "SELECT * FROM news_items"
+
+POST_ITEMS_SQL = MESSAGES_CTE + "SELECT * FROM post_items"
+
+MESSAGE_LOG_TO_ITEM_STORE_SQL = MESSAGES_CTE + """
+SELECT keyword, topic, id, date, title, publication, author, content
+FROM (SELECT * FROM news_items UNION ALL SELECT * FROM post_items)
+QUALIFY row_number() OVER (PARTITION BY keyword, topic, id ORDER BY "offset" DESC, partition DESC) = 1
+"""
+
+TOP_POSTS_PER_KEYWORD_SQL = MESSAGES_CTE + """
+SELECT keyword, rank, id, retweet_count FROM (
+    SELECT keyword, CAST(row_number() OVER (PARTITION BY keyword ORDER BY retweet_count DESC NULLS LAST, post_id) AS INTEGER) AS rank,
+           post_id AS id, retweet_count
+    FROM latest_posts)
+WHERE rank <= 10
+"""
+
+VERIFIED_SHARE_PER_KEYWORD_SQL = MESSAGES_CTE + """
+SELECT keyword, count(*) AS posts, count(*) FILTER (WHERE verified) AS verified_posts,
+       count(*) FILTER (WHERE verified) / count(*) AS share
+FROM latest_posts GROUP BY keyword
+"""
+
+HASHTAGS_PER_KEYWORD_SQL = MESSAGES_CTE + """
+, tags AS (
+    SELECT DISTINCT keyword, post_id, lower(unnest(hashtags)) AS hashtag FROM latest_posts
+)
+SELECT keyword, rank, hashtag, posts FROM (
+    SELECT keyword, hashtag, count(*) AS posts,
+           CAST(row_number() OVER (PARTITION BY keyword ORDER BY count(*) DESC, hashtag) AS INTEGER) AS rank
+    FROM tags WHERE hashtag IS NOT NULL GROUP BY keyword, hashtag)
+WHERE rank <= 10
+"""
+
+ROUTE_BY_TOPIC_SQL = """
+SELECT topic, partition, "offset", value FROM messages WHERE regexp_matches(topic, 'news')
+"""
+
+DECODE_PAYLOAD_SQL = """
+SELECT topic, partition, "offset", decode(value) AS value FROM messages
+"""
+
+REDELIVERED_MESSAGES_SQL = """
+SELECT topic, partition, "offset", first_partition, first_offset FROM (
+    SELECT topic, partition, "offset",
+           row_number() OVER w AS n, first_value(partition) OVER w AS first_partition,
+           first_value("offset") OVER w AS first_offset
+    FROM messages WHERE value IS NOT NULL AND octet_length(value) > 0
+    WINDOW w AS (PARTITION BY topic, value ORDER BY timestamp, partition, "offset"))
+WHERE n > 1
+"""
