@@ -70,14 +70,19 @@ def json_kind(text: Column) -> Column:
     )
 
 
-def parse_news_payload(text: Column) -> Column:
-    """Parse an article payload into the nine typed article fields (a struct).
+def news_json(text: Column) -> Column:
+    """An article payload parsed as a struct of raw typed fields."""
+    return F.from_json(text, NEWS_PAYLOAD_DDL)
+
+
+def news_fields(j: Column) -> list[Column]:
+    """The nine article fields of a parsed payload, cleaned and typed.
 
     ``id`` counts only when written as an integer within 32 bits, ``date``
-    only as yyyy-MM-dd, ``year`` and ``month`` only as numbers.
+    only as yyyy-MM-dd, ``year`` and ``month`` only as numbers; a bare NaN
+    is null.
     """
-    j = F.from_json(text, NEWS_PAYLOAD_DDL)
-    return F.struct(
+    return [
         j["id"].alias("id"),
         clean_text(j["title"]).alias("title"),
         clean_text(j["publication"]).alias("publication"),
@@ -87,10 +92,10 @@ def parse_news_payload(text: Column) -> Column:
         clean_number(j["month"]).alias("month"),
         clean_text(j["url"]).alias("url"),
         clean_text(j["content"]).alias("content"),
-    )
+    ]
 
 
-def parse_news_raw(text: Column) -> Column:
+def news_raw_json(text: Column) -> Column:
     """Every article field as its JSON text, to tell absent fields from bad ones."""
     return F.from_json(text, NEWS_RAW_DDL)
 
@@ -98,28 +103,30 @@ def parse_news_raw(text: Column) -> Column:
 def news_field_problems(raw: Column, typed: Column) -> tuple[Column, Column]:
     """Arrays naming the article fields that are missing and those that are invalid.
 
-    A field is missing when absent, null or NaN; it is invalid when present
-    but unreadable as its type (an id with a fraction, a date that is not
-    yyyy-MM-dd, a year or month that is not a number).
+    ``raw`` is the payload parsed by ``news_raw_json`` and ``typed`` by
+    ``news_json``.  A field is missing when absent, null or NaN; it is
+    invalid when present but unreadable as its type (an id with a fraction,
+    a date that is not yyyy-MM-dd, a year or month that is not a number).
     """
+    cleaned = dict(zip(NEWS_FIELDS, news_fields(typed)))
     missing, invalid = [], []
     for name in NEWS_FIELDS:
         value = raw[name]
         absent = value.isNull() | (value == F.lit(BARE_NAN_TEXT))
         missing.append(F.when(absent, F.lit(name)))
         if name in ("id", "date", "year", "month"):
-            invalid.append(F.when(~absent & typed[name].isNull(), F.lit(name)))
+            invalid.append(F.when(~absent & cleaned[name].isNull(), F.lit(name)))
     return F.array_compact(F.array(*missing)), F.array_compact(F.array(*invalid))
 
 
-def parse_post_payload(text: Column) -> Column:
-    """Parse a post payload into its top-level fields (a struct).
+def post_json(text: Column) -> Column:
+    """A post payload parsed as a struct; ``entities`` and ``user`` stay JSON text."""
+    return F.from_json(text, POST_PAYLOAD_DDL)
 
-    ``entities`` and ``user`` stay JSON text.  The like counter is taken from
-    either spelling.
-    """
-    j = F.from_json(text, POST_PAYLOAD_DDL)
-    return F.struct(
+
+def post_fields(j: Column) -> list[Column]:
+    """The top-level post fields of a parsed payload; the like counter from either spelling."""
+    return [
         j["id"].alias("id"),
         clean_text(j["created_at"]).alias("created_at"),
         clean_text(j["text"]).alias("text"),
@@ -127,24 +134,23 @@ def parse_post_payload(text: Column) -> Column:
         F.coalesce(j["favourite_count"], j["favorite_count"]).alias("favourite_count"),
         j["retweet_count"].alias("retweet_count"),
         j["user"].alias("user"),
-    )
+    ]
 
 
-def parse_user_json(text: Column) -> Column:
-    """Parse the author object of a post into five fields (a struct)."""
-    j = F.from_json(text, USER_DDL)
-    return user_fields(j)
+def user_json(text: Column) -> Column:
+    """The author object of a post parsed as a struct."""
+    return F.from_json(text, USER_DDL)
 
 
-def user_fields(u: Column) -> Column:
+def user_fields(u: Column) -> list[Column]:
     """The five author fields of a parsed author struct."""
-    return F.struct(
+    return [
         clean_text(u["id"]).alias("user_id"),
         clean_text(u["name"]).alias("name"),
         F.coalesce(u["friend_count"], u["friends_count"]).alias("friend_count"),
         u["verified"].alias("verified"),
         u["followers_count"].alias("followers_count"),
-    )
+    ]
 
 
 def is_json_object_text(text: Column) -> Column:

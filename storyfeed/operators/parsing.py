@@ -2,7 +2,8 @@
 
 Every function takes and returns a DataFrame and works the same on a batch
 and on a stream.  Messages keep ``partition`` and ``offset`` throughout, so
-that later steps can tell which copy of a repeated item is the newest.
+that later steps can tell which copy of a repeated item is the newest.  Each
+payload is parsed once per row (see ``compute_once``).
 """
 
 from __future__ import annotations
@@ -11,14 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyfeed.functions.json import (
-    parse_news_payload,
-    parse_post_payload,
-    parse_user_json,
+    clean_text,
+    news_fields,
+    news_json,
     payload_text,
+    post_fields,
+    post_json,
     user_fields,
+    user_json,
 )
+from storyfeed.functions.once import compute_once
 from storyfeed.schemas import NEWS_FIELDS, POST_WITH_USER_DDL
-from storyfeed.functions.json import clean_text
+
+POSITION = ["partition", "offset"]
 
 
 def route(messages: DataFrame, pattern: str) -> DataFrame:
@@ -31,15 +37,10 @@ def decode(messages: DataFrame) -> DataFrame:
     return messages.select("topic", "partition", "offset", payload_text("value").alias("value"))
 
 
-def _expand(df: DataFrame, keep: list[str], struct) -> DataFrame:
-    # Generating the parsed struct (instead of projecting it) keeps one parse
-    # per row: the optimizer cannot copy the parser into later filters.
-    return df.select(*keep, F.inline(F.array(struct)))
-
-
 def parse_news(decoded: DataFrame) -> DataFrame:
     """partition, offset and the nine typed article fields of each payload."""
-    return _expand(decoded, ["partition", "offset"], parse_news_payload(F.col("value")))
+    parsed = compute_once(decoded.select(*POSITION, "value"), _j=news_json(F.col("value")))
+    return parsed.select(*POSITION, *news_fields(F.col("_j")))
 
 
 def flatten_news(decoded: DataFrame, compat: bool = False) -> DataFrame:
@@ -51,30 +52,31 @@ def flatten_news(decoded: DataFrame, compat: bool = False) -> DataFrame:
     parsed = parse_news(decoded).withColumn("topic", F.lit("news"))
     if compat:
         return parsed.select(
-            "partition", "offset", "id", "date", "topic", "title", "publication", "author", "year",
+            *POSITION, "id", "date", "topic", "title", "publication", "author", "year",
             F.col("month").alias("url"), "content",
         )
     return parsed.select(
-        "partition", "offset", "id", "date", "topic", "title", "publication", "author", "year", "month", "url", "content"
+        *POSITION, "id", "date", "topic", "title", "publication", "author", "year", "month", "url", "content"
     )
 
 
 def parse_post(decoded: DataFrame) -> DataFrame:
     """partition, offset and the top-level post fields; entities and user as JSON text."""
-    return _expand(decoded, ["partition", "offset"], parse_post_payload(F.col("value")))
+    parsed = compute_once(decoded.select(*POSITION, "value"), _j=post_json(F.col("value")))
+    return parsed.select(*POSITION, *post_fields(F.col("_j")))
 
 
 def parse_user(decoded: DataFrame) -> DataFrame:
     """The five author fields of each post that has a user object."""
     posts = parse_post(decoded).where(F.ltrim("user").startswith("{"))
-    return _expand(posts, ["partition", "offset"], parse_user_json(F.col("user")))
+    parsed = compute_once(posts.select(*POSITION, "user"), _u=user_json(F.col("user")))
+    return parsed.select(*POSITION, *user_fields(F.col("_u")))
 
 
 def flatten_post(decoded: DataFrame) -> DataFrame:
     """Post columns; created_at becomes date unchanged; the post's own id is carried."""
     return parse_post(decoded).select(
-        "partition",
-        "offset",
+        *POSITION,
         F.lit("twitter").alias("topic"),
         "user",
         F.col("created_at").alias("date"),
@@ -86,36 +88,31 @@ def flatten_post(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _post_struct(value):
-    j = F.from_json(value, POST_WITH_USER_DDL)
-    u = user_fields(j["user"])
-    return F.struct(
-        j["id"].alias("post_id"),
-        u["user_id"].alias("user_id"),
-        clean_text(j["created_at"]).alias("date"),
-        clean_text(j["text"]).alias("text"),
-        F.coalesce(j["favourite_count"], j["favorite_count"]).alias("favourite_count"),
-        j["retweet_count"].alias("retweet_count"),
-        u["name"].alias("name"),
-        u["friend_count"].alias("friend_count"),
-        u["verified"].alias("verified"),
-        u["followers_count"].alias("followers_count"),
-        F.transform(j["entities"]["hashtags"], lambda h: h["text"]).alias("hashtags"),
-    )
-
-
 def flatten_user(decoded: DataFrame, with_hashtags: bool = False) -> DataFrame:
     """Post rows with the author's fields lifted out; entities are dropped.
 
     The post and its author object are parsed in one pass.
     """
+    parsed = compute_once(decoded.select(*POSITION, "value"), _j=F.from_json("value", POST_WITH_USER_DDL))
+    j = F.col("_j")
+    user = dict(zip(["user_id", "name", "friend_count", "verified", "followers_count"], user_fields(j["user"])))
     cols = [
-        "partition", "offset", "user_id", "date", F.lit("twitter").alias("topic"), "text", "favourite_count",
-        "retweet_count", "name", "friend_count", "verified", "followers_count", "post_id",
+        *POSITION,
+        user["user_id"],
+        clean_text(j["created_at"]).alias("date"),
+        F.lit("twitter").alias("topic"),
+        clean_text(j["text"]).alias("text"),
+        F.coalesce(j["favourite_count"], j["favorite_count"]).alias("favourite_count"),
+        j["retweet_count"].alias("retweet_count"),
+        user["name"],
+        user["friend_count"],
+        user["verified"],
+        user["followers_count"],
+        j["id"].alias("post_id"),
     ]
     if with_hashtags:
-        cols.append("hashtags")
-    return _expand(decoded, ["partition", "offset"], _post_struct(F.col("value"))).select(*cols)
+        cols.append(F.transform(j["entities"]["hashtags"], lambda h: h["text"]).alias("hashtags"))
+    return parsed.select(*cols)
 
 
-NEWS_COLUMNS = ("partition", "offset", *NEWS_FIELDS)
+NEWS_COLUMNS = (*POSITION, *NEWS_FIELDS)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storyfeed.functions.json import json_kind, news_field_problems, parse_news_payload, parse_news_raw, payload_text
+from storyfeed.functions.json import json_kind, news_field_problems, news_json, news_raw_json, payload_text
+from storyfeed.functions.once import compute_once
 from storyfeed.operators.parsing import parse_news, parse_post
 from storyfeed.schemas import NEWS_FIELDS
 
@@ -14,7 +15,7 @@ POST_REPORT_FIELDS = ("id", "created_at", "text", "favourite_count", "retweet_co
 
 def with_payload_kind(messages: DataFrame) -> DataFrame:
     """Messages with ``kind``: what their payload is as JSON (see ``json_kind``)."""
-    return messages.withColumn("kind", json_kind(payload_text("value")))
+    return compute_once(messages, kind=json_kind(payload_text("value")))
 
 
 def corrupt_messages(messages: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def object_messages(messages: DataFrame) -> DataFrame:
 
 def bad_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """Lines that are not JSON objects, with reason 'empty', 'malformed' or 'not_object'."""
-    kinds = lines.withColumn("reason", json_kind(F.col(text_col)))
+    kinds = compute_once(lines, reason=json_kind(F.col(text_col)))
     return kinds.where(F.col("reason") != "object").withColumn(
         "reason", F.when(F.col("reason") == "null", F.lit("empty")).otherwise(F.col("reason"))
     )
@@ -52,12 +53,11 @@ def object_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
 
 def news_payload_problems(decoded_news: DataFrame) -> DataFrame:
     """Per article payload that is a JSON object: fields missing and fields invalid."""
-    objects = decoded_news.where(json_kind(F.col("value")) == "object")
-    raw = parse_news_raw(F.col("value"))
-    typed = parse_news_payload(F.col("value"))
-    missing, invalid = news_field_problems(raw, typed)
+    objects = decoded_news.where(json_kind(F.col("value")) == "object").select("partition", "offset", "value")
+    parsed = compute_once(objects, _raw=news_raw_json(F.col("value")), _typed=news_json(F.col("value")))
+    missing, invalid = news_field_problems(F.col("_raw"), F.col("_typed"))
     return (
-        objects.select("partition", "offset", missing.alias("missing"), invalid.alias("invalid"))
+        parsed.select("partition", "offset", missing.alias("missing"), invalid.alias("invalid"))
         .where((F.size("missing") > 0) | (F.size("invalid") > 0))
     )
 

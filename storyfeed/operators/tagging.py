@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storyfeed.functions.once import compute_once
 from storyfeed.functions.tagging import first_phrase, is_one_of, regex_first_match
 
 
@@ -36,7 +37,7 @@ def tag(df: DataFrame, text_col: str, phrases: Sequence[str], compat: bool = Fal
     """
     text = F.col(text_col)
     keyword = regex_first_match(text, phrases) if compat else first_phrase(text, phrases)
-    return df.withColumn("keyword", keyword)
+    return compute_once(df.drop("keyword"), keyword=keyword)
 
 
 def keep_tagged(df: DataFrame, phrases: Sequence[str]) -> DataFrame:

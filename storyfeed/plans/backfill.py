@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from storyfeed.functions.dates import post_day
 from storyfeed.functions.json import json_kind
+from storyfeed.functions.once import compute_once
 from storyfeed.operators import feed, store
 from storyfeed.operators.tagging import filter_period, keep_tagged, tag
 from storyfeed.schemas import ITEM_COLUMNS, POST_WITH_USER_DDL
@@ -72,7 +73,7 @@ def file_items(spark: SparkSession, news_folder: str, archive_root: str, phrases
 def set_aside(spark: SparkSession, news_folder: str, archive_root: str, phrases: Sequence[str]) -> DataFrame:
     """Unreadable archive lines and tagged rows without an id, with a reason."""
     lines = archive.read_lines(spark, archive_root)
-    kinds = lines.withColumn("_kind", json_kind(F.col("line")))
+    kinds = compute_once(lines, _kind=json_kind(F.col("line")))
     unreadable = kinds.where(F.col("_kind") != "object").select(
         F.lit("twitter").alias("source"),
         F.col("object_key").alias("location"),

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyfeed.functions.json import json_kind, parse_news_payload, payload_text
+from storyfeed.functions.json import json_kind, news_json, payload_text
+from storyfeed.functions.once import compute_once
 from storyfeed.operators import articles
 from storyfeed.operators.tagging import keep_tagged
 from storyfeed.sources import archive, news_csv
@@ -64,7 +65,7 @@ def read_news_topic(spark: SparkSession, log: str) -> DataFrame:
         "topic",
         header("source_file").alias("source_file"),
         header("row_num").cast("bigint").alias("row_num"),
-        parse_news_payload(value)["id"].alias("id"),
+        news_json(value)["id"].alias("id"),
         value.alias("value"),
     )
 
@@ -81,7 +82,7 @@ def news_csv_to_message_log(spark: SparkSession, folder: str, log: str) -> DataF
 
 def archive_messages(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(JSON object lines as twitter messages, other lines with a reason)."""
-    kinds = lines.withColumn("_kind", json_kind(F.col("line")))
+    kinds = compute_once(lines, _kind=json_kind(F.col("line")))
     good = kinds.where(F.col("_kind") == "object").select(
         F.lit("twitter").alias("topic"), "object_key", "line_index", F.col("line").alias("value")
     )

@@ -21,7 +21,7 @@ TAGGED_NEWS_COLUMNS = (
     "content", "keyword",
 )
 TAGGED_POST_COLUMNS = (
-    "partition", "offset", F.col("post_id").alias("id"), "user_id", "date", "topic", "text", "favourite_count",
+    "partition", "offset", "id", "user_id", "date", "topic", "text", "favourite_count",
     "retweet_count", "name", "friend_count", "verified", "followers_count", "keyword",
 )
 ITEM_ROW_COLUMNS = ("partition", "offset", "keyword", "topic", "id", "date", "title", "publication", "author", "content")
@@ -116,7 +116,8 @@ def tagged_news(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tagged_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The post branch of the consumer."""
     phrases = _phrases(spark, tables_dir).default
-    return consumer.tagged_posts(_messages(spark, tables_dir), phrases).select(*TAGGED_POST_COLUMNS)
+    posts = consumer.tagged_posts(_messages(spark, tables_dir), phrases)
+    return posts.withColumnRenamed("post_id", "id").select(*TAGGED_POST_COLUMNS)
 
 
 def news_items(spark: SparkSession, tables_dir: str) -> DataFrame:
