@@ -35,6 +35,11 @@ def first_phrase(text: Column, phrases: Sequence[str]) -> Column:
     """The phrase that occurs first in ``text`` (ties to the earlier phrase)."""
     phrases = _check(phrases)
     if len(phrases) > INLINE_PHRASE_LIMIT:
+        from pyspark.sql import SparkSession
+
+        from storyfeed.session import ship_package
+
+        ship_package(SparkSession.active())
         return _first_phrase_automaton(phrases)(text)
     n = len(phrases)
     # Rank every match by (start, list position) packed into one long.

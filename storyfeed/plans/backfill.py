@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +43,14 @@ def article_items(rows: DataFrame, phrases: Sequence[str], year: int = 2017, mon
     )
 
 
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Archive lines with ``_kind``: what each line is as JSON."""
+    return compute_once(lines, _kind=json_kind(F.col("line")))
+
+
 def post_items(lines: DataFrame, phrases: Sequence[str]) -> DataFrame:
-    """Items of archive lines that are posts with text, tagged on their text."""
-    objects = lines.where(json_kind(F.col("line")) == "object")
+    """Items of classified archive lines that are posts with text, tagged on their text."""
+    objects = lines.where(F.col("_kind") == "object")
     posts = objects.select("object_key", "line_index", F.inline(F.array(F.from_json("line", POST_WITH_USER_DDL))))
     posts = posts.where(F.col("text").isNotNull())
     tagged = keep_tagged(tag(posts, "text", phrases), phrases)
@@ -62,25 +68,24 @@ def post_items(lines: DataFrame, phrases: Sequence[str]) -> DataFrame:
     )
 
 
-def file_items(spark: SparkSession, news_folder: str, archive_root: str, phrases: Sequence[str]) -> DataFrame:
-    """Items of both sources, one per (keyword, topic, id), ids present."""
-    items = article_items(news_csv.scan_news(spark, news_folder), phrases).unionByName(
-        post_items(archive.read_lines(spark, archive_root), phrases)
-    )
+def tagged_file_items(articles: DataFrame, lines: DataFrame, phrases: Sequence[str]) -> DataFrame:
+    """Items of article rows and classified archive lines, with their file position."""
+    return article_items(articles, phrases).unionByName(post_items(lines, phrases))
+
+
+def file_items(items: DataFrame) -> DataFrame:
+    """One item per (keyword, topic, id), ids present; the last in file order wins."""
     return store.latest(items.where(F.col("id").isNotNull()), store.ITEM_KEY, FILE_ORDER).select(*ITEM_COLUMNS)
 
 
-def set_aside(spark: SparkSession, news_folder: str, archive_root: str, phrases: Sequence[str]) -> DataFrame:
+def set_aside(lines: DataFrame, items: DataFrame) -> DataFrame:
     """Unreadable archive lines and tagged rows without an id, with a reason."""
-    lines = archive.read_lines(spark, archive_root)
-    kinds = compute_once(lines, _kind=json_kind(F.col("line")))
-    unreadable = kinds.where(F.col("_kind") != "object").select(
+    unreadable = lines.where(F.col("_kind") != "object").select(
         F.lit("twitter").alias("source"),
         F.col("object_key").alias("location"),
         F.col("line_index").alias("position"),
         F.when(F.col("_kind") == "null", F.lit("empty")).otherwise(F.col("_kind")).alias("reason"),
     )
-    items = article_items(news_csv.scan_news(spark, news_folder), phrases).unionByName(post_items(lines, phrases))
     id_less = items.where(F.col("id").isNull()).select(
         F.col("topic").alias("source"),
         F.col("_file").alias("location"),
@@ -98,10 +103,22 @@ def files_to_item_store(
     store_path: str,
     quarantine_path: str | None = None,
 ) -> DataFrame:
-    """Write the store from files, partitioned by keyword, and return its items."""
-    write_store(file_items(spark, news_folder, archive_root, phrases), store_path)
+    """Write the store from files, partitioned by keyword, and return its items.
+
+    Tagged rows are kept (memory, then disk) between the store write and the
+    quarantine write, so the files are read once.
+    """
+    lines = classify_lines(archive.read_lines(spark, archive_root))
+    items = tagged_file_items(news_csv.scan_news(spark, news_folder), lines, phrases)
     if quarantine_path is not None:
-        set_aside(spark, news_folder, archive_root, phrases).write.mode("overwrite").parquet(quarantine_path)
+        lines, items = lines.persist(StorageLevel.MEMORY_AND_DISK), items.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_store(file_items(items), store_path)
+        if quarantine_path is not None:
+            set_aside(lines, items).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        lines.unpersist()
+        items.unpersist()
     return read_items(spark, store_path).select(*ITEM_COLUMNS)
 
 
@@ -109,4 +126,6 @@ def files_to_keyword_feed(
     spark: SparkSession, news_folder: str, archive_root: str, phrases: Sequence[str], keyword: str
 ) -> DataFrame:
     """The feed of one story built straight from the files."""
-    return feed.feed_view(feed.lookup(file_items(spark, news_folder, archive_root, phrases), keyword))
+    lines = classify_lines(archive.read_lines(spark, archive_root))
+    items = tagged_file_items(news_csv.scan_news(spark, news_folder), lines, phrases)
+    return feed.feed_view(feed.lookup(file_items(items), keyword))

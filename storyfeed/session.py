@@ -68,3 +68,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+# Applications the package has already been shipped to.
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python tasks on every executor.
+
+    Steps that run Python inside tasks (Arrow-batched listing and reading,
+    long phrase lists) need the package on the executors, as
+    ``spark-submit --py-files`` would provide.  The package is zipped once
+    per application and added with ``addPyFile``.
+    """
+    import os
+    import shutil
+
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    target = local_root if os.path.isabs(local_root) else tempfile.mkdtemp(prefix="storyfeed-package-")
+    os.makedirs(target, exist_ok=True)
+    base = os.path.join(target, f"storyfeed-package-{uuid.uuid4().hex}")
+    archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(package_dir), base_dir="storyfeed")
+    context.addPyFile(archive)
+    _SHIPPED.add(context.applicationId)

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storyfeed.session import ship_package
+
 LISTING_SCHEMA = "path string, object_key string, size bigint"
 LINES_SCHEMA = "object_key string, line_index bigint, line string"
 _LINE_BREAK = re.compile(r"\r\n|\r|\n")
@@ -44,6 +46,7 @@ def list_objects(spark: SparkSession, root: str, suffix: str = ".json") -> DataF
     """
     from pyarrow import fs as pafs
 
+    ship_package(spark)
     filesystem, base = _arrow_fs(root)
     top = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
     entries = [(info.path, info.type == pafs.FileType.Directory) for info in top]
@@ -66,8 +69,9 @@ def list_objects(spark: SparkSession, root: str, suffix: str = ".json") -> DataF
                         found.append((info.path, info.path[len(task_base) + 1:], info.size))
             yield pd.DataFrame(found, columns=["path", "object_key", "size"])
 
-    # One task per top-level entry; the number of entries is known here.
-    return seeds.repartition(max(1, min(len(entries), 1000))).mapInPandas(walk, LISTING_SCHEMA)
+    # Top-level entries spread over at most two tasks per core.
+    tasks = max(1, min(len(entries), spark.sparkContext.defaultParallelism * 2))
+    return seeds.repartition(tasks).mapInPandas(walk, LISTING_SCHEMA)
 
 
 def _qualified(spark: SparkSession, root: str) -> str:
@@ -125,6 +129,7 @@ def hidden_objects(listing: DataFrame) -> DataFrame:
 
 def read_hidden_lines(listing: DataFrame, root: str) -> DataFrame:
     """Lines of the listed objects whose names Spark's listing skips, read by Arrow."""
+    ship_package(listing.sparkSession)
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, _ = _arrow_fs(root)
         for batch in batches:
