@@ -1,12 +1,17 @@
 """Post archives: folders of JSON-lines objects at any depth.
 
 Objects whose name ends in the suffix (``.json``) count at any depth, names
-beginning with ``_`` or ``.`` included.  Spark's file listing hides such
-names, so the archive is listed with Arrow's file system layer instead, one
-Spark task per top-level folder.  Lines of ordinary objects are read with
-Spark's text source, which splits large objects across tasks; each line's
-position in its object is recovered from the split it came from.  The few
-objects with hidden names are read by Arrow inside tasks.
+beginning with ``_`` or ``.`` included.  The archive is listed with Arrow's
+file system layer, one Spark task per group of top-level folders; Spark's
+own listing would hide such names and lists one folder at a time on the
+driver.
+
+Objects up to ``WHOLE_OBJECT_BYTES`` (the usual archive object: one minute of
+posts) are read whole inside tasks and split into lines there: one pass over
+the listing, no shuffle.  Larger objects are read with Spark's text source,
+which splits them across tasks so that a hot object does not land in one
+task; each line's position in its object is recovered from the split it came
+from.
 """
 
 from __future__ import annotations
@@ -23,10 +28,17 @@ from storyfeed.session import ship_package
 LISTING_SCHEMA = "path string, object_key string, size bigint"
 LINES_SCHEMA = "object_key string, line_index bigint, line string"
 _LINE_BREAK = re.compile(r"\r\n|\r|\n")
+# Objects up to this size are read whole, one row per object; larger ones
+# are read in splits so that a hot object is spread over many tasks.
+WHOLE_OBJECT_BYTES = 8 * 1024 * 1024
 # A path component Spark's own listing skips.
 HIDDEN_NAME_PATTERN = r"(^|/)[_.]"
 
 
+def _arrow_path(path: str) -> str:
+    return "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
+
+
 def _arrow_fs(root: str):
     from pyarrow import fs as pafs
 
@@ -110,16 +122,32 @@ def index_lines(lines: DataFrame, prefix: str) -> DataFrame:
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     return lines.join(splits, ["_path", "_block"]).select(
-        F.when(F.col("_path").startswith(prefix), F.substring("_path", len(prefix) + 1, 1 << 16))
-        .otherwise(F.col("_path"))
-        .alias("object_key"),
+        _relative(F.col("_path"), prefix).alias("object_key"),
         (F.col("_before") + F.col("_rid") - F.col("_first")).alias("line_index"),
         "line",
     )
 
 
-def _spark_lines(spark: SparkSession, root: str, suffix: str) -> DataFrame:
-    return index_lines(read_visible_lines(spark, root, suffix), _qualified(spark, root))
+def relative_key(path: F.Column, prefix: str) -> F.Column:
+    """An object's key: its path relative to the archive root."""
+    return _relative(path, prefix)
+
+
+def _relative(path: F.Column, prefix: str) -> F.Column:
+    prefix = prefix.rstrip("/") + "/"
+    return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 16)).otherwise(path)
+
+
+def large_object_lines(spark: SparkSession, root: str, suffix: str = ".json", limit: int = WHOLE_OBJECT_BYTES) -> DataFrame:
+    """Lines of objects above ``limit`` bytes, read split across tasks."""
+    lines = read_visible_lines(spark, root, suffix).where(F.col("_metadata.file_size") > F.lit(limit))
+    return index_lines(lines, _qualified(spark, root))
+
+
+def split_read_lines(spark: SparkSession, paths: list[str], root: str) -> DataFrame:
+    """Lines of the named objects, read split across tasks."""
+    lines = spark.read.text(paths).select("value", "_metadata")
+    return index_lines(lines, _qualified(spark, root))
 
 
 def hidden_objects(listing: DataFrame) -> DataFrame:
@@ -127,38 +155,62 @@ def hidden_objects(listing: DataFrame) -> DataFrame:
     return listing.where(F.col("object_key").rlike(HIDDEN_NAME_PATTERN))
 
 
-def read_hidden_lines(listing: DataFrame, root: str) -> DataFrame:
-    """Lines of the listed objects whose names Spark's listing skips, read by Arrow."""
-    ship_package(listing.sparkSession)
+def read_whole_objects(objects: DataFrame, root: str) -> DataFrame:
+    """Lines of the listed objects, each object read whole inside a task by Arrow.
+
+    Objects are spread over tasks by path; a task holds one object at a time.
+    """
+    spark = objects.sparkSession
+    ship_package(spark)
+    tasks = spark.sparkContext.defaultParallelism * 2
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, _ = _arrow_fs(root)
         for batch in batches:
             rows = []
             for path, key in zip(batch["path"], batch["object_key"]):
-                with filesystem.open_input_stream(path) as handle:
+                with filesystem.open_input_stream(_arrow_path(path)) as handle:
                     text = handle.read().decode("utf-8", errors="replace")
                 parts = _LINE_BREAK.split(text)
                 if parts and parts[-1] == "":
                     parts.pop()
                 rows.extend((key, i, line) for i, line in enumerate(parts))
+                if len(rows) >= 10_000:
+                    yield pd.DataFrame(rows, columns=["object_key", "line_index", "line"])
+                    rows = []
             yield pd.DataFrame(rows, columns=["object_key", "line_index", "line"])
 
-    return hidden_objects(listing).select("path", "object_key").mapInPandas(read, LINES_SCHEMA)
+    return objects.select("path", "object_key").repartition(tasks, "path").mapInPandas(read, LINES_SCHEMA)
+
+
+def read_hidden_lines(listing: DataFrame, root: str) -> DataFrame:
+    """Lines of the listed objects whose names Spark's listing skips."""
+    return read_whole_objects(hidden_objects(listing), root)
 
 
-def read_lines(spark: SparkSession, root: str, suffix: str = ".json", listing: DataFrame | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession,
+    root: str,
+    suffix: str = ".json",
+    listing: DataFrame | None = None,
+    whole_object_bytes: int = WHOLE_OBJECT_BYTES,
+) -> DataFrame:
     """Every line of every matching object: object_key, line_index (0-based), line.
 
     Lines are returned as stored: no trimming, no escape decoding, empty and
     broken lines included.
     """
-    listing = list_objects(spark, root, suffix) if listing is None else listing
-    return _spark_lines(spark, root, suffix).unionByName(read_hidden_lines(listing, root))
+    if listing is None:
+        listing = list_objects(spark, root, suffix).checkpoint(eager=True)
+    size, hidden = F.col("size"), F.col("object_key").rlike(HIDDEN_NAME_PATTERN)
+    whole = read_whole_objects(listing.where((size <= F.lit(whole_object_bytes)) | hidden), root)
+    if listing.where((size > F.lit(whole_object_bytes)) & ~hidden).limit(1).count() == 0:
+        return whole
+    return whole.unionByName(large_object_lines(spark, root, suffix, whole_object_bytes))
 
 
 def object_line_counts(spark: SparkSession, root: str, suffix: str = ".json") -> DataFrame:
     """Every matching object with the number of lines it holds."""
-    listing = list_objects(spark, root, suffix)
+    listing = list_objects(spark, root, suffix).checkpoint(eager=True)
     counts = read_lines(spark, root, suffix, listing).groupBy("object_key").agg(F.count("*").alias("line_count"))
     return listing.join(counts, "object_key", "left").select(
         "object_key", F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count")

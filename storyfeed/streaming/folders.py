@@ -18,6 +18,10 @@ from storyfeed.sources import archive, news_csv
 from storyfeed.sources.message_log import publish
 
 
+# Columns of Spark's binary file source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
 def start_news_folder_stream(
     spark: SparkSession,
     folder: str,
@@ -58,38 +62,52 @@ def start_archive_stream(
 ) -> StreamingQuery:
     """Publish the JSON object lines of each archive object arriving under ``root``.
 
-    Objects Spark's listing sees arrive through the file stream.  Objects with
-    names it skips (leading ``_`` or ``.``) are found by listing the archive
-    in each micro-batch; the ones handled are recorded next to the checkpoint,
-    per batch, so a replayed batch handles the same ones again.
+    The stream watches for new objects (paths and sizes only, no content);
+    each micro-batch then reads its objects: small ones whole inside tasks,
+    large ones split across tasks.  Objects with names Spark's listing skips
+    (leading ``_`` or ``.``) are found by listing the archive in each
+    micro-batch; the ones handled are recorded next to the checkpoint, per
+    batch, so a replayed batch handles the same ones again.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{suffix}")
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", f"*{suffix}")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.text(root).select("value", "_metadata")
+    objects = reader.load(root).select("path", "length")
     prefix = archive.qualified_root(spark, root)
     seen_path = f"{checkpoint.rstrip('/')}-hidden-objects"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        listing = archive.list_objects(spark, root, suffix)
-        hidden = archive.hidden_objects(listing)
+        arrived = batch.select(
+            "path", archive.relative_key(F.col("path"), prefix).alias("object_key"), F.col("length").alias("size")
+        )
+        hidden = archive.hidden_objects(archive.list_objects(spark, root, suffix))
         if path_exists(spark, seen_path):
             seen = spark.read.parquet(seen_path).where(F.col("batch_id") < batch_id).select("object_key")
             hidden = hidden.join(seen, "object_key", "left_anti")
-        hidden = hidden.checkpoint(eager=True)
-        indexed = archive.index_lines(batch, prefix).unionByName(archive.read_hidden_lines(hidden, root))
-        good, bad = archive_messages(indexed.checkpoint(eager=True))
+        todo = arrived.unionByName(hidden).checkpoint(eager=True)
+        limit = archive.WHOLE_OBJECT_BYTES
+        lines = archive.read_whole_objects(todo.where(F.col("size") <= limit), root)
+        large = [r.path for r in todo.where(F.col("size") > limit).select("path").collect()]
+        if large:
+            lines = lines.unionByName(archive.split_read_lines(spark, large, root))
+        good, bad = archive_messages(lines.checkpoint(eager=True))
         bad.write.mode("append").parquet(quarantine)
         publish(good, log, "twitter", headers=("object_key", "line_index"))
         (
-            hidden.select("object_key", F.lit(batch_id).cast("bigint").alias("batch_id"))
+            todo.where(F.col("object_key").rlike(archive.HIDDEN_NAME_PATTERN))
+            .select("object_key", F.lit(batch_id).cast("bigint").alias("batch_id"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(seen_path)
         )
 
-    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = objects.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

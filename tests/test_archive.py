@@ -24,6 +24,8 @@ def test_listing_and_lines(spark, scratch):
     keys = sorted(r.object_key for r in list_objects(spark, root).collect())
     assert keys == ["day-1/2017/01/01/00/00.json", "day-1/2017/01/01/00/_manifest.json", "top.json"]
     lines = sorted((r.object_key, r.line_index, r.line) for r in read_lines(spark, root).collect())
+    split_path = sorted((r.object_key, r.line_index, r.line) for r in read_lines(spark, root, whole_object_bytes=0).collect())
+    assert split_path == lines
     assert lines == [
         ("day-1/2017/01/01/00/00.json", 0, '{"id": 1}'),
         ("day-1/2017/01/01/00/00.json", 1, ""),
