@@ -18,6 +18,9 @@ from storyfeed.schemas import NEWS_FIELDS, NEWS_PAYLOAD_DDL, NEWS_RAW_DDL, POST_
 # How a bare NaN token reads in a text field.
 BARE_NAN_TEXT = '"NaN"'
 ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Characters a blank payload or line may consist of (JSON whitespace plus
+# form feed and vertical tab).
+BLANK_CHARACTERS = " \t\r\n\f\u000b"
 CORRUPT = "_corrupt_record"
 _CORRUPT_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT}
 
@@ -55,7 +58,7 @@ def json_kind(text: Column) -> Column:
     accepted).  Valid JSON of another kind (null, a list, a number, a string)
     is 'not_object'; anything else, such as a cut-off line, is 'malformed'.
     """
-    trimmed = F.trim(text)
+    trimmed = F.trim(text, F.lit(BLANK_CHARACTERS))
     as_object = F.from_json(text, f"{CORRUPT} string", _CORRUPT_OPTIONS)
     as_value = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v string, {CORRUPT} string", _CORRUPT_OPTIONS)
     return (
@@ -153,11 +156,6 @@ def user_fields(u: Column) -> list[Column]:
     ]
 
 
-def is_json_object_text(text: Column) -> Column:
-    """True when the text is a JSON object (leading blanks allowed)."""
-    return F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
-
-
 def encode_json(*cols: Column | str) -> Column:
     """One JSON object per row keyed by column name; nulls written as null."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})

@@ -68,7 +68,7 @@ def parse_post(decoded: DataFrame) -> DataFrame:
 
 def parse_user(decoded: DataFrame) -> DataFrame:
     """The five author fields of each post that has a user object."""
-    posts = parse_post(decoded).where(F.ltrim("user").startswith("{"))
+    posts = parse_post(decoded).where(F.ltrim("user").startswith("{"))  # the JSON text of an object
     parsed = compute_once(posts.select(*POSITION, "user"), _u=user_json(F.col("user")))
     return parsed.select(*POSITION, *user_fields(F.col("_u")))
 

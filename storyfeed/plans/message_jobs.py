@@ -434,3 +434,120 @@ SELECT topic, partition, "offset", first_partition, first_offset FROM (
     WINDOW w AS (PARTITION BY topic, value ORDER BY timestamp, partition, "offset"))
 WHERE n > 1
 """
+
+PARSE_NEWS_SQL = MESSAGES_CTE + """
+SELECT partition, "offset", id, title, publication, author, date, year, month, url, content FROM news
+"""
+
+FLATTEN_NEWS_SQL = MESSAGES_CTE + """
+SELECT n.partition, n."offset", id, date, 'news' AS topic, title, publication, author, year, month, url, content
+FROM news n JOIN objs o ON o.topic = 'news' AND o.partition = n.partition AND o."offset" = n."offset"
+WHERE o.j IS NOT NULL
+"""
+
+PARSE_USER_SQL = MESSAGES_CTE + """
+SELECT partition, "offset", user_id, name, friend_count, verified, followers_count
+FROM posts p JOIN objs o USING (partition, "offset")
+WHERE o.topic = 'twitter' AND json_type(o.j, '$.user') = 'OBJECT'
+"""
+
+FILTER_PERIOD_SQL = MESSAGES_CTE + """
+SELECT partition, "offset", id, year, month FROM news WHERE year = 2017 AND month IN (1, 2)
+"""
+
+FILTER_PERIOD_COMPAT_SQL = MESSAGES_CTE + """
+SELECT partition, "offset", id, year, month FROM news
+WHERE regexp_matches(CAST(year AS VARCHAR), '2017')
+  AND (regexp_matches(CAST(month AS VARCHAR), '1') OR regexp_matches(CAST(month AS VARCHAR), '2'))
+"""
+
+TAG_POSTS_SQL = MESSAGES_CTE + """
+SELECT partition, "offset", CASE WHEN text IS NULL THEN NULL ELSE coalesce(keyword, '') END AS keyword
+FROM tagged_posts
+"""
+
+POST_ITEMS_COMPAT_SQL = MESSAGES_CTE + """
+SELECT partition, "offset", keyword, 'twitter' AS topic, TRY_CAST(user_id AS BIGINT) AS id, date,
+       CAST(NULL AS VARCHAR) AS title, CAST(NULL AS VARCHAR) AS publication, name AS author, text AS content
+FROM tagged_posts
+WHERE keyword IS NOT NULL AND regexp_full_match(user_id, '-?[0-9]+') AND TRY_CAST(user_id AS BIGINT) IS NOT NULL
+"""
+
+COMPAT_CTE = MESSAGES_CTE + """
+, pattern AS (SELECT string_agg(phrase, '|' ORDER BY slot) AS p FROM defaults),
+compat_news AS (
+    SELECT n.*, regexp_extract(n.content, (SELECT p FROM pattern)) AS keyword FROM news n
+    WHERE regexp_matches(CAST(year AS VARCHAR), '2017')
+      AND (regexp_matches(CAST(month AS VARCHAR), '1') OR regexp_matches(CAST(month AS VARCHAR), '2'))
+),
+compat_posts AS (
+    SELECT p.*, regexp_extract(p.text, (SELECT p FROM pattern)) AS keyword FROM posts p
+)
+"""
+
+ITEM_DATES_COMPAT_SQL = COMPAT_CTE + """
+SELECT partition, "offset", coalesce(CAST(date AS VARCHAR), 'None') AS date FROM compat_news
+WHERE keyword IN (SELECT phrase FROM defaults)
+"""
+
+MESSAGE_LOG_TO_ITEM_STORE_COMPAT_SQL = COMPAT_CTE + """
+SELECT keyword, topic, id, date, title, publication, author, content FROM (
+    SELECT partition, "offset", keyword, 'news' AS topic, CAST(id AS BIGINT) AS id,
+           coalesce(CAST(date AS VARCHAR), 'None') AS date, title, publication, author, content
+    FROM compat_news WHERE keyword IN (SELECT phrase FROM defaults) AND id IS NOT NULL
+    UNION ALL
+    SELECT partition, "offset", keyword, 'twitter', TRY_CAST(user_id AS BIGINT), date, NULL, NULL, name, text
+    FROM compat_posts
+    WHERE keyword IN (SELECT phrase FROM defaults) AND regexp_full_match(user_id, '-?[0-9]+')
+      AND TRY_CAST(user_id AS BIGINT) IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY keyword, id ORDER BY "offset" DESC, topic DESC, partition DESC) = 1
+"""
+
+COERCE_ITEM_FIELDS_SQL = MESSAGES_CTE + """
+SELECT p.partition, p."offset", p.post_id AS id,
+       CAST(CAST(timezone('UTC', try_strptime(p.date, '%a %b %d %H:%M:%S %z %Y')) AS DATE) AS VARCHAR) AS date
+FROM posts p JOIN objs o USING (partition, "offset")
+WHERE o.topic = 'twitter' AND o.j IS NOT NULL
+"""
+
+REJECTED_ITEM_QUARANTINE_SQL = MESSAGES_CTE + """
+SELECT 'news' AS source, partition, "offset", 'missing id' AS reason FROM tagged_news
+WHERE keyword IS NOT NULL AND id IS NULL
+UNION ALL
+SELECT 'twitter', partition, "offset", 'missing id' FROM tagged_posts WHERE keyword IS NOT NULL AND post_id IS NULL
+"""
+
+UNIFY_SOURCES_SQL = MESSAGES_CTE + "SELECT * FROM news_items UNION ALL SELECT * FROM post_items"
+
+ALL_KEYWORD_MATCHES_SQL = MESSAGES_CTE + """
+SELECT partition, "offset", keywords FROM (
+    SELECT partition, "offset",
+           (SELECT list(phrase ORDER BY slot) FROM defaults WHERE instr(p.text, phrase) > 0) AS keywords
+    FROM posts p)
+WHERE len(keywords) > 0
+"""
+
+MULTI_KEYWORD_SEARCH_SQL = MESSAGES_CTE + """
+, story AS (SELECT slot, phrase FROM story_topics WHERE story = 'flood'),
+candidates AS (
+    SELECT 'twitter' AS topic, partition, "offset", post_id AS id, text AS body FROM posts WHERE post_id IS NOT NULL
+    UNION ALL
+    SELECT 'news', partition, "offset", CAST(id AS BIGINT), content FROM news
+    WHERE year = 2017 AND month IN (1, 2) AND id IS NOT NULL
+),
+matched AS (
+    SELECT c.*, (SELECT arg_min(phrase, instr(c.body, phrase) * 1000 + slot) FROM story
+                 WHERE instr(c.body, phrase) > 0) AS matched
+    FROM candidates c
+)
+SELECT topic, id, matched FROM matched WHERE matched IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY topic, id ORDER BY "offset" DESC, partition DESC) = 1
+"""
+
+CORRUPT_MESSAGE_QUARANTINE_SQL = MESSAGES_CTE + """
+SELECT topic, partition, "offset",
+       CASE WHEN value IS NULL THEN 'null'
+            WHEN regexp_full_match(decode(value), '[ \\t\\r\\n\\f\\v]*') THEN 'empty'
+            ELSE 'malformed' END AS reason
+FROM objs WHERE j IS NULL
+"""

@@ -17,7 +17,10 @@ JOBS = {
     message_jobs: [
         "route_by_topic", "decode_payload", "tagged_news", "tagged_posts", "news_items", "post_items",
         "message_log_to_item_store", "top_posts_per_keyword", "verified_share_per_keyword",
-        "hashtags_per_keyword", "redelivered_messages",
+        "hashtags_per_keyword", "redelivered_messages", "parse_news", "flatten_news", "parse_user",
+        "filter_period", "filter_period_compat", "tag_posts", "post_items_compat", "item_dates_compat",
+        "message_log_to_item_store_compat", "coerce_item_fields", "rejected_item_quarantine", "unify_sources",
+        "all_keyword_matches", "multi_keyword_search", "corrupt_message_quarantine",
     ],
     archive_jobs: ["tweet_line_quarantine", "author_post_counts", "tweet_redelivery_dedupe", "publish_messages"],
 }
