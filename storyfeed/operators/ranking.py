@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storyfeed.session import cut_lineage
+
 
 def row_number(
     df: DataFrame,
@@ -33,12 +35,11 @@ def row_number(
     group_cols = [F.col(g) for g in group]
     sort_cols = [*[c.asc_nulls_first() for c in group_cols], *order]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = cut_lineage(
         df.repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("_task", F.spark_partition_id())
         .withColumn("_rid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     tasks = ranged.groupBy("_task", *group).agg(F.min("_rid").alias("_first"), F.count("*").alias("_n"))
     earlier = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)

@@ -21,6 +21,20 @@ from storyfeed.operators.tagging import filter_period, keep_tagged, tag
 from storyfeed.sources import item_store
 
 DEFAULT_PERIOD = (2017, (1, 2))
+# Output columns of the two branches.
+TAGGED_NEWS_COLUMNS = (
+    "partition", "offset", "id", "date", "topic", "title", "publication", "author", "year", "month", "url",
+    "content", "keyword",
+)
+TAGGED_POST_COLUMNS = (
+    "partition", "offset", "id", "user_id", "date", "topic", "text", "favourite_count", "retweet_count", "name",
+    "friend_count", "verified", "followers_count", "keyword",
+)
+
+
+def tagged_post_rows(tagged: DataFrame) -> DataFrame:
+    """Tagged posts in their output columns, the post's own id as ``id``."""
+    return tagged.withColumnRenamed("post_id", "id").select(*TAGGED_POST_COLUMNS)
 
 
 def tagged_news(

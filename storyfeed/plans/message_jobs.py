@@ -16,14 +16,6 @@ from storyfeed.session import scratch_path, table_path
 from storyfeed.sources.message_log import read_messages
 from storyfeed.sources.topics import read_story_phrases
 
-TAGGED_NEWS_COLUMNS = (
-    "partition", "offset", "id", "date", "topic", "title", "publication", "author", "year", "month", "url",
-    "content", "keyword",
-)
-TAGGED_POST_COLUMNS = (
-    "partition", "offset", "id", "user_id", "date", "topic", "text", "favourite_count",
-    "retweet_count", "name", "friend_count", "verified", "followers_count", "keyword",
-)
 ITEM_ROW_COLUMNS = ("partition", "offset", "keyword", "topic", "id", "date", "title", "publication", "author", "content")
 
 
@@ -110,14 +102,13 @@ def tag_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tagged_news(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The news branch of the consumer."""
     phrases = _phrases(spark, tables_dir).default
-    return consumer.tagged_news(_messages(spark, tables_dir), phrases).select(*TAGGED_NEWS_COLUMNS)
+    return consumer.tagged_news(_messages(spark, tables_dir), phrases).select(*consumer.TAGGED_NEWS_COLUMNS)
 
 
 def tagged_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The post branch of the consumer."""
     phrases = _phrases(spark, tables_dir).default
-    posts = consumer.tagged_posts(_messages(spark, tables_dir), phrases)
-    return posts.withColumnRenamed("post_id", "id").select(*TAGGED_POST_COLUMNS)
+    return consumer.tagged_post_rows(consumer.tagged_posts(_messages(spark, tables_dir), phrases))
 
 
 def news_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -551,3 +542,79 @@ SELECT topic, partition, "offset",
             ELSE 'malformed' END AS reason
 FROM objs WHERE j IS NULL
 """
+
+UPSERT_ITEMS_SQL = f"""
+WITH incoming AS ({MESSAGE_LOG_TO_ITEM_STORE_SQL}),
+existing AS (
+    SELECT keyword, topic, id, date, title, publication, author, content FROM item_store
+    QUALIFY row_number() OVER (PARTITION BY keyword, topic, id ORDER BY batch_id DESC, "offset" DESC) = 1
+)
+SELECT * FROM incoming
+UNION ALL
+SELECT e.* FROM existing e ANTI JOIN incoming i USING (keyword, topic, id)
+"""
+
+PAYLOAD_FIELD_REPORT_SQL = MESSAGES_CTE + """
+, parsed_news AS (
+    SELECT n.* FROM news n JOIN objs o ON o.topic = 'news' AND o.partition = n.partition AND o."offset" = n."offset"
+    WHERE o.j IS NOT NULL
+), parsed_posts AS (
+    SELECT o.partition, o."offset",
+           CASE WHEN json_type(o.j, '$.user') IS NULL OR json_type(o.j, '$.user') = 'NULL' THEN NULL ELSE 1 END AS "user",
+           p.*
+    FROM posts p JOIN objs o ON o.topic = 'twitter' AND o.partition = p.partition AND o."offset" = p."offset"
+    WHERE o.j IS NOT NULL
+)
+SELECT 'news' AS topic, f.field, count(*) AS rows,
+       count(*) FILTER (WHERE CASE f.field WHEN 'id' THEN id IS NULL WHEN 'title' THEN title IS NULL
+           WHEN 'publication' THEN publication IS NULL WHEN 'author' THEN author IS NULL
+           WHEN 'date' THEN date IS NULL WHEN 'year' THEN year IS NULL WHEN 'month' THEN month IS NULL
+           WHEN 'url' THEN url IS NULL ELSE content IS NULL END) AS null_rows
+FROM parsed_news, (VALUES ('id'), ('title'), ('publication'), ('author'), ('date'), ('year'), ('month'),
+                          ('url'), ('content')) f(field)
+GROUP BY f.field
+UNION ALL
+SELECT 'twitter', f.field, count(*),
+       count(*) FILTER (WHERE CASE f.field WHEN 'id' THEN post_id IS NULL WHEN 'created_at' THEN date IS NULL
+           WHEN 'text' THEN text IS NULL WHEN 'favourite_count' THEN favourite_count IS NULL
+           WHEN 'retweet_count' THEN retweet_count IS NULL ELSE "user" IS NULL END)
+FROM parsed_posts, (VALUES ('id'), ('created_at'), ('text'), ('favourite_count'), ('retweet_count'), ('user')) f(field)
+GROUP BY f.field
+"""
+
+FLATTEN_USER_SQL = MESSAGES_CTE + """
+SELECT partition, "offset", user_id, date, 'twitter' AS topic, text, favourite_count, retweet_count, name,
+       friend_count, verified, followers_count, post_id
+FROM posts
+"""
+
+NEWS_PAYLOAD_VALIDATION_SQL = MESSAGES_CTE + """
+, checks AS (
+    SELECT partition, "offset",
+           list_filter([
+               CASE WHEN coalesce(json_type(j, '$.id'), 'NULL') = 'NULL' THEN 'id' END,
+               CASE WHEN coalesce(json_type(j, '$.title'), 'NULL') = 'NULL' THEN 'title' END,
+               CASE WHEN coalesce(json_type(j, '$.publication'), 'NULL') = 'NULL' THEN 'publication' END,
+               CASE WHEN coalesce(json_type(j, '$.author'), 'NULL') = 'NULL' THEN 'author' END,
+               CASE WHEN coalesce(json_type(j, '$.date'), 'NULL') = 'NULL' THEN 'date' END,
+               CASE WHEN coalesce(json_type(j, '$.year'), 'NULL') = 'NULL' THEN 'year' END,
+               CASE WHEN coalesce(json_type(j, '$.month'), 'NULL') = 'NULL' THEN 'month' END,
+               CASE WHEN coalesce(json_type(j, '$.url'), 'NULL') = 'NULL' THEN 'url' END,
+               CASE WHEN coalesce(json_type(j, '$.content'), 'NULL') = 'NULL' THEN 'content' END
+           ], lambda x: x IS NOT NULL) AS missing,
+           list_filter([
+               CASE WHEN coalesce(json_type(j, '$.id'), 'NULL') <> 'NULL'
+                     AND NOT (json_type(j, '$.id') IN ('BIGINT', 'UBIGINT')
+                              AND TRY_CAST(json_extract(j, '$.id') AS INTEGER) IS NOT NULL) THEN 'id' END,
+               CASE WHEN coalesce(json_type(j, '$.date'), 'NULL') <> 'NULL'
+                     AND NOT coalesce(regexp_full_match(json_extract_string(j, '$.date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                              AND try_strptime(json_extract_string(j, '$.date'), '%Y-%m-%d') IS NOT NULL, false) THEN 'date' END,
+               CASE WHEN coalesce(json_type(j, '$.year'), 'NULL') <> 'NULL'
+                     AND json_type(j, '$.year') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'year' END,
+               CASE WHEN coalesce(json_type(j, '$.month'), 'NULL') <> 'NULL'
+                     AND json_type(j, '$.month') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'month' END
+           ], lambda x: x IS NOT NULL) AS invalid
+    FROM objs WHERE regexp_matches(topic, 'news') AND j IS NOT NULL
+)
+SELECT partition, "offset", missing, invalid FROM checks WHERE len(missing) > 0 OR len(invalid) > 0
+"""

@@ -97,3 +97,14 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(package_dir), base_dir="storyfeed")
     context.addPyFile(archive)
     _SHIPPED.add(context.applicationId)
+
+
+def cut_lineage(df):
+    """Write ``df`` to the session's checkpoint directory and continue from there.
+
+    Used where a DataFrame is read twice and both reads must see the same
+    rows (generated ids, listings), or where a long lineage would be
+    recomputed after an executor is lost.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storyfeed.session import ship_package
+from storyfeed.session import cut_lineage, ship_package
 
 LISTING_SCHEMA = "path string, object_key string, size bigint"
 LINES_SCHEMA = "object_key string, line_index bigint, line string"
@@ -200,7 +200,7 @@ def read_lines(
     broken lines included.
     """
     if listing is None:
-        listing = list_objects(spark, root, suffix).checkpoint(eager=True)
+        listing = cut_lineage(list_objects(spark, root, suffix))
     size, hidden = F.col("size"), F.col("object_key").rlike(HIDDEN_NAME_PATTERN)
     whole = read_whole_objects(listing.where((size <= F.lit(whole_object_bytes)) | hidden), root)
     if listing.where((size > F.lit(whole_object_bytes)) & ~hidden).limit(1).count() == 0:
@@ -210,7 +210,7 @@ def read_lines(
 
 def object_line_counts(spark: SparkSession, root: str, suffix: str = ".json") -> DataFrame:
     """Every matching object with the number of lines it holds."""
-    listing = list_objects(spark, root, suffix).checkpoint(eager=True)
+    listing = cut_lineage(list_objects(spark, root, suffix))
     counts = read_lines(spark, root, suffix, listing).groupBy("object_key").agg(F.count("*").alias("line_count"))
     return listing.join(counts, "object_key", "left").select(
         "object_key", F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count")

@@ -76,9 +76,9 @@ def start_tagged_stream(
     """
     messages = stream_messages(spark, log, max_files_per_trigger=max_files_per_trigger)
     if source == "news":
-        rows = consumer.tagged_news(messages, phrases)
+        rows = consumer.tagged_news(messages, phrases).select(*consumer.TAGGED_NEWS_COLUMNS)
     else:
-        rows = consumer.tagged_posts(messages, phrases).withColumnRenamed("post_id", "id")
+        rows = consumer.tagged_post_rows(consumer.tagged_posts(messages, phrases))
     writer = rows.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
 

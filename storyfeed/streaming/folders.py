@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storyfeed.plans.ingest import archive_messages, news_messages
-from storyfeed.session import path_exists
+from storyfeed.session import cut_lineage, path_exists
 from storyfeed.sources import archive, news_csv
 from storyfeed.sources.message_log import publish
 
@@ -89,13 +89,13 @@ def start_archive_stream(
         if path_exists(spark, seen_path):
             seen = spark.read.parquet(seen_path).where(F.col("batch_id") < batch_id).select("object_key")
             hidden = hidden.join(seen, "object_key", "left_anti")
-        todo = arrived.unionByName(hidden).checkpoint(eager=True)
+        todo = cut_lineage(arrived.unionByName(hidden))
         limit = archive.WHOLE_OBJECT_BYTES
         lines = archive.read_whole_objects(todo.where(F.col("size") <= limit), root)
         large = [r.path for r in todo.where(F.col("size") > limit).select("path").collect()]
         if large:
             lines = lines.unionByName(archive.split_read_lines(spark, large, root))
-        good, bad = archive_messages(lines.checkpoint(eager=True))
+        good, bad = archive_messages(cut_lineage(lines))
         bad.write.mode("append").parquet(quarantine)
         publish(good, log, "twitter", headers=("object_key", "line_index"))
         (

@@ -20,7 +20,8 @@ JOBS = {
         "hashtags_per_keyword", "redelivered_messages", "parse_news", "flatten_news", "parse_user",
         "filter_period", "filter_period_compat", "tag_posts", "post_items_compat", "item_dates_compat",
         "message_log_to_item_store_compat", "coerce_item_fields", "rejected_item_quarantine", "unify_sources",
-        "all_keyword_matches", "multi_keyword_search", "corrupt_message_quarantine",
+        "all_keyword_matches", "multi_keyword_search", "corrupt_message_quarantine", "upsert_items",
+        "payload_field_report", "flatten_user", "news_payload_validation",
     ],
     archive_jobs: ["tweet_line_quarantine", "author_post_counts", "tweet_redelivery_dedupe", "publish_messages"],
 }
