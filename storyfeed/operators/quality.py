@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyfeed.functions.json import json_kind, news_field_problems, news_json, news_raw_json, payload_text
@@ -92,19 +92,26 @@ def redelivered(messages: DataFrame) -> DataFrame:
     """Messages repeating an earlier message's exact payload on the same topic.
 
     "Earlier" orders by timestamp, partition, offset; first_partition and
-    first_offset name the earliest message with that payload.  Payloads are
-    grouped by a 64-bit hash plus their bytes, so the shuffle key is cheap.
+    first_offset name the earliest message with that payload.  The first
+    copy of each payload is found by a partial aggregation (one small row per
+    payload and task) and joined back on a 64-bit hash plus the bytes, so a
+    payload repeated many times is split by the adaptive skew-join handling
+    instead of landing in one task.
     """
     candidates = messages.where(F.col("value").isNotNull() & (F.length("value") > 0)).select(
         "topic", "partition", "offset", "timestamp", "value", F.xxhash64("value").alias("_h")
     )
-    w = Window.partitionBy("topic", "_h", "value").orderBy("timestamp", "partition", "offset")
-    ranked = candidates.select(
+    firsts = candidates.groupBy("topic", "_h", "value").agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("_first")
+    )
+    joined = candidates.join(firsts, ["topic", "_h", "value"])
+    first = F.col("_first")
+    return joined.where(
+        (F.col("partition") != first["partition"]) | (F.col("offset") != first["offset"])
+    ).select(
         "topic",
         "partition",
         "offset",
-        F.row_number().over(w).alias("_n"),
-        F.first("partition").over(w).alias("first_partition"),
-        F.first("offset").over(w).alias("first_offset"),
+        first["partition"].alias("first_partition"),
+        first["offset"].alias("first_offset"),
     )
-    return ranked.where(F.col("_n") > 1).drop("_n")

@@ -39,6 +39,27 @@ def coverage_by_outlet(items: DataFrame) -> DataFrame:
     )
 
 
+def outlet_share(items: DataFrame) -> DataFrame:
+    """Per (keyword, publication): articles and their share of the keyword's articles.
+
+    Counting is partial per task; the share is computed over the small
+    per-(keyword, publication) result.
+    """
+    counts = coverage_by_outlet(items)
+    total = F.sum("articles").over(Window.partitionBy("keyword"))
+    return counts.select("keyword", "publication", "articles", (F.col("articles") / total).cast("double").alias("share"))
+
+
+def author_spread(posts: DataFrame) -> DataFrame:
+    """Per author id: distinct stories posted about, posts, and the author's latest name."""
+    with_author = posts.where(F.col("user_id").isNotNull())
+    return with_author.groupBy("user_id").agg(
+        F.count_distinct("keyword").alias("stories"),
+        F.count("*").alias("posts"),
+        F.max_by("name", F.struct("offset", "partition")).alias("name"),
+    )
+
+
 def daily_volume(items: DataFrame) -> DataFrame:
     """Items per (keyword, date, topic), counting only valid dates."""
     return dated(items).groupBy("keyword", "date", "topic").agg(F.count("*").alias("items"))

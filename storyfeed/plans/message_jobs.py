@@ -232,6 +232,15 @@ def hashtags_per_keyword(spark: SparkSession, tables_dir: str, k: int = 10) -> D
     return reports.top_hashtags(_latest_posts(spark, tables_dir, with_hashtags=True), k)
 
 
+def author_keyword_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per posting account: how many stories it posts about and how many tagged posts.
+
+    Accounts that push every story stand out; counts are over the newest
+    copy of each post.
+    """
+    return reports.author_spread(_latest_posts(spark, tables_dir))
+
+
 def article_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A lexicon sentiment score for every tagged article and post, per story."""
     phrases = _phrases(spark, tables_dir).default
@@ -618,3 +627,9 @@ NEWS_PAYLOAD_VALIDATION_SQL = MESSAGES_CTE + """
 )
 SELECT partition, "offset", missing, invalid FROM checks WHERE len(missing) > 0 OR len(invalid) > 0
 """
+
+AUTHOR_KEYWORD_SPREAD_SQL = MESSAGES_CTE + """
+SELECT user_id, count(DISTINCT keyword) AS stories, count(*) AS posts,
+       arg_max(name, ("offset", partition)) AS name
+FROM latest_posts WHERE user_id IS NOT NULL GROUP BY user_id
+"""

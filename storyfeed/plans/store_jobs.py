@@ -39,6 +39,11 @@ def keyword_coverage_by_outlet(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.coverage_by_outlet(_current(spark, tables_dir))
 
 
+def keyword_outlet_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per story, each outlet's current articles and their share of the story's articles."""
+    return reports.outlet_share(_current(spark, tables_dir))
+
+
 def keyword_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current items per story, day and source."""
     return reports.daily_volume(_current(spark, tables_dir))
@@ -149,6 +154,12 @@ SELECT keyword, publication, count(*) AS articles FROM current_items WHERE topic
 GROUP BY keyword, publication
 """
 
+KEYWORD_OUTLET_SHARE_SQL = CURRENT_ITEMS_CTE + """
+SELECT keyword, publication, count(*) AS articles,
+       count(*) / sum(count(*)) OVER (PARTITION BY keyword) AS share
+FROM current_items WHERE topic = 'news' GROUP BY keyword, publication
+"""
+
 KEYWORD_DAILY_VOLUME_SQL = CURRENT_ITEMS_CTE + """
 SELECT keyword, date, topic, count(*) AS items FROM dated_items GROUP BY keyword, date, topic
 """

@@ -12,7 +12,7 @@ JOBS = {
         "first_coverage_per_keyword", "feed_view", "keyword_feed_from_store", "lookup_keyword",
         "feeds_for_all_topics", "menu_keyword_feeds", "feed_page", "interleaved_outlet_feed",
         "upsert_items_compat", "store_as_of_batch", "purge_retired_keywords", "retag_store_items",
-        "item_store_compaction",
+        "item_store_compaction", "keyword_outlet_share",
     ],
     message_jobs: [
         "route_by_topic", "decode_payload", "tagged_news", "tagged_posts", "news_items", "post_items",
@@ -21,7 +21,7 @@ JOBS = {
         "filter_period", "filter_period_compat", "tag_posts", "post_items_compat", "item_dates_compat",
         "message_log_to_item_store_compat", "coerce_item_fields", "rejected_item_quarantine", "unify_sources",
         "all_keyword_matches", "multi_keyword_search", "corrupt_message_quarantine", "upsert_items",
-        "payload_field_report", "flatten_user", "news_payload_validation",
+        "payload_field_report", "flatten_user", "news_payload_validation", "author_keyword_spread",
     ],
     archive_jobs: ["tweet_line_quarantine", "author_post_counts", "tweet_redelivery_dedupe", "publish_messages"],
 }
