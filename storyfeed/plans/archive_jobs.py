@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyfeed.operators import quality
-from storyfeed.session import scratch_path, table_path
+from storyfeed.session import scratch_path, spread, table_path
 from storyfeed.sources.message_log import publish, read_messages
 
 ARCHIVE_SUFFIX = ".json"
@@ -19,7 +19,7 @@ POST_LINE_DDL = "id bigint, user struct<id:bigint, name:string>"
 
 def archive_lines(spark: SparkSession, tables_dir: str, suffix: str = ARCHIVE_SUFFIX) -> DataFrame:
     """Lines of archive objects whose name ends in ``suffix``."""
-    lines = spark.read.parquet(table_path(tables_dir, "tweet_lines"))
+    lines = spread(spark.read.parquet(table_path(tables_dir, "tweet_lines")))
     return lines.where(F.col("object_key").endswith(suffix))
 
 

@@ -18,6 +18,7 @@ from storyfeed.operators import quality, store
 from storyfeed.operators.feed import lookup
 from storyfeed.operators.parsing import decode, flatten_news, flatten_user, route
 from storyfeed.operators.tagging import filter_period, keep_tagged, tag
+from storyfeed.session import spread
 from storyfeed.sources import item_store
 
 DEFAULT_PERIOD = (2017, (1, 2))
@@ -93,11 +94,12 @@ def consume_batch(
     ``keyword`` only that keyword's items are written.  Writing the same
     batch again replaces exactly what it wrote before.
     """
-    messages = messages.persist()
+    messages = spread(messages).persist()
+    items = log_items(messages, phrases, compat=compat)
+    if keyword is not None:
+        items = lookup(items, keyword)
+    items = items.persist()
     try:
-        items = log_items(messages, phrases, compat=compat)
-        if keyword is not None:
-            items = lookup(items, keyword)
         item_store.write_batch(
             item_ops.with_id(items).select(*item_ops.STORE_ITEM_COLUMNS), store_path, batch_id
         )
@@ -113,6 +115,7 @@ def consume_batch(
                 .parquet(quarantine_path)
             )
     finally:
+        items.unpersist()
         messages.unpersist()
 
 

@@ -12,7 +12,7 @@ from storyfeed.operators import items as item_ops
 from storyfeed.operators import parsing, quality, reports, store
 from storyfeed.operators import tagging as tagging_ops
 from storyfeed.plans import consumer
-from storyfeed.session import scratch_path, table_path
+from storyfeed.session import scratch_path, spread, table_path
 from storyfeed.sources.message_log import read_messages
 from storyfeed.sources.topics import read_story_phrases
 
@@ -20,7 +20,7 @@ ITEM_ROW_COLUMNS = ("partition", "offset", "keyword", "topic", "id", "date", "ti
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_messages(spark, table_path(tables_dir, "messages"))
+    return spread(read_messages(spark, table_path(tables_dir, "messages")))
 
 
 def _phrases(spark: SparkSession, tables_dir: str):

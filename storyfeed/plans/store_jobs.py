@@ -7,10 +7,9 @@ with the greatest batch_id, then offset, taken whole.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storyfeed.operators import feed, reports, store
-from storyfeed.session import scratch_path, table_path
+from storyfeed.session import scratch_path, spread, table_path
 from storyfeed.sources.item_store import read_items
 from storyfeed.sources.topics import read_story_phrases
 
@@ -18,7 +17,7 @@ DEFAULT_KEYWORD = "Tarnmoor Flood"
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "item_store"))
+    return spread(spark.read.parquet(table_path(tables_dir, "item_store")))
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:

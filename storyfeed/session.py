@@ -108,3 +108,17 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """Spread a batch input that arrives in fewer partitions than there are cores.
+
+    A small table is often one file and one task, which leaves per-row
+    parsing and tagging on a single core.  Inputs that already have a
+    partition per core (any large input) are returned unchanged, so this
+    never adds a shuffle at scale.  Streaming inputs are left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
