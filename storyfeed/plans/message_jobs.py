@@ -13,6 +13,7 @@ from storyfeed.operators import parsing, quality, reports, store
 from storyfeed.operators import tagging as tagging_ops
 from storyfeed.plans import consumer
 from storyfeed.session import scratch_path, spread, table_path
+from storyfeed.sources.item_store import write_store
 from storyfeed.sources.message_log import read_messages
 from storyfeed.sources.topics import read_story_phrases
 
@@ -289,7 +290,7 @@ def upsert_items(spark: SparkSession, tables_dir: str, store_path: str | None =
     incoming = message_log_to_item_store(spark, tables_dir)
     merged = store.merge(existing, incoming)
     store_path = store_path or scratch_path(spark, "merged-store")
-    merged.write.mode("overwrite").partitionBy("keyword").parquet(store_path)
+    write_store(merged, store_path)
     return spark.read.parquet(store_path).select(*store.ITEM_KEY, "date", "title", "publication", "author", "content")
 
 

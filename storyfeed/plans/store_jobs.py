@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storyfeed.operators import feed, reports, store
 from storyfeed.session import scratch_path, spread, table_path
-from storyfeed.sources.item_store import read_items
+from storyfeed.sources.item_store import read_items, write_store
 from storyfeed.sources.topics import read_story_phrases
 
 DEFAULT_KEYWORD = "Tarnmoor Flood"
@@ -114,7 +114,7 @@ def purge_retired_keywords(spark: SparkSession, tables_dir: str, store_path: str
     phrases = _phrases(spark, tables_dir).all
     kept = store.item_columns(feed.lookup_many(_current(spark, tables_dir), phrases))
     store_path = store_path or scratch_path(spark, "purged-store")
-    kept.write.partitionBy("keyword").parquet(store_path)
+    write_store(kept, store_path)
     return read_items(spark, store_path).select(*store.item_columns(kept).columns)
 
 
@@ -128,7 +128,7 @@ def item_store_compaction(spark: SparkSession, tables_dir: str, store_path: str
     current = _current(spark, tables_dir)
     columns = [c for c in current.columns if c != "keyword"]
     store_path = store_path or scratch_path(spark, "compacted-store")
-    current.repartition("keyword").write.partitionBy("keyword").parquet(store_path)
+    write_store(current, store_path)
     return read_items(spark, store_path).select("keyword", *columns)
 
 

@@ -43,9 +43,15 @@ def read_items(spark: SparkSession, path: str, schema: StructType | None = None)
 
 
 def write_batch(items: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch of items; a replay of the same batch replaces it exactly."""
+    """Write one batch of items; a replay of the same batch replaces it exactly.
+
+    Rows are rebalanced by keyword first: adaptive execution merges small
+    output partitions and splits a hot keyword over several tasks, so each
+    keyword folder gets a few well-sized files.
+    """
     (
         items.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .hint("rebalance", "keyword")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("keyword", "batch_id")
@@ -55,4 +61,4 @@ def write_batch(items: DataFrame, path: str, batch_id: int) -> None:
 
 def write_store(items: DataFrame, path: str) -> None:
     """Write a whole resolved store to a new location, partitioned by keyword."""
-    items.write.mode("errorifexists").partitionBy("keyword").parquet(path)
+    items.hint("rebalance", "keyword").write.mode("errorifexists").partitionBy("keyword").parquet(path)
