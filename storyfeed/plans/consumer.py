@@ -8,7 +8,7 @@ store is resolved.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,9 +64,15 @@ def tagged_posts(messages: DataFrame, phrases: Sequence[str], compat: bool = Fal
     return keep_tagged(tag(posts, "text", phrases, compat=compat), phrases)
 
 
-def log_items(messages: DataFrame, phrases: Sequence[str], compat: bool = False) -> DataFrame:
+def log_items(
+    messages: DataFrame,
+    phrases: Sequence[str],
+    compat: bool = False,
+    year: int = DEFAULT_PERIOD[0],
+    months: Sequence[int] = DEFAULT_PERIOD[1],
+) -> DataFrame:
     """Items of both branches, with their message position; id may be null."""
-    news = item_ops.news_items(tagged_news(messages, phrases, compat=compat), compat=compat)
+    news = item_ops.news_items(tagged_news(messages, phrases, year, months, compat=compat), compat=compat)
     posts = item_ops.post_items(tagged_posts(messages, phrases, compat=compat), compat=compat)
     return item_ops.unify(news, posts)
 
@@ -86,16 +92,20 @@ def consume_batch(
     quarantine_path: str | None = None,
     compat: bool = False,
     keyword: str | None = None,
+    year: int = DEFAULT_PERIOD[0],
+    months: Sequence[int] = DEFAULT_PERIOD[1],
+    sinks: Sequence[Callable[[DataFrame, int], None]] = (),
 ) -> None:
     """Tag one batch of messages and write its items as store batch ``batch_id``.
 
     Items without an id and payloads that are not JSON objects are written
     to ``quarantine_path`` with a reason instead of failing the write.  With
-    ``keyword`` only that keyword's items are written.  Writing the same
-    batch again replaces exactly what it wrote before.
+    ``keyword`` only that keyword's items are written.  Each of ``sinks``
+    also receives the batch's items (e.g. a console preview).  Writing the
+    same batch again replaces exactly what it wrote before.
     """
     messages = spread(messages).persist()
-    items = log_items(messages, phrases, compat=compat)
+    items = log_items(messages, phrases, compat=compat, year=year, months=months)
     if keyword is not None:
         items = lookup(items, keyword)
     items = items.persist()
@@ -114,6 +124,8 @@ def consume_batch(
                 .partitionBy("batch_id")
                 .parquet(quarantine_path)
             )
+        for sink in sinks:
+            sink(items, batch_id)
     finally:
         items.unpersist()
         messages.unpersist()

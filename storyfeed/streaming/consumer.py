@@ -11,7 +11,7 @@ like any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,18 +38,29 @@ def start_item_store_stream(
     keyword: str | None = None,
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
+    year: int = consumer.DEFAULT_PERIOD[0],
+    months: Sequence[int] = consumer.DEFAULT_PERIOD[1],
+    compat: bool = False,
+    sinks: Sequence[Callable[[DataFrame, int], None]] = (),
+    source_format: str = "parquet",
     **source_options: str,
 ) -> StreamingQuery:
     """Start the consumer: log to keyword-partitioned store, upserting per micro-batch.
 
-    With ``keyword`` only that story's items are written (a live feed).
-    ``available_now`` processes what is there in several micro-batches and
-    stops.
+    With ``keyword`` only that story's items are written (a live feed);
+    ``sinks`` also receive each micro-batch's items.  ``available_now``
+    processes what is there in several micro-batches and stops; otherwise
+    the query runs until stopped (``awaitTermination``).
     """
-    messages = stream_messages(spark, log, max_files_per_trigger=max_files_per_trigger, **source_options)
+    messages = stream_messages(
+        spark, log, format=source_format, max_files_per_trigger=max_files_per_trigger, **source_options
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        consumer.consume_batch(batch, phrases, store_path, batch_id, quarantine_path, keyword=keyword)
+        consumer.consume_batch(
+            batch, phrases, store_path, batch_id, quarantine_path,
+            compat=compat, keyword=keyword, year=year, months=months, sinks=sinks,
+        )
 
     writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
@@ -135,6 +146,6 @@ def read_keyword_counts(spark: SparkSession, output: str) -> DataFrame:
     return latest(counts, ["keyword", "topic"], ["batch_id"]).select("keyword", "topic", "rows")
 
 
-def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The current items of a stream-written store."""
-    return consumer.read_log_store(spark, store_path)
+def read_store(spark: SparkSession, store_path: str, compat: bool = False) -> DataFrame:
+    """The current items of a stream-written store (``compat`` for the literal key)."""
+    return consumer.read_log_store(spark, store_path, compat=compat)
