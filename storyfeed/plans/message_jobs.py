@@ -634,3 +634,9 @@ SELECT user_id, count(DISTINCT keyword) AS stories, count(*) AS posts,
        arg_max(name, ("offset", partition)) AS name
 FROM latest_posts WHERE user_id IS NOT NULL GROUP BY user_id
 """
+
+FLATTEN_NEWS_COMPAT_SQL = MESSAGES_CTE + """
+SELECT n.partition, n."offset", id, date, 'news' AS topic, title, publication, author, year, month AS url, content
+FROM news n JOIN objs o ON o.topic = 'news' AND o.partition = n.partition AND o."offset" = n."offset"
+WHERE o.j IS NOT NULL
+"""

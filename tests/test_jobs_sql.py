@@ -22,6 +22,7 @@ JOBS = {
         "message_log_to_item_store_compat", "coerce_item_fields", "rejected_item_quarantine", "unify_sources",
         "all_keyword_matches", "multi_keyword_search", "corrupt_message_quarantine", "upsert_items",
         "payload_field_report", "flatten_user", "news_payload_validation", "author_keyword_spread",
+        "flatten_news_compat",
     ],
     archive_jobs: ["tweet_line_quarantine", "author_post_counts", "tweet_redelivery_dedupe", "publish_messages"],
 }
