@@ -22,7 +22,7 @@ from storyfeed.functions.json import (
     user_json,
 )
 from storyfeed.functions.once import compute_once
-from storyfeed.schemas import NEWS_FIELDS, POST_WITH_USER_DDL
+from storyfeed.schemas import POST_WITH_USER_DDL
 
 POSITION = ["partition", "offset"]
 
@@ -68,7 +68,8 @@ def parse_post(decoded: DataFrame) -> DataFrame:
 
 def parse_user(decoded: DataFrame) -> DataFrame:
     """The five author fields of each post that has a user object."""
-    posts = parse_post(decoded).where(F.ltrim("user").startswith("{"))  # the JSON text of an object
+    # `user` holds the JSON text of the subtree; only objects have author fields.
+    posts = parse_post(decoded).where(F.ltrim("user").startswith("{"))
     parsed = compute_once(posts.select(*POSITION, "user"), _u=user_json(F.col("user")))
     return parsed.select(*POSITION, *user_fields(F.col("_u")))
 
@@ -114,5 +115,3 @@ def flatten_user(decoded: DataFrame, with_hashtags: bool = False) -> DataFrame:
         cols.append(F.transform(j["entities"]["hashtags"], lambda h: h["text"]).alias("hashtags"))
     return parsed.select(*cols)
 
-
-NEWS_COLUMNS = (*POSITION, *NEWS_FIELDS)
