@@ -18,6 +18,8 @@ from storyfeed.sources import archive, news_csv
 from storyfeed.sources.message_log import publish
 
 
+# Hidden-name objects handled, by the micro-batch that handled them.
+SEEN_SCHEMA = "object_key string, batch_id bigint"
 # Columns of Spark's binary file source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -87,7 +89,8 @@ def start_archive_stream(
         )
         hidden = archive.hidden_objects(archive.list_objects(spark, root, suffix))
         if path_exists(spark, seen_path):
-            seen = spark.read.parquet(seen_path).where(F.col("batch_id") < batch_id).select("object_key")
+            seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_path)
+            seen = seen.where(F.col("batch_id") < batch_id).select("object_key")
             hidden = hidden.join(seen, "object_key", "left_anti")
         todo = cut_lineage(arrived.unionByName(hidden))
         limit = archive.WHOLE_OBJECT_BYTES

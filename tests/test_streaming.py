@@ -40,3 +40,36 @@ def test_publish_appends_with_increasing_offsets(spark, scratch):
     assert back.count() == 20
     assert back.select("partition", "offset").distinct().count() == 20
     assert back.where(F.col("key").isNotNull()).count() == 0
+
+
+def test_archive_stream_reads_each_object_once(spark, scratch):
+    import os
+
+    from storyfeed.plans.ingest import read_twitter_topic
+    from storyfeed.streaming.folders import start_archive_stream
+
+    root, log, quarantine, checkpoint = (f"{scratch}/{n}" for n in ("archive", "log", "bad", "checkpoint"))
+
+    def write(key, text):
+        path = os.path.join(root, key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as handle:
+            handle.write(text)
+
+    # Made-up archive objects arriving in two waves; the second holds a hidden name.
+    write("d1/00.json", '{"id": 1}\n{"id": 2}\n{cut')
+    query = start_archive_stream(spark, root, log, quarantine, checkpoint, available_now=True)
+    assert query.awaitTermination(300) and query.exception() is None
+    write("d2/01.json", '{"id": 3}\n')
+    write("d2/_manifest.json", '{"id": 4}\n[]\n')
+    query = start_archive_stream(spark, root, log, quarantine, checkpoint, available_now=True)
+    assert query.awaitTermination(300) and query.exception() is None
+    published = sorted((r.object_key, r.line_index, r.value) for r in read_twitter_topic(spark, log).collect())
+    assert published == [
+        ("d1/00.json", 0, '{"id": 1}'),
+        ("d1/00.json", 1, '{"id": 2}'),
+        ("d2/01.json", 0, '{"id": 3}'),
+        ("d2/_manifest.json", 0, '{"id": 4}'),
+    ]
+    reasons = sorted((r.object_key, r.reason) for r in spark.read.parquet(quarantine).collect())
+    assert reasons == [("d1/00.json", "malformed"), ("d2/_manifest.json", "not_object")]
