@@ -2,17 +2,20 @@
 
 Every file of the folder is read as CSV whose first line is a header.  Files
 may order their columns differently, so cells are bound to fields by the
-header of their own file, not by position: the folder is parsed once into
-positional cells, each file's header row is found (the first row the file
-yields), and every field is looked up by name in that header.  Quoted cells
-may span lines, so files are read whole (``multiLine``); parallelism is the
-number of files.  The unnamed first column is the file's running row number.
+header of their own file, not by position.  Spark parses the data rows once,
+positionally (it skips each file's header line); the header of each file is
+read separately (only its first record, a few bytes, read inside tasks) and
+joined to the rows by file name, and every field is then looked up by name.
+Quoted cells may span lines, so files are read whole (``multiLine``);
+parallelism is the number of files.  The unnamed first column is the file's
+running row number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -32,50 +35,103 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 POSITIONAL_SCHEMA = StructType([StructField(f"_c{i}", StringType()) for i in range(MAX_COLUMNS)])
+_CELLS = [f"_c{i}" for i in range(MAX_COLUMNS)]
+# Longest header line read from a file.
+HEADER_BYTES = 1 << 20
 # Header names the row-number column may carry.
 ROW_NUMBER_HEADERS = ("", "Unnamed: 0")
 
 
-def read_positional(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Every file's rows as positional text cells, header rows included."""
+def read_positional(spark: SparkSession, folder: str, streaming: bool = False, with_headers: bool = False) -> DataFrame:
+    """Every file's rows as positional text cells.
+
+    With ``with_headers`` each file's header line is returned as a row too;
+    otherwise Spark skips it.
+    """
     reader = (spark.readStream if streaming else spark.read).schema(POSITIONAL_SCHEMA).options(**CSV_OPTIONS)
+    if not with_headers:
+        reader = reader.option("header", "true").option("enforceSchema", "true")
     return reader.csv(folder)
 
 
+def file_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """source_file and the header fields of every CSV file directly in ``folder``.
+
+    Only the first record of each file is read, inside tasks.  Names
+    starting with ``_`` or ``.`` are skipped, as Spark's reader skips them.
+    """
+    from storyfeed.session import ship_package
+    from storyfeed.sources.archive import _arrow_fs
+
+    from pyarrow import fs as pafs
+
+    ship_package(spark)
+    filesystem, base = _arrow_fs(folder)
+    infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
+    names = [i.base_name for i in infos if i.type == pafs.FileType.File and not i.base_name.startswith(("_", "."))]
+    files = spark.createDataFrame([(n,) for n in names], "source_file string")
+
+    def first_records(batches):
+        import csv
+        import io
+
+        task_filesystem, task_base = _arrow_fs(folder)
+        for batch in batches:
+            headers = []
+            for name in batch["source_file"]:
+                with task_filesystem.open_input_stream(f"{task_base}/{name}") as handle:
+                    head = handle.read(HEADER_BYTES).decode("utf-8-sig", errors="replace")
+                headers.append(next(csv.reader(io.StringIO(head, newline="")), []))
+            yield pd.DataFrame({"source_file": list(batch["source_file"]), "_header": headers})
+
+    tasks = max(1, min(len(names), spark.sparkContext.defaultParallelism))
+    return files.repartition(tasks).mapInPandas(first_records, "source_file string, _header array<string>")
+
+
 def bind_by_header(positional: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
-    """Bind positional cells to article fields using each file's own header.
+    """Bind positional cells, header rows included, to article fields by each file's header.
 
-    Returns source_file, row_num, then every article field as text, with
-    missing-value markers mapped to null, plus ``raw_id``, the id cell as
-    written.
+    The header of a file is the first row it yields (a file is read whole by
+    one task, in order).  Used where the header rows come with the data, as
+    in a micro-batch of newly arrived files.
     """
-    cells = [f"_c{i}" for i in range(MAX_COLUMNS)]
     rows = positional.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("source_file"),
         F.monotonically_increasing_id().alias("_rid"),
-        F.array(*cells).alias("_cells"),
+        F.array(*_CELLS).alias("_cells"),
     )
-    # A file is read whole by one task, in order, so its header is the row
-    # with the smallest id.  One row per file: the runtime plan broadcasts it
-    # when small and shuffles otherwise.
     headers = rows.groupBy("_path").agg(
         F.min("_rid").alias("_header_rid"),
         F.min_by("_cells", "_rid").alias("_header"),
     )
     data = rows.join(headers, "_path").where(F.col("_rid") != F.col("_header_rid"))
+    return _bind(data, markers)
+
+
+def bind_with_headers(positional: DataFrame, headers: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """Bind positional data rows to article fields using a table of file headers.
+
+    ``headers`` has one small row per file, so the runtime plan broadcasts
+    it when it is small and shuffles otherwise.
+    """
+    rows = positional.select(F.col("_metadata.file_name").alias("source_file"), F.array(*_CELLS).alias("_cells"))
+    return _bind(rows.join(headers, "source_file"), markers)
+
+
+def _bind(data: DataFrame, markers: Sequence[str]) -> DataFrame:
     header = F.transform("_header", lambda h: F.coalesce(h, F.lit("")))
 
     def cell(*names: str):
-        pos = F.greatest(*[F.array_position(header, n) for n in names]) if len(names) > 1 else F.array_position(header, names[0])
+        positions = [F.array_position(header, n) for n in names]
+        pos = F.greatest(*positions) if len(positions) > 1 else positions[0]
         return F.when(pos > 0, F.element_at("_cells", pos.cast("int")))
 
-    raw_id = cell("id")
     return data.select(
         "source_file",
         cell(*ROW_NUMBER_HEADERS).try_cast("bigint").alias("row_num"),
         *[missing_to_null(cell(name), markers).alias(name) for name in NEWS_FIELDS],
-        raw_id.alias("raw_id"),
+        cell("id").alias("raw_id"),
     )
 
 
@@ -98,7 +154,7 @@ def type_cells(cells: DataFrame) -> DataFrame:
 
 def read_news_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Text cells of every article row of the folder, bound by header name."""
-    return bind_by_header(read_positional(spark, folder))
+    return bind_with_headers(read_positional(spark, folder), file_headers(spark, folder))
 
 
 def scan_news(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,16 +34,21 @@ def start_news_folder_stream(
 ) -> StreamingQuery:
     """Publish the rows of each CSV file arriving in ``folder`` to topic 'news'.
 
-    Files are read with a declared (positional) schema and bound to fields by
-    their own header inside each micro-batch.
+    Files are read with a declared (positional) schema, header lines skipped,
+    and bound to fields by their own header inside each micro-batch.
     """
-    reader = spark.readStream.schema(news_csv.POSITIONAL_SCHEMA).options(**news_csv.CSV_OPTIONS)
+    reader = (
+        spark.readStream.schema(news_csv.POSITIONAL_SCHEMA)
+        .options(**news_csv.CSV_OPTIONS)
+        .option("header", "true")
+        .option("enforceSchema", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     rows = reader.csv(folder).select("*", "_metadata")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        messages = news_messages(news_csv.bind_by_header(batch))
+        messages = news_messages(news_csv.bind_with_headers(batch, news_csv.file_headers(spark, folder)))
         publish(messages, log, "news", headers=("source_file", "row_num"))
 
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
