@@ -38,7 +38,7 @@ def post_items(tagged_posts: DataFrame, compat: bool = False) -> DataFrame:
 
     ``id`` is the post's own id and ``date`` the UTC day of created_at.
     ``compat=True`` keys the item by the author's id and keeps created_at
-    unchanged, as the consumer this replaces did.
+    unchanged, as a legacy consumer did.
     """
     if compat:
         item_id = F.when(F.col("user_id").rlike("^-?[0-9]+$"), F.col("user_id").try_cast("bigint"))

@@ -46,8 +46,8 @@ def parse_news(decoded: DataFrame) -> DataFrame:
 def flatten_news(decoded: DataFrame, compat: bool = False) -> DataFrame:
     """Article columns with topic 'news'.
 
-    The consumer this replaces aliased the month as ``url`` and dropped the
-    real url; ``compat=True`` keeps that projection.
+    A legacy consumer aliased the month as ``url`` and dropped the real url;
+    ``compat=True`` keeps that projection.
     """
     parsed = parse_news(decoded).withColumn("topic", F.lit("news"))
     if compat:

@@ -15,7 +15,7 @@ def filter_period(news: DataFrame, year: int = 2017, months: Sequence[int] = (1,
     """Articles whose year and month fields fall in the period.
 
     The date field is not consulted and null year or month drops the row.
-    ``compat=True`` applies the text test of the consumer this replaces: the
+    ``compat=True`` applies the text test of a legacy consumer: the
     year's text must contain the year and the month's text any of the months,
     so (1, 2) also admits 10, 11 and 12.
     """
