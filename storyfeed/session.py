@@ -79,23 +79,34 @@ def ship_package(spark: SparkSession) -> None:
 
     Steps that run Python inside tasks (Arrow-batched listing and reading,
     long phrase lists) need the package on the executors, as
-    ``spark-submit --py-files`` would provide.  The package is zipped once
-    per application and added with ``addPyFile``.
+    ``spark-submit --py-files`` would provide.  The package is zipped in
+    memory once per application, written to the shared checkpoint folder and
+    added with ``addPyFile``.
     """
+    import io
     import os
-    import shutil
+    import zipfile
 
     context = spark.sparkContext
     if context.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    root = checkpoint_root(spark)
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    target = local_root if os.path.isabs(local_root) else tempfile.mkdtemp(prefix="storyfeed-package-")
-    os.makedirs(target, exist_ok=True)
-    base = os.path.join(target, f"storyfeed-package-{uuid.uuid4().hex}")
-    archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(package_dir), base_dir="storyfeed")
-    context.addPyFile(archive)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{checkpoint_root(spark)}/storyfeed-package-{uuid.uuid4().hex}.zip"
+    jvm = context._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    context.addPyFile(target)
     _SHIPPED.add(context.applicationId)
 
 
