@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyfeed.session import cut_lineage
 
 from storyfeed.functions.json import json_kind, news_json, payload_text
 from storyfeed.functions.once import compute_once
@@ -116,10 +115,13 @@ def tweet_archive_to_message_log(
     ``quarantine`` with a reason; the load goes on.  Returns the twitter
     topic of the log afterwards.
     """
-    lines = cut_lineage(archive.read_lines(spark, root, suffix))
-    good, bad = archive_messages(lines)
-    bad.write.mode("append").parquet(quarantine)
-    publish(good, log, "twitter", headers=("object_key", "line_index"))
+    lines = archive.read_lines(spark, root, suffix).persist()
+    try:
+        good, bad = archive_messages(lines)
+        bad.write.mode("append").parquet(quarantine)
+        publish(good, log, "twitter", headers=("object_key", "line_index"))
+    finally:
+        lines.unpersist()
     return read_twitter_topic(spark, log)
 
 

@@ -18,6 +18,29 @@ from storyfeed.sources import archive, news_csv
 from storyfeed.sources.message_log import publish
 
 
+# Spark lists a micro-batch's new files with one task per file unless told
+# otherwise; the folder streams cap that at two tasks per core.
+LISTING_TASKS_CONF = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def _listing_session(spark: SparkSession) -> SparkSession:
+    """A session for a folder stream: the caller's SQL settings, listings capped.
+
+    The stream's file source plans every micro-batch with the session it was
+    created in, so the cap lives in a separate session (same context, same
+    cache) and the caller's session is left as it was.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and key != LISTING_TASKS_CONF:
+            try:
+                session.conf.set(key, value)
+            except Exception:  # static settings are shared already
+                pass
+    session.conf.set(LISTING_TASKS_CONF, str(spark.sparkContext.defaultParallelism * 2))
+    return session
+
+
 # Hidden-name objects handled, by the micro-batch that handled them.
 SEEN_SCHEMA = "object_key string, batch_id bigint"
 # Columns of Spark's binary file source.
@@ -37,6 +60,7 @@ def start_news_folder_stream(
     Files are read with a declared (positional) schema, header lines skipped,
     and bound to fields by their own header inside each micro-batch.
     """
+    spark = _listing_session(spark)
     reader = (
         spark.readStream.schema(news_csv.POSITIONAL_SCHEMA)
         .options(**news_csv.CSV_OPTIONS)
@@ -48,7 +72,8 @@ def start_news_folder_stream(
     rows = reader.csv(folder).select("*", "_metadata")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        messages = news_messages(news_csv.bind_with_headers(batch, news_csv.file_headers(spark, folder)))
+        session = batch.sparkSession
+        messages = news_messages(news_csv.bind_with_headers(batch, news_csv.file_headers(session, folder)))
         publish(messages, log, "news", headers=("source_file", "row_num"))
 
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -76,6 +101,7 @@ def start_archive_stream(
     micro-batch; the ones handled are recorded next to the checkpoint, per
     batch, so a replayed batch handles the same ones again.
     """
+    spark = _listing_session(spark)
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
@@ -89,12 +115,13 @@ def start_archive_stream(
     seen_path = f"{checkpoint.rstrip('/')}-hidden-objects"
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         arrived = batch.select(
             "path", archive.relative_key(F.col("path"), prefix).alias("object_key"), F.col("length").alias("size")
         )
-        hidden = archive.hidden_objects(archive.list_objects(spark, root, suffix))
-        if path_exists(spark, seen_path):
-            seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_path)
+        hidden = archive.hidden_objects(archive.list_objects(session, root, suffix))
+        if path_exists(session, seen_path):
+            seen = session.read.schema(SEEN_SCHEMA).parquet(seen_path)
             seen = seen.where(F.col("batch_id") < batch_id).select("object_key")
             hidden = hidden.join(seen, "object_key", "left_anti")
         todo = cut_lineage(arrived.unionByName(hidden))
@@ -102,10 +129,14 @@ def start_archive_stream(
         lines = archive.read_whole_objects(todo.where(F.col("size") <= limit), root)
         large = [r.path for r in todo.where(F.col("size") > limit).select("path").collect()]
         if large:
-            lines = lines.unionByName(archive.split_read_lines(spark, large, root))
-        good, bad = archive_messages(cut_lineage(lines))
-        bad.write.mode("append").parquet(quarantine)
-        publish(good, log, "twitter", headers=("object_key", "line_index"))
+            lines = lines.unionByName(archive.split_read_lines(session, large, root))
+        lines = lines.persist()
+        try:
+            good, bad = archive_messages(lines)
+            bad.write.mode("append").parquet(quarantine)
+            publish(good, log, "twitter", headers=("object_key", "line_index"))
+        finally:
+            lines.unpersist()
         (
             todo.where(F.col("object_key").rlike(archive.HIDDEN_NAME_PATTERN))
             .select("object_key", F.lit(batch_id).cast("bigint").alias("batch_id"))
