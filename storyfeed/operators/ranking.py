@@ -31,12 +31,12 @@ def row_number(
     ``order`` must be a total order within a group for the numbers to be
     deterministic.  With no group, positions run over the whole DataFrame.
     """
-    spark = df.sparkSession
     group_cols = [F.col(g) for g in group]
     sort_cols = [*[c.asc_nulls_first() for c in group_cols], *order]
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution sizes the ranges.
+    by_range = df.repartitionByRange(partitions, *sort_cols) if partitions else df.repartitionByRange(*sort_cols)
     ranged = cut_lineage(
-        df.repartitionByRange(n, *sort_cols)
+        by_range
         .sortWithinPartitions(*sort_cols)
         .withColumn("_task", F.spark_partition_id())
         .withColumn("_rid", F.monotonically_increasing_id())
