@@ -18,12 +18,14 @@ POSITIVE_WORDS = (
     "free", "freedom", "strong", "progress", "improve", "improved", "recovery", "recover", "help", "helped",
     "praise", "welcome", "celebrate", "benefit", "fair", "gain", "gains", "positive", "happy", "calm",
 )
-# General English opinion words (negative).
+# General English opinion words (negative).  Words that name events (flood,
+# fire, storm, collapse) are left out: they are what a story is about, not an
+# opinion of it.
 NEGATIVE_WORDS = (
     "bad", "worse", "worst", "lose", "loss", "lost", "fail", "failed", "failure", "danger", "dangerous",
-    "crisis", "problem", "problems", "warning", "protest", "protests", "attack", "attacks", "killed", "dead",
-    "death", "injured", "collapse", "collapses", "flood", "flooding", "fire", "fear", "angry", "anger",
-    "blame", "damage", "damaged", "threat", "corrupt", "scandal", "poor", "weak", "negative", "storm", "evacuated",
+    "crisis", "problem", "problems", "warning", "protest", "protests", "attack", "attacks", "fear", "angry",
+    "anger", "blame", "threat", "corrupt", "scandal", "poor", "weak", "negative", "outrage", "chaos",
+    "disaster", "worried", "worry", "terrible", "awful", "wrong", "unfair", "neglect", "shameful",
 )
 
 
