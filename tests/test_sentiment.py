@@ -1,0 +1,18 @@
+"""Lexicon sentiment: (positive - negative) / words, event words neutral."""
+
+from pyspark.sql import functions as F
+
+from storyfeed.functions.sentiment import sentiment_scores
+
+
+def test_scores(spark):
+    # Made-up sentences.
+    texts = ["Good rescue, great hope!", "A terrible failure and a worse crisis.", "The Tarnmoor Flood", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(sentiment_scores(F.col("t")).alias("s")).collect()
+    assert (rows[0].s.words, rows[0].s.positive, rows[0].s.negative) == (4, 4, 0)
+    assert rows[0].s.score == 1.0
+    assert (rows[1].s.words, rows[1].s.positive, rows[1].s.negative) == (7, 0, 4)
+    assert rows[2].s.score == 0.0
+    assert rows[3].s.words == 0 and rows[3].s.score == 0.0
+    assert rows[4].s is None
