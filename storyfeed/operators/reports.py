@@ -89,6 +89,17 @@ def first_coverage(items: DataFrame) -> DataFrame:
     return firsts.select("keyword", "first_news", "first_post", first.alias("first_source"))
 
 
+def outlet_first_coverage(items: DataFrame) -> DataFrame:
+    """Per (keyword, publication): the outlet's first dated article and its lag in
+    days behind the keyword's first dated article."""
+    firsts = dated(items).where(F.col("topic") == NEWS).groupBy("keyword", "publication").agg(
+        F.min("date").alias("first_date")
+    )
+    story_first = F.min("first_date").over(Window.partitionBy("keyword"))
+    lag = F.datediff(F.to_date("first_date"), F.to_date(story_first))
+    return firsts.select("keyword", "publication", "first_date", lag.cast("int").alias("days_behind"))
+
+
 def retag(items: DataFrame, phrases: Sequence[str]) -> DataFrame:
     """Items whose content, tagged afresh, gets another keyword, '' or null."""
     fresh = items.select("keyword", "topic", "id", first_phrase(F.col("content"), phrases).alias("new_keyword"))

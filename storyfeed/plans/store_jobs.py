@@ -43,6 +43,11 @@ def keyword_outlet_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.outlet_share(_current(spark, tables_dir))
 
 
+def outlet_first_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per story and outlet, the outlet's first article day and how many days it trailed."""
+    return reports.outlet_first_coverage(_current(spark, tables_dir))
+
+
 def keyword_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current items per story, day and source."""
     return reports.daily_volume(_current(spark, tables_dir))
@@ -159,6 +164,14 @@ SELECT keyword, publication, count(*) AS articles,
 FROM current_items WHERE topic = 'news' GROUP BY keyword, publication
 """
 
+OUTLET_FIRST_COVERAGE_SQL = CURRENT_ITEMS_CTE + """
+SELECT keyword, publication, first_date,
+       CAST(date_diff('day', CAST(min(first_date) OVER (PARTITION BY keyword) AS DATE), CAST(first_date AS DATE)) AS INTEGER)
+           AS days_behind
+FROM (SELECT keyword, publication, min(date) AS first_date FROM dated_items WHERE topic = 'news'
+      GROUP BY keyword, publication)
+"""
+
 KEYWORD_DAILY_VOLUME_SQL = CURRENT_ITEMS_CTE + """
 SELECT keyword, date, topic, count(*) AS items FROM dated_items GROUP BY keyword, date, topic
 """

@@ -12,7 +12,7 @@ JOBS = {
         "first_coverage_per_keyword", "feed_view", "keyword_feed_from_store", "lookup_keyword",
         "feeds_for_all_topics", "menu_keyword_feeds", "feed_page", "interleaved_outlet_feed",
         "upsert_items_compat", "store_as_of_batch", "purge_retired_keywords", "retag_store_items",
-        "item_store_compaction", "keyword_outlet_share",
+        "item_store_compaction", "keyword_outlet_share", "outlet_first_coverage",
     ],
     message_jobs: [
         "route_by_topic", "decode_payload", "tagged_news", "tagged_posts", "news_items", "post_items",
