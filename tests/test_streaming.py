@@ -73,3 +73,34 @@ def test_archive_stream_reads_each_object_once(spark, scratch):
     ]
     reasons = sorted((r.object_key, r.reason) for r in spark.read.parquet(quarantine).collect())
     assert reasons == [("d1/00.json", "malformed"), ("d2/_manifest.json", "not_object")]
+
+
+def test_news_folder_stream_reads_each_file_once(spark, scratch):
+    import json
+    import os
+
+    from storyfeed.plans.ingest import read_news_topic
+    from storyfeed.streaming.folders import start_news_folder_stream
+
+    folder, log, checkpoint = f"{scratch}/news", f"{scratch}/log", f"{scratch}/checkpoint"
+    os.makedirs(folder)
+
+    def write(name, header, rows):
+        # Made-up article files; the second orders its columns differently.
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as handle:
+            handle.write(header + "\n" + "".join(r + "\n" for r in rows))
+
+    write("a.csv", ",id,title,publication,author,date,year,month,url,content",
+          ['0,1,T1,P,N/A,2017-01-02,2017.0,1.0,,"two\nlines"', "1,2,T2,P,B,2017-01-03,2017.0,1.0,u,c"])
+    query = start_news_folder_stream(spark, folder, log, checkpoint, available_now=True)
+    assert query.awaitTermination(300) and query.exception() is None
+    write("b.csv", ",title,id,content,publication,author,date,year,month,url", ["0,T3,3,body,P,C,,,,"])
+    query = start_news_folder_stream(spark, folder, log, checkpoint, available_now=True)
+    assert query.awaitTermination(300) and query.exception() is None
+    got = sorted((r.source_file, r.row_num, r.id, json.loads(r.value)["title"], json.loads(r.value)["content"],
+                  json.loads(r.value)["author"]) for r in read_news_topic(spark, log).collect())
+    assert got == [
+        ("a.csv", 0, 1, "T1", "two\nlines", None),
+        ("a.csv", 1, 2, "T2", "c", "B"),
+        ("b.csv", 0, 3, "T3", "body", "C"),
+    ]
