@@ -25,3 +25,18 @@ def test_message_scan_prunes_columns(spark, tables_dir):
     messages = read_messages(spark, table_path(tables_dir, "messages"))
     plan = plan_of(consumer.tagged_news(messages, phrases))
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,value:binary>" in plan
+
+
+def test_keyword_lookup_reaches_the_scan_through_resolution(spark, tables_dir):
+    from storyfeed.plans import store_jobs
+
+    plan = plan_of(store_jobs.lookup_keyword(spark, tables_dir, "Tarnmoor Flood"))
+    assert "PushedFilters: [IsNotNull(keyword), EqualTo(keyword,Tarnmoor Flood)]" in plan
+    assert "WindowGroupLimit" in plan
+
+
+def test_top_posts_limit_inside_tasks(spark, tables_dir):
+    from storyfeed.plans import message_jobs
+
+    plan = plan_of(message_jobs.top_posts_per_keyword(spark, tables_dir))
+    assert "row_number(), 10, Partial" in plan
