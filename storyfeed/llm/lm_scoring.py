@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storyfeed.llm.frequent import most_frequent
 from storyfeed.llm.storage import stored
 from storyfeed.llm.text import text_slices, word_hashes
 from storyfeed.session import ship_package
@@ -89,7 +90,7 @@ def learn_vocabulary(texts: DataFrame) -> Vocabulary:
     counts = stored(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total = counts.where("word is not null").agg(F.sum("n")).first()[0] or 0
     no_of_texts = counts.where("word is null").agg(F.sum("n")).first()[0] or 0
-    top = counts.where("word is not null").orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()
+    top = most_frequent(counts.where("word is not null"), VOCABULARY).toPandas()
     return Vocabulary(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.float64), total, no_of_texts)
 
 

@@ -25,10 +25,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storyfeed.llm.frequent import most_frequent
 from storyfeed.llm.storage import stored
 from storyfeed.session import ship_package
 
-# Pre-tokens joined by broadcast; about 10 MB.
+# At most so many pre-tokens are joined by broadcast; about 10 MB.
 FREQUENT = 300_000
 # White space as tokenizers define it; Python's own class has four control characters more.
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -113,7 +114,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     A null text counts as empty and has none.  Repeated rows stay apart.
     """
     vocabulary = stored(count_pieces(docs, tokenizer_file, text_col), "vocabulary")
-    frequent = vocabulary.orderBy(F.desc("n"), "pretoken").limit(FREQUENT).select("pretoken", "pieces").toPandas()
+    frequent = most_frequent(vocabulary, FREQUENT).select("pretoken", "pieces").toPandas()
     spark = docs.sparkSession
     known = spark.sparkContext.broadcast(dict(zip(frequent["pretoken"], frequent["pieces"].tolist())))
     definition = _definition(docs, tokenizer_file)
