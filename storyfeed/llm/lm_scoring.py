@@ -35,8 +35,8 @@ VOCABULARY = (1 << WORD_BITS) - 2  # the two last ids are the start of a text an
 START, OTHER = VOCABULARY, VOCABULARY + 1
 # Pairs in a partition of the table, and documents in a row of pairs.
 PART_PAIRS = 4_000_000
-BLOCK_DOCS = 8192
-BLOCKS_TOGETHER = 64
+BLOCK_DOCS = 2048
+BLOCKS_TOGETHER = 256
 
 _MASK = np.uint64((1 << 2 * WORD_BITS) - 1)
 _FACTOR = 0x9E3779B97F4A7C15 | 1
@@ -132,10 +132,8 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     bits = max(2, (int(learned.total) // PART_PAIRS).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(_pairs(batch.column(1), shared.value))
-            if not found:
-                continue
+        for part in (batch.slice(k, BLOCK_DOCS) for batch in batches for k in range(0, len(batch), BLOCK_DOCS)):
+            found = list(_pairs(part.column(1), shared.value))
             keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
             counts = np.bincount(at, np.concatenate([n for _, n in found]), len(keys)).astype(np.uint64)
             rows = [(p, (keys[i] >> np.uint64(bits)).astype(np.uint32).tobytes(), counts[i].tobytes()) for p, i in _by_part(keys, bits)]
