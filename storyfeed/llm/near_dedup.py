@@ -139,8 +139,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``component_id`` is the smallest id that a document reaches over links,
     its own included, and ``kept`` marks that document.  Ids are integers.
     A null or empty text, or one of white space only, has no shingles and no
-    links.  Rows that repeat an id count as one document and get the same
-    component.  A row without an id has no component and is kept.  Other
+    links.  Rows that repeat an id are each judged by their own text.  A row
+    without an id has the component of its text, if it has one, and is kept.  Other
     columns of ``docs`` are ignored; an empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
@@ -157,11 +157,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     near = members.join(buckets.select("band", "b"), "band").select(F.col("doc_id").alias("a"), "b")
     families = cut_lineage(connected_components(near))
 
-    copies = known.select("doc_id", "content").join(distinct.select("content", F.col("doc_id").alias("b")), "content")
-    links = _family_links(texts, families).union(copies.where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"))
+    links = _family_links(texts, families)
     components = connected_components(links).withColumnRenamed("node", "doc_id")
-    component = F.coalesce("component", "doc_id")
-    return features.join(components, "doc_id", "left").select(
+    labels = distinct.join(components, "doc_id", "left").select("content", F.coalesce("component", "doc_id").alias("component_id"))
+    component = F.coalesce("component_id", "doc_id")
+    return features.join(labels, "content", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"),
     )
