@@ -13,6 +13,8 @@ from storyfeed.functions.json import iso_day
 # CSV file uses them for empty cells.
 MISSING_MARKERS = ("", "N/A", "NA", "n/a", "null", "NULL", "NaN", "nan")
 
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
+
 
 def missing_to_null(cell: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """Null for a cell that is absent or holds a missing-value marker."""
@@ -21,12 +23,12 @@ def missing_to_null(cell: Column, markers: Sequence[str] = MISSING_MARKERS) -> C
 
 def int32_cell(cell: Column) -> Column:
     """An id cell: digits only, within 32 bits, else null."""
-    return F.when(cell.rlike("^[0-9]+$"), cell.try_cast("int"))
+    return F.when(cell.rlike(r"^[0-9]+\z"), cell.try_cast("int"))
 
 
 def number_cell(cell: Column) -> Column:
     """A numeric cell such as 2017.0, else null."""
-    return cell.try_cast("double")
+    return F.when(cell.rlike(NUMBER_PATTERN), cell.try_cast("double"))
 
 
 def date_cell(cell: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Posts carry `created_at` as e.g. "Wed Mar 01 01:11:12 +0200 2017".  Spark
 # cannot parse a day-of-week field, so the first four characters are checked
 # by pattern and the rest parsed.
-CREATED_AT_PATTERN = r"^[A-Z][a-z]{2} "
+CREATED_AT_PATTERN = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
 CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
@@ -16,7 +16,7 @@ def created_at_timestamp(created_at: Column) -> Column:
     """The instant a post was created, or null when the text does not parse."""
     return F.when(
         created_at.rlike(CREATED_AT_PATTERN),
-        F.try_to_timestamp(F.substring(created_at, 5, 64), F.lit(CREATED_AT_FORMAT)),
+        F.try_to_timestamp(F.substr(created_at, F.lit(5)), F.lit(CREATED_AT_FORMAT)),
     )
 
 

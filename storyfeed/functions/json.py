@@ -17,7 +17,7 @@ from storyfeed.schemas import NEWS_FIELDS, NEWS_PAYLOAD_DDL, NEWS_RAW_DDL, POST_
 
 # How a bare NaN token reads in a text field.
 BARE_NAN_TEXT = '"NaN"'
-ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Characters a blank payload or line may consist of (JSON whitespace plus
 # form feed and vertical tab).
 BLANK_CHARACTERS = " \t\r\n\f\u000b"
@@ -36,8 +36,8 @@ def clean_text(c: Column) -> Column:
 
 
 def clean_number(c: Column) -> Column:
-    """Null for a number field that held NaN."""
-    return F.when(~F.isnan(c), c)
+    """Null for a number field that held NaN or an infinity."""
+    return F.when(~F.isnan(c) & (F.abs(c) != float("inf")), c)
 
 
 def iso_day(text: Column) -> Column:
@@ -50,6 +50,23 @@ def is_iso_day(text: Column) -> Column:
     return F.coalesce(iso_day(text).isNotNull(), F.lit(False))
 
 
+def is_json(text: Column) -> Column:
+    """Whether text is exactly one JSON value (a bare NaN counts as one).
+
+    The JSON reader stops after the first value and ignores what follows.
+    Placed in a list, a second value shows as another element; placed in an
+    object, text that closes the list early shows as corrupt.
+    """
+    in_list = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    in_object = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v string, {CORRUPT} string", _CORRUPT_OPTIONS)
+    return F.coalesce((F.size(in_list) == 1) & in_object[CORRUPT].isNull(), F.lit(False))
+
+
+def _object(text: Column, fields: str) -> Column:
+    """The named fields of text that is one JSON value; null for any other text."""
+    return F.when(is_json(text), F.from_json(text, fields))
+
+
 def json_kind(text: Column) -> Column:
     """Classify JSON text: 'null', 'empty', 'object', 'not_object' or 'malformed'.
 
@@ -59,23 +76,18 @@ def json_kind(text: Column) -> Column:
     is 'not_object'; anything else, such as a cut-off line, is 'malformed'.
     """
     trimmed = F.trim(text, F.lit(BLANK_CHARACTERS))
-    as_object = F.from_json(text, f"{CORRUPT} string", _CORRUPT_OPTIONS)
-    as_value = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v string, {CORRUPT} string", _CORRUPT_OPTIONS)
     return (
         F.when(text.isNull(), F.lit("null"))
         .when(trimmed == "", F.lit("empty"))
-        .when(
-            trimmed.startswith("{") & trimmed.endswith("}") & as_object[CORRUPT].isNull(),
-            F.lit("object"),
-        )
-        .when(as_value[CORRUPT].isNull() & ~trimmed.startswith("{"), F.lit("not_object"))
-        .otherwise(F.lit("malformed"))
+        .when(~is_json(text), F.lit("malformed"))
+        .when(trimmed.startswith("{"), F.lit("object"))
+        .otherwise(F.lit("not_object"))
     )
 
 
 def news_json(text: Column) -> Column:
     """An article payload parsed as a struct of raw typed fields."""
-    return F.from_json(text, NEWS_PAYLOAD_DDL)
+    return _object(text, NEWS_PAYLOAD_DDL)
 
 
 def news_fields(j: Column) -> list[Column]:
@@ -124,7 +136,7 @@ def news_field_problems(raw: Column, typed: Column) -> tuple[Column, Column]:
 
 def post_json(text: Column) -> Column:
     """A post payload parsed as a struct; ``entities`` and ``user`` stay JSON text."""
-    return F.from_json(text, POST_PAYLOAD_DDL)
+    return _object(text, POST_PAYLOAD_DDL)
 
 
 def post_fields(j: Column) -> list[Column]:

@@ -12,8 +12,8 @@ from storyfeed.operators import items as item_ops
 from storyfeed.operators import parsing, quality, reports, store
 from storyfeed.operators import tagging as tagging_ops
 from storyfeed.plans import consumer
-from storyfeed.session import scratch_path, spread, table_path
-from storyfeed.sources.item_store import write_store
+from storyfeed.session import path_exists, scratch_path, spread, table_path
+from storyfeed.sources.item_store import read_items, write_batch
 from storyfeed.sources.message_log import read_messages
 from storyfeed.sources.topics import read_story_phrases
 
@@ -283,15 +283,18 @@ def message_log_to_item_store_compat(spark: SparkSession, tables_dir: str, store
 def upsert_items(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Merge the log's items into the existing store as whole-row keyed puts.
 
-    The existing store is resolved, the log's current items are written as
-    one batch after it, and the merge is written partitioned by keyword.
+    A new store starts with the existing items as batch 0.  The log's current
+    items follow as batch 1; a later run at the same path replaces that batch
+    alone.  Readers take the latest batch of each item.
     """
-    existing = store.item_columns(store.resolve(spark.read.parquet(table_path(tables_dir, "item_store"))))
-    incoming = message_log_to_item_store(spark, tables_dir)
-    merged = store.merge(existing, incoming)
     store_path = store_path or scratch_path(spark, "merged-store")
-    write_store(merged, store_path)
-    return spark.read.parquet(store_path).select(*store.ITEM_KEY, "date", "title", "publication", "author", "content")
+    if not path_exists(spark, f"{store_path}/batch_id=0/_SUCCESS"):
+        existing = store.item_columns(store.resolve(spark.read.parquet(table_path(tables_dir, "item_store"))))
+        write_batch(existing, store_path, 0)
+    write_batch(message_log_to_item_store(spark, tables_dir), store_path, 1)
+    items = read_items(spark, store_path)
+    current = store.latest(items, store.ITEM_KEY, ("batch_id",))
+    return current.select(*store.ITEM_KEY, "date", "title", "publication", "author", "content")
 
 
 # Reference SQL (DuckDB) for the jobs above, over the tables registered as

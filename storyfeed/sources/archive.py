@@ -36,12 +36,20 @@ HIDDEN_NAME_PATTERN = r"(^|/)[_.]"
 
 
 def _arrow_path(path: str) -> str:
-    return "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
+    """A file's path as its Arrow file system takes it, without a scheme."""
+    return "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path.rpartition("://")[2]
 
 
-def _arrow_fs(root: str):
+def decoded_path(path: F.Column) -> F.Column:
+    """A path or name from file metadata, in which Spark encodes spaces and other characters, as it was written."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def arrow_filesystem(root: str):
+    """Arrow's file system for a folder, and the folder's path there.  ``s3a`` names the same stores as ``s3``."""
     from pyarrow import fs as pafs
 
+    root = re.sub("^s3[an]://", "s3://", root)
     if root.startswith("file:"):
         root = "/" + root[len("file:"):].lstrip("/")
     if root.startswith("/"):
@@ -59,7 +67,7 @@ def list_objects(spark: SparkSession, root: str, suffix: str = ".json") -> DataF
     from pyarrow import fs as pafs
 
     ship_package(spark)
-    filesystem, base = _arrow_fs(root)
+    filesystem, base = arrow_filesystem(root)
     top = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
     entries = [(info.path, info.type == pafs.FileType.Directory) for info in top]
     seeds = spark.createDataFrame(entries or [("", False)], "entry string, is_dir boolean").where(F.col("entry") != "")
@@ -67,7 +75,7 @@ def list_objects(spark: SparkSession, root: str, suffix: str = ".json") -> DataF
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as task_fs
 
-        task_filesystem, task_base = _arrow_fs(root)
+        task_filesystem, task_base = arrow_filesystem(root)
         for batch in batches:
             found = []
             for entry, is_dir in zip(batch["entry"], batch["is_dir"]):
@@ -122,7 +130,7 @@ def index_lines(lines: DataFrame, prefix: str) -> DataFrame:
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     return lines.join(splits, ["_path", "_block"]).select(
-        _relative(F.col("_path"), prefix).alias("object_key"),
+        _relative(decoded_path(F.col("_path")), prefix).alias("object_key"),
         (F.col("_before") + F.col("_rid") - F.col("_first")).alias("line_index"),
         "line",
     )
@@ -135,7 +143,7 @@ def relative_key(path: F.Column, prefix: str) -> F.Column:
 
 def _relative(path: F.Column, prefix: str) -> F.Column:
     prefix = prefix.rstrip("/") + "/"
-    return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 16)).otherwise(path)
+    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
 
 
 def large_object_lines(spark: SparkSession, root: str, suffix: str = ".json", limit: int = WHOLE_OBJECT_BYTES) -> DataFrame:
@@ -164,7 +172,7 @@ def read_whole_objects(objects: DataFrame, root: str) -> DataFrame:
     ship_package(spark)
     tasks = spark.sparkContext.defaultParallelism * 2
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, _ = _arrow_fs(root)
+        filesystem, _ = arrow_filesystem(root)
         for batch in batches:
             rows = []
             for path, key in zip(batch["path"], batch["object_key"]):
@@ -182,11 +190,6 @@ def read_whole_objects(objects: DataFrame, root: str) -> DataFrame:
     return objects.select("path", "object_key").repartition(tasks, "path").mapInPandas(read, LINES_SCHEMA)
 
 
-def read_hidden_lines(listing: DataFrame, root: str) -> DataFrame:
-    """Lines of the listed objects whose names Spark's listing skips."""
-    return read_whole_objects(hidden_objects(listing), root)
-
-
 def read_lines(
     spark: SparkSession,
     root: str,

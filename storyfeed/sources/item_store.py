@@ -1,8 +1,8 @@
 """The keyword-partitioned item store.
 
-Layout: ``<store>/keyword=<phrase>/batch_id=<n>/part-*.parquet``.  Each write
-batch lands in its own ``batch_id`` folders and replaces only them, so a
-replayed batch rewrites exactly what it wrote before.  Items with different
+Layout: ``<store>/batch_id=<n>/keyword=<phrase>/part-*.parquet``.  Each write
+batch is one folder and replaces it as a whole, so nothing of an earlier run
+of the same batch stays, not even under keywords that it no longer has.  Items with different
 attributes share the table and columns may be added later, so the store is
 read with a merged schema; ``keyword`` is always read as text, so a phrase
 such as ``007`` is not turned into a number.
@@ -50,12 +50,12 @@ def write_batch(items: DataFrame, path: str, batch_id: int) -> None:
     keyword folder gets a few well-sized files.
     """
     (
-        items.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        items.drop("batch_id")
         .hint("rebalance", "keyword")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("keyword", "batch_id")
-        .parquet(path)
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("keyword")
+        .parquet(f"{path}/batch_id={batch_id}")
     )
 
 

@@ -1,19 +1,18 @@
 """Article CSV folders.
 
-Every file of the folder is read as CSV whose first line is a header.  Files
-may order their columns differently, so cells are bound to fields by the
-header of their own file, not by position.  Spark parses the data rows once,
-positionally (it skips each file's header line); the header of each file is
-read separately (only its first record, a few bytes, read inside tasks) and
-joined to the rows by file name, and every field is then looked up by name.
-Quoted cells may span lines, so files are read whole (``multiLine``);
-parallelism is the number of files.  The unnamed first column is the file's
-running row number.
+Every file of the folder is read as CSV whose first record is a header.  Files
+may order their columns differently, so the headers are read first (one small
+read per file, inside tasks), files with the same header are read together
+with that layout, and the layouts are united by field name.  Quoted cells may
+span lines, so files are read whole (``multiLine``); parallelism is the number
+of files.  The unnamed first column is the file's running row number.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +21,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from storyfeed.functions.cells import MISSING_MARKERS, date_cell, int32_cell, missing_to_null, number_cell
 from storyfeed.schemas import NEWS_FIELDS
+from storyfeed.session import ship_package
+from storyfeed.sources.archive import arrow_filesystem, decoded_path
 
-# Widest header a file may have.
-MAX_COLUMNS = 64
 CSV_OPTIONS = {
-    "header": "false",
+    "header": "true",
+    "enforceSchema": "true",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
@@ -34,101 +34,64 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-POSITIONAL_SCHEMA = StructType([StructField(f"_c{i}", StringType()) for i in range(MAX_COLUMNS)])
-_CELLS = [f"_c{i}" for i in range(MAX_COLUMNS)]
-# Longest header line read from a file.
-HEADER_BYTES = 1 << 20
 # Header names the row-number column may carry.
 ROW_NUMBER_HEADERS = ("", "Unnamed: 0")
+CELLS_SCHEMA = ", ".join(["source_file string", "row_num long", *[f"{name} string" for name in NEWS_FIELDS], "raw_id string"])
 
 
-def read_positional(spark: SparkSession, folder: str, streaming: bool = False, with_headers: bool = False) -> DataFrame:
-    """Every file's rows as positional text cells.
+def file_names(folder: str) -> list[str]:
+    """The files directly in ``folder``, without names that start with ``_`` or ``.``."""
+    from pyarrow import fs
 
-    With ``with_headers`` each file's header line is returned as a row too;
-    otherwise Spark skips it.
-    """
-    reader = (spark.readStream if streaming else spark.read).schema(POSITIONAL_SCHEMA).options(**CSV_OPTIONS)
-    if not with_headers:
-        reader = reader.option("header", "true").option("enforceSchema", "true")
-    return reader.csv(folder)
-
-
-def file_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """source_file and the header fields of every CSV file directly in ``folder``.
+    filesystem, base = arrow_filesystem(folder)
+    infos = filesystem.get_file_info(fs.FileSelector(base, recursive=False))
+    return [i.base_name for i in infos if i.type == fs.FileType.File and not i.base_name.startswith(("_", "."))]
 
-    Only the first record of each file is read, inside tasks.  Names
-    starting with ``_`` or ``.`` are skipped, as Spark's reader skips them.
-    """
-    from storyfeed.session import ship_package
-    from storyfeed.sources.archive import _arrow_fs
-
-    from pyarrow import fs as pafs
 
+def file_layouts(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """File names by header.  Only the first record of each file is read; a file without one is left out."""
     ship_package(spark)
-    filesystem, base = _arrow_fs(folder)
-    infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
-    names = [i.base_name for i in infos if i.type == pafs.FileType.File and not i.base_name.startswith(("_", "."))]
-    files = spark.createDataFrame([(n,) for n in names], "source_file string")
 
     def first_records(batches):
         import csv
         import io
+        import sys
 
-        task_filesystem, task_base = _arrow_fs(folder)
+        csv.field_size_limit(sys.maxsize)
+        filesystem, base = arrow_filesystem(folder)
         for batch in batches:
             headers = []
-            for name in batch["source_file"]:
-                with task_filesystem.open_input_stream(f"{task_base}/{name}") as handle:
-                    head = handle.read(HEADER_BYTES).decode("utf-8-sig", errors="replace")
-                headers.append(next(csv.reader(io.StringIO(head, newline="")), []))
-            yield pd.DataFrame({"source_file": list(batch["source_file"]), "_header": headers})
-
-    tasks = max(1, min(len(names), spark.sparkContext.defaultParallelism))
-    return files.repartition(tasks).mapInPandas(first_records, "source_file string, _header array<string>")
-
-
-def bind_by_header(positional: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
-    """Bind positional cells, header rows included, to article fields by each file's header.
-
-    The header of a file is the first row it yields (a file is read whole by
-    one task, in order).  Used where the header rows come with the data, as
-    in a micro-batch of newly arrived files.
-    """
-    rows = positional.select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("source_file"),
-        F.monotonically_increasing_id().alias("_rid"),
-        F.array(*_CELLS).alias("_cells"),
-    )
-    headers = rows.groupBy("_path").agg(
-        F.min("_rid").alias("_header_rid"),
-        F.min_by("_cells", "_rid").alias("_header"),
-    )
-    data = rows.join(headers, "_path").where(F.col("_rid") != F.col("_header_rid"))
-    return _bind(data, markers)
-
-
-def bind_with_headers(positional: DataFrame, headers: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
-    """Bind positional data rows to article fields using a table of file headers.
-
-    ``headers`` has one small row per file, so the runtime plan broadcasts
-    it when it is small and shuffles otherwise.
-    """
-    rows = positional.select(F.col("_metadata.file_name").alias("source_file"), F.array(*_CELLS).alias("_cells"))
-    return _bind(rows.join(headers, "source_file"), markers)
-
-
-def _bind(data: DataFrame, markers: Sequence[str]) -> DataFrame:
-    header = F.transform("_header", lambda h: F.coalesce(h, F.lit("")))
-
-    def cell(*names: str):
-        positions = [F.array_position(header, n) for n in names]
-        pos = F.greatest(*positions) if len(positions) > 1 else positions[0]
-        return F.when(pos > 0, F.element_at("_cells", pos.cast("int")))
-
-    return data.select(
-        "source_file",
+            for name in batch["name"]:
+                with filesystem.open_input_stream(f"{base}/{name}") as handle:
+                    text = io.TextIOWrapper(io.BufferedReader(handle), "utf-8-sig", errors="replace", newline="")
+                    headers.append(next(csv.reader(text), []))
+            yield pd.DataFrame({"name": list(batch["name"]), "header": headers})
+
+    if not names:
+        return {}
+    tasks = min(len(names), spark.sparkContext.defaultParallelism)
+    files = spark.createDataFrame([(n,) for n in names], "name string").repartition(tasks)
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for row in files.mapInPandas(first_records, "name string, header array<string>").collect():
+        if row["header"]:
+            layouts.setdefault(tuple(row["header"]), []).append(row["name"])
+    return layouts
+
+
+def _read_layout(
+    spark: SparkSession, folder: str, header: Sequence[str], names: Sequence[str], markers: Sequence[str]
+) -> DataFrame:
+    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(len(header))])
+    # Spark takes paths for patterns, in which these characters have a meaning.
+    paths = [f"{folder.rstrip('/')}/" + re.sub(r"([{}\[\]*?\\])", r"\\\1", name) for name in sorted(names)]
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS).csv(paths)
+
+    def cell(*wanted: str):
+        at = next((i for i, name in enumerate(header) if name in wanted), None)
+        return F.lit(None).cast("string") if at is None else F.col(f"_c{at}")
+
+    return rows.select(
+        decoded_path(F.col("_metadata.file_name")).alias("source_file"),
         cell(*ROW_NUMBER_HEADERS).try_cast("bigint").alias("row_num"),
         *[missing_to_null(cell(name), markers).alias(name) for name in NEWS_FIELDS],
         cell("id").alias("raw_id"),
@@ -152,9 +115,13 @@ def type_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def read_news_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Text cells of every article row of the folder, bound by header name."""
-    return bind_with_headers(read_positional(spark, folder), file_headers(spark, folder))
+def read_news_cells(
+    spark: SparkSession, folder: str, names: Sequence[str] | None = None, markers: Sequence[str] = MISSING_MARKERS
+) -> DataFrame:
+    """Text cells of every article row, bound by header name: of the whole folder, or of the files named."""
+    layouts = file_layouts(spark, folder, file_names(folder) if names is None else names)
+    parts = [_read_layout(spark, folder, header, files, markers) for header, files in sorted(layouts.items())]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], CELLS_SCHEMA)
 
 
 def scan_news(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,26 +57,21 @@ def start_news_folder_stream(
 ) -> StreamingQuery:
     """Publish the rows of each CSV file arriving in ``folder`` to topic 'news'.
 
-    Files are read with a declared (positional) schema, header lines skipped,
-    and bound to fields by their own header inside each micro-batch.
+    The stream watches names only; each micro-batch reads the headers and
+    rows of the files that it brings.
     """
     spark = _listing_session(spark)
-    reader = (
-        spark.readStream.schema(news_csv.POSITIONAL_SCHEMA)
-        .options(**news_csv.CSV_OPTIONS)
-        .option("header", "true")
-        .option("enforceSchema", "true")
-    )
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = reader.csv(folder).select("*", "_metadata")
+    files = reader.load(folder).select("path")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        messages = news_messages(news_csv.bind_with_headers(batch, news_csv.file_headers(session, folder)))
+        names = [row["path"].rpartition("/")[2] for row in batch.collect()]
+        messages = news_messages(news_csv.read_news_cells(batch.sparkSession, folder, names))
         publish(messages, log, "news", headers=("source_file", "row_num"))
 
-    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = files.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -2,29 +2,15 @@
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-
-def preview_stream(
-    rows: DataFrame, checkpoint: str, num_rows: int = 20, truncate: bool = True, available_now: bool = False
-) -> StreamingQuery:
-    """Print the schema once, then the first rows of every micro-batch."""
-    rows.printSchema()
-    writer = (
-        rows.writeStream.format("console")
-        .option("numRows", str(num_rows))
-        .option("truncate", str(truncate).lower())
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+from storyfeed.functions.dates import post_day
+from storyfeed.session import ship_package
 
 
 def start_preview(
@@ -37,8 +23,6 @@ def start_preview(
 ) -> StreamingQuery:
     """Print the schema, then the first rows of every micro-batch, and keep
     each micro-batch's rows in ``output`` (one folder per batch) for review."""
-    from pyspark.sql import functions as F
-
     rows.printSchema()
 
     def show(batch: DataFrame, batch_id: int) -> None:
@@ -98,31 +82,6 @@ class ItemWriter:
             raise error
 
 
-class JsonLinesClient:
-    """A key-value client that appends items as JSON lines to one new file per
-    partition and epoch under a folder (a local or mounted path).  Reading
-    the folder back and keeping the last put per key gives the service's
-    contents."""
-
-    def __init__(self, folder: str, partition_id: int, epoch_id: int):
-        import os
-
-        os.makedirs(folder, exist_ok=True)
-        name = f"epoch={epoch_id}-partition={partition_id}-{uuid.uuid4().hex}.jsonl"
-        self.handle = open(os.path.join(folder, name), "w", encoding="utf-8")
-
-    def put(self, item: dict) -> None:
-        self.handle.write(json.dumps(item, default=str) + "\n")
-
-    def close(self) -> None:
-        self.handle.close()
-
-
-def item_writer_to_folder(folder: str) -> ItemWriter:
-    """An ItemWriter whose service is a folder of JSON-lines files."""
-    return ItemWriter(lambda partition_id, epoch_id: JsonLinesClient(folder, partition_id, epoch_id), to_store_item)
-
-
 def to_store_item(row: dict) -> dict:
     """The stored form of a tagged row: posts keep text as content and the
     author's name as author; articles keep their own fields."""
@@ -141,9 +100,18 @@ def to_store_item(row: dict) -> dict:
     return {k: v for k, v in item.items() if v is not None}
 
 
-def start_item_sink(rows: DataFrame, folder: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Deliver every tagged row to the folder-backed key-value service from the executors."""
-    writer = rows.writeStream.foreach(item_writer_to_folder(folder)).outputMode("update").option(
+def start_item_sink(
+    rows: DataFrame, connect: Callable[[int, int], KeyValueClient], checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
+    """Deliver every tagged row from the executors to the service that ``connect(partition, epoch)`` opens.
+
+    Dates arrive as ``yyyy-MM-dd`` for articles and posts alike.  A restart
+    on the same checkpoint continues where the last run ended.
+    """
+    ship_package(rows.sparkSession)
+    date = F.col("date").cast("string")
+    rows = rows.withColumn("date", F.coalesce(post_day(date), date))
+    writer = rows.writeStream.foreach(ItemWriter(connect, to_store_item)).outputMode("update").option(
         "checkpointLocation", checkpoint
     )
     if available_now:

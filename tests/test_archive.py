@@ -52,3 +52,12 @@ def test_line_positions_survive_split_files(spark, scratch):
         assert ids.count() == 20000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_keys_with_spaces_read_alike(spark, scratch):
+    root = f"{scratch}/an archive"
+    write(root, "day 1/a b+c%.json", '{"id": 1}\n{"id": 2}\n')
+    write(root, "day 1/_c d.json", '{"id": 3}\n')
+    whole = sorted(tuple(r) for r in read_lines(spark, root).collect())
+    assert sorted(tuple(r) for r in read_lines(spark, root, whole_object_bytes=0).collect()) == whole
+    assert [key for key, _, _ in whole] == ["day 1/_c d.json", "day 1/a b+c%.json", "day 1/a b+c%.json"]

@@ -55,3 +55,17 @@ def test_post_and_user(spark):
     assert (user.user_id, user.name, user.friend_count, user.verified) == ("12345678901234567890", "A é", 9, True)
     day = posts.select(post_day(F.col("created_at")).alias("d")).first().d
     assert day == "2017-02-28"
+
+
+def test_only_one_whole_value_counts(spark):
+    rows = [('{"id":6} {"id":7}',), ("42}x",), ('1,"a":2',), ('{"id":6}]x',), ("1 2",), ('{"id":6}',), (" [1, 2] ",)]
+    df = spark.createDataFrame(rows, "v string")
+    kinds = [r.k for r in df.select(json_kind(F.col("v")).alias("k")).collect()]
+    assert kinds == ["malformed"] * 5 + ["object", "not_object"]
+    ids = parse_news(messages(spark, [r[0] for r in rows])).orderBy("offset").collect()
+    assert [r.id for r in ids] == [None] * 5 + [6, None]
+
+
+def test_day_names_are_checked(spark):
+    df = spark.createDataFrame([("Foo Mar 01 01:11:12 +0000 2017",), ("Wed Mar 01 01:11:12 +0000 2017",)], "v string")
+    assert [r.d for r in df.select(post_day(F.col("v")).alias("d")).collect()] == [None, "2017-03-01"]

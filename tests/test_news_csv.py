@@ -2,6 +2,9 @@
 
 import os
 
+from pyspark.sql import functions as F
+
+from storyfeed.functions.cells import int32_cell, number_cell
 from storyfeed.sources.news_csv import bad_cells, read_news_cells, scan_news
 
 # Made-up article files.  The second file orders its columns differently
@@ -49,3 +52,21 @@ def test_bad_cells_name_failing_columns(spark, scratch):
     write_folder(folder)
     bad = {(r.source_file, r.row_num): (r.raw_id, r.bad_columns) for r in bad_cells(read_news_cells(spark, folder)).collect()}
     assert bad == {("articles_a.csv", 1): ("12a", ["id", "date"]), ("articles_b.csv", 1): ("2147483648", ["id"])}
+
+
+def test_any_file_name_and_width(spark, scratch):
+    os.makedirs(f"{scratch}/news")
+    wide = ",".join(f"extra{i}" for i in range(80))
+    for name in ("my outlet.csv", "a+b.csv", "50%.csv", "x[1].csv"):
+        with open(f"{scratch}/news/{name}", "w", encoding="utf-8") as handle:
+            handle.write(f",{wide},id,title\n0{',' * 81}7,T\n")
+    rows = scan_news(spark, f"{scratch}/news")
+    assert sorted((r.source_file, r.row_num, r.id, r.title) for r in rows.collect()) == [
+        (name, 0, 7, "T") for name in ("50%.csv", "a+b.csv", "my outlet.csv", "x[1].csv")]
+    assert "Join" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cells_must_be_numbers_throughout(spark):
+    cells = spark.createDataFrame([("123\n",), ("2017d",), ("0x1p3",), ("NAN",), ("Infinity",), ("2017.0",)], "c string")
+    typed = cells.select(int32_cell(F.col("c")), number_cell(F.col("c"))).collect()
+    assert [tuple(r) for r in typed] == [(None, None)] * 5 + [(None, 2017.0)]

@@ -2,6 +2,8 @@
 
 import glob
 import json
+import os
+from functools import partial
 
 from storyfeed.streaming.sinks import ItemWriter, start_item_sink, to_store_item
 
@@ -39,7 +41,8 @@ def test_item_sink_delivers_every_row(spark, scratch):
     spark.createDataFrame(rows, "topic string, id long, keyword string, date string, text string, name string") \
         .repartition(3).write.parquet(source)
     stream = spark.readStream.schema(spark.read.parquet(source).schema).parquet(source)
-    query = start_item_sink(stream, folder, f"{scratch}/checkpoint", available_now=True)
+    os.makedirs(folder)
+    query = start_item_sink(stream, partial(RecordingClient, folder), f"{scratch}/checkpoint", available_now=True)
     assert query.awaitTermination(300) and query.exception() is None
     items = [json.loads(line) for path in glob.glob(f"{folder}/*.jsonl") for line in open(path, encoding="utf-8")]
     assert sorted(i["id"] for i in items) == list(range(25))

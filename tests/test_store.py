@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from storyfeed.operators import store
 from storyfeed.operators.feed import feed_page, feed_view, lookup
+from storyfeed.plans.message_jobs import upsert_items
 from storyfeed.sources.item_store import read_items, write_batch
 
 SCHEMA = "keyword string, topic string, id bigint, date string, title string, publication string, author string, content string, partition int, offset bigint"
@@ -73,3 +74,15 @@ def test_feed_view_and_page(spark):
     page = feed_page(items, "k", page=2).collect()
     assert [r.position for r in page] == [40, 41, 42, 43, 44]
     assert [r.id for r in page] == [40, 41, 42, 43, 44]
+
+
+def test_a_replayed_batch_leaves_no_old_keyword(spark, scratch):
+    path = f"{scratch}/store"
+    for keyword in ("old", "new"):
+        write_batch(spark.createDataFrame([(keyword, "news", 1, None, None, None, None, "a", 0, 1)], SCHEMA), path, 3)
+    assert [(r.keyword, r.batch_id) for r in read_items(spark, path).collect()] == [("new", 3)]
+
+
+def test_upsert_runs_again_at_the_same_path(spark, tables_dir, scratch):
+    first, second = ({tuple(r) for r in upsert_items(spark, tables_dir, f"{scratch}/store").collect()} for _ in range(2))
+    assert first and first == second
