@@ -19,7 +19,7 @@ from storyfeed.session import cut_lineage
 
 MOST_REPEATS = 3
 # Running sums are taken over pieces of about this many rows, then over the pieces.
-PIECE_ROWS = 20_000
+PIECE_ROWS = 2_000
 
 
 def count_words(text: Column) -> Column:
