@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storyfeed.session import ship_package
+from storyfeed.llm.storage import prepare_text_tasks
 
 PROFILE_LENGTH = 300
 UNKNOWN = "und"
@@ -68,7 +68,7 @@ def learn_profiles(docs: DataFrame, lang_col: str = "lang", text_col: str = "tex
 
     Only the profiles themselves, 300 n-grams per language, come to the driver.
     """
-    ship_package(docs.sparkSession)
+    prepare_text_tasks(docs.sparkSession)
     known = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
     counts = known.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
@@ -117,7 +117,7 @@ def identify_languages(
     docs: DataFrame, profiles: Profiles, text_col: str = "text", name: str = "language"
 ) -> DataFrame:
     """``docs`` with the struct of :func:`language` as column ``name``, which replaces a column of that name."""
-    ship_package(docs.sparkSession)
+    prepare_text_tasks(docs.sparkSession)
     return docs.withColumn(name, language(F.col(text_col), profiles))
 
 
@@ -132,4 +132,5 @@ def keep_identified(docs: DataFrame, least: float = 0.3, lang_col: str = "lang",
     Goes: text without letters, and text whose nearest language scores under ``least``.
     """
     profiles = learn_profiles(docs, lang_col, text_col)
+    prepare_text_tasks(docs.sparkSession)
     return docs.where(language(F.col(text_col), profiles)["score"] >= least)

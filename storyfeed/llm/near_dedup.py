@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from storyfeed.llm.components import connected_components
 from storyfeed.llm.text import mix64, shingle_sets
-from storyfeed.session import cut_lineage, ship_package
+from storyfeed.llm.storage import prepare_text_tasks
+from storyfeed.session import cut_lineage
 
 BANDS = 48
 ROWS = 5
@@ -143,7 +144,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     without an id has the component of its text, if it has one, and is kept.  Other
     columns of ``docs`` are ignored; an empty table gives an empty result.
     """
-    ship_package(docs.sparkSession)
+    prepare_text_tasks(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     features = cut_lineage(
         texts.mapInArrow(_features, "doc_id long, n_shingles long, content binary, bands array<long>")

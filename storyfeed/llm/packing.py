@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyfeed.session import cut_lineage, ship_package
+from storyfeed.llm.storage import prepare_text_tasks
+from storyfeed.session import cut_lineage
 
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 2
@@ -70,7 +71,7 @@ class WordEncoder(dict):
     ``Word,`` is looked up as ``word`` and ``,``.
     """
 
-    MOST_WORDS = 1 << 20
+    MOST_WORDS = 1 << 18
     PUNCTUATION = ".,;:!?|"
 
     def __init__(self, definition: str):
@@ -133,7 +134,7 @@ def tokenize(
     empty and has that id alone.  ``ids`` holds little-endian 32-bit numbers.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_text_tasks(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
     tail = np.array([end], "<u4").tobytes()
