@@ -71,7 +71,7 @@ class WordEncoder(dict):
     ``Word,`` is looked up as ``word`` and ``,``.
     """
 
-    MOST_WORDS = 1 << 18
+    MOST_WORDS = 1 << 19
     PUNCTUATION = ".,;:!?|"
 
     def __init__(self, definition: str):
@@ -92,8 +92,6 @@ class WordEncoder(dict):
         return b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(word)])
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.MOST_WORDS:
-            self.clear()
         stem = word.rstrip(self.PUNCTUATION)
         if not self.folds:
             ids = self._encode(word)
@@ -104,7 +102,8 @@ class WordEncoder(dict):
             ids = self._letters(word) if small == word else self[small]
         else:
             ids = self._encode(word)
-        self[word] = ids
+        if len(self) < self.MOST_WORDS:  # frequent words come early
+            self[word] = ids
         return ids
 
     def __call__(self, text: str) -> bytes:
