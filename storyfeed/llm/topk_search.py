@@ -22,9 +22,9 @@ from storyfeed.session import cut_lineage, ship_package
 BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 512
 # Vectors resolved beforehand, for a first lower bound on the k-th best score.
-FIRST = 256
+FIRST = 1024
 # Shares of the lists after which the bounds are compared.
-STOPS = (0.5, 0.65, 0.8, 1.0)
+STOPS = (0.7, 1.0)
 
 
 class SortedLists:
@@ -34,7 +34,7 @@ class SortedLists:
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order].astype(np.int64)
         self.up = np.ascontiguousarray(np.argsort(self.vectors, axis=0, kind="stable").T)
-        self.values = np.ascontiguousarray(np.take_along_axis(self.vectors.T, self.up, axis=1))
+        self.values = np.take_along_axis(self.vectors.T, self.up, axis=1).astype(np.float64)
 
     def search(self, query: np.ndarray, k: int, own: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` vectors with the highest inner product, but for the id ``own``.
@@ -47,20 +47,20 @@ class SortedLists:
         known = np.sort(self.vectors[first] @ query)[::-1]
         least = known[k - 1] if len(known) >= k else -np.inf
         rising, falling = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
-        weights = np.concatenate([query[rising], query[falling]])
         for share in STOPS:
             depth = max(1, int(np.ceil(share * size)))
-            read = np.concatenate([self.up[rising, size - depth :], self.up[falling, :depth]])
-            gains = np.concatenate([self.values[rising, size - depth :], self.values[falling, :depth]]) * weights[:, None]
-            last = np.concatenate([gains[: len(rising), 0], gains[len(rising) :, -1]])  # an unread value gains no more
-            far = np.concatenate([self.values[rising, 0], self.values[falling, -1]]) * weights  # and no less
-            at = read.ravel()
-            most = last.sum() + np.bincount(at, (gains - last[:, None]).ravel(), size)
+            most, unsure = np.zeros(size), 0.0
+            for dims, part, last, far in ((rising, slice(size - depth, size), 0, 0), (falling, slice(0, depth), -1, -1)):
+                weights = query[dims].astype(np.float64)
+                gains = self.values[dims, part] * weights[:, None]
+                limit = gains[:, last].copy()  # an unread value gains no more than the last one read
+                gains -= limit[:, None]
+                most += np.bincount(self.up[dims, part].ravel(), gains.ravel(), size) + limit.sum()
+                unsure += (limit - self.values[dims, far] * weights).sum()  # and no less than the list's far end
             if allowed.sum() >= k:
-                low = far.sum() + np.bincount(at, (gains - far[:, None]).ravel(), size)
-                least = max(least, np.partition(low[allowed], -k)[-k])
+                least = max(least, np.partition(most[allowed], -k)[-k] - unsure)
             able = np.flatnonzero(allowed & (most >= least))
-            if len(able) <= max(4 * k, size // 16):
+            if len(able) <= max(4 * k, size // 4):
                 break
         scores = self.vectors[able] @ query
         best = np.lexsort((self.ids[able], -scores))[:k]
