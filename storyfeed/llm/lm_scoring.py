@@ -4,116 +4,81 @@ A word that follows another scores ``count(pair) / count(previous word)`` if
 the pair also occurs in other documents, and otherwise ``0.4 * count(word) /
 count(all words)``.  A document's score is the mean logarithm over its words.
 
-Words outside a vocabulary of fixed size share one entry, so word counts fit
-into a broadcast.  Pairs don't: their counts form a table partitioned by hash,
-and every document's pairs are joined to it.  Rows of both sides hold many
-pairs as packed numbers.  Counts are combined before each shuffle, and a
-partition's documents are dealt to as many tasks as they need, so a pair that
-occurs everywhere is no hot key.
+Every word and every pair counts, however rare, so neither table of counts
+fits into a broadcast.  Documents are taken in blocks.  A block's distinct
+words and pairs, as 64-bit hashes, are joined to the counts partitioned by
+ranges of the hash, and the counts come back to the block in the same order.
+As a block asks once for what it holds many times, and ranges are as many as
+the text needs, a word or pair that occurs everywhere is no hot key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyfeed.llm.frequent import most_frequent
-from storyfeed.llm.storage import stored
-from storyfeed.llm.text import text_slices, word_hashes
-from storyfeed.session import ship_package
+from storyfeed.llm.storage import prepare_text_tasks, stored
+from storyfeed.llm.text import mix64, text_slices, word_hashes
 
 BACKOFF = 0.4
-WORD_BITS = 17
-VOCABULARY = (1 << WORD_BITS) - 2  # the two last ids are the start of a text and all other words
-START, OTHER = VOCABULARY, VOCABULARY + 1
-# Pairs in a partition of the table, and documents in a row of pairs.
-PART_PAIRS = 4_000_000
-BLOCK_DOCS = 2048
-BLOCKS_TOGETHER = 256
+# Bytes of text in a block of documents (a longer document is a block), and for each range of the counts.
+BLOCK_BYTES = 12 << 20
+RANGE_BYTES = 12 << 20
 
-_MASK = np.uint64((1 << 2 * WORD_BITS) - 1)
-_FACTOR = 0x9E3779B97F4A7C15 | 1
-_INVERSE = np.uint64(pow(_FACTOR, -1, 1 << 64))
+# Stands before the first word of a text.
+START = np.uint64(0x5851F42D4C957F2D)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
+BLOCK_COLUMNS = "block long, hash_range long, hashes binary, counts binary, ids array<long>, sizes binary, words binary, places binary, n_words long"
+_BLOCK_TYPE = pa.schema([
+    ("block", pa.int64()), ("hash_range", pa.int64()), ("hashes", pa.binary()), ("counts", pa.binary()),
+    ("ids", pa.list_(pa.int64())), ("sizes", pa.binary()), ("words", pa.binary()), ("places", pa.binary()), ("n_words", pa.int64()),
+])
+_SCORE_TYPE = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("log_score", pa.float64())])
 
-def scramble(pairs: np.ndarray) -> np.ndarray:
-    """Distinct numbers below 2**34 for distinct pairs, evenly spread in their low bits."""
-    x = (pairs ^ (pairs >> np.uint64(WORD_BITS))) * np.uint64(_FACTOR) & _MASK
-    return x ^ (x >> np.uint64(WORD_BITS))
 
-
-def unscramble(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(WORD_BITS))) * _INVERSE & _MASK
-    return x ^ (x >> np.uint64(WORD_BITS))
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    """Ids, numbers of words and hashed words of successive blocks of documents."""
+    ids, sizes, words, held = [], [], [], 0
+    for batch in batches:
+        for first, data, bounds in text_slices(batch.column(1)):
+            found, at = word_hashes(data, bounds)
+            ids += batch.column(0).slice(first, len(at) - 1).to_pylist()
+            sizes.append(np.diff(at))
+            words.append(found)
+            held += len(data) + 8 * len(at)
+            if held >= BLOCK_BYTES:
+                yield ids, np.concatenate(sizes), np.concatenate(words)
+                ids, sizes, words, held = [], [], [], 0
+    if ids:
+        yield ids, np.concatenate(sizes), np.concatenate(words)
 
 
-class Vocabulary:
-    """Numbers of the most frequent words, and how often each occurs."""
+def _pairs(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every word of a block, the word before it and the hash of both."""
+    before = np.empty_like(words)
+    before[1:] = words[:-1]
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
+    return before, mix64(before * _FACTOR + words)
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, texts: int):
-        order = np.argsort(words)
-        self.words, self.total = words[order], total
-        self.counts = np.zeros(VOCABULARY + 2)
-        self.counts[: len(words)] = counts[order]
-        self.counts[START], self.counts[OTHER] = texts, total - counts.sum()
 
-    def ids(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.full(len(words), OTHER, np.uint64)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at, OTHER).astype(np.uint64)
+def _numbers(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(value.as_buffer(), kind) for value in column]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found, texts = [], 0
-        for _, data, bounds in text_slices(batch.column(0)):
-            words, at = word_hashes(data, bounds)
-            texts += int((np.diff(at) > 0).sum())
-            found.append(np.unique(words, return_counts=True))
-        words, at = np.unique(np.concatenate([w for w, _ in found] or [np.zeros(0, np.uint64)]), return_inverse=True)
-        counts = np.bincount(at, np.concatenate([n for _, n in found] or [[]]), len(words)).astype(np.int64)
-        # The row without a word counts the texts.
-        words = pa.concat_arrays([pa.array(words.view(np.int64)), pa.array([None], pa.int64())])
-        yield pa.RecordBatch.from_arrays([words, pa.array(np.append(counts, texts))], ["word", "n"])
-
-
-def learn_vocabulary(texts: DataFrame) -> Vocabulary:
-    """Counts all words of the one column of ``texts`` and keeps the most frequent ones."""
-    counts = stored(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total = counts.where("word is not null").agg(F.sum("n")).first()[0] or 0
-    no_of_texts = counts.where("word is null").agg(F.sum("n")).first()[0] or 0
-    top = most_frequent(counts.where("word is not null"), VOCABULARY).toPandas()
-    return Vocabulary(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.float64), total, no_of_texts)
-
-
-def _pairs(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For every text, its distinct scrambled pairs and how often each occurs."""
-    for _, data, bounds in text_slices(texts):
-        words, at = word_hashes(data, bounds)
-        ids = vocabulary.ids(words)
-        before = np.empty_like(ids)
-        before[1:] = ids[:-1]
-        before[at[:-1][np.diff(at) > 0]] = START
-        pairs = scramble(before << np.uint64(WORD_BITS) | ids)
-        for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
-            yield np.unique(pairs[a:b], return_counts=True)
-
-
-def _by_part(keys: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The places of the keys of each part; a part is the keys' last ``bits`` bits."""
-    parts = (keys & np.uint64((1 << bits) - 1)).astype(np.uint32)
-    order = np.argsort(parts, kind="stable")
-    cuts = np.searchsorted(parts[order], np.arange((1 << bits) + 1))
-    for part in range(1 << bits):
-        yield part, order[cuts[part] : cuts[part + 1]]
+def _add_up(rows: pa.Table) -> pa.Table:
+    """The corpus counts of one range of hashes, for every block that asks for some of them."""
+    hashes, counts = _numbers(rows["hashes"], np.uint64), _numbers(rows["counts"], np.uint32)
+    _, at = np.unique(np.concatenate(hashes), return_inverse=True)
+    totals = np.bincount(at, np.concatenate(counts))[at].astype(np.uint64)
+    cuts = np.cumsum([len(h) for h in hashes])[:-1]
+    totals = pa.array([part.tobytes() for part in np.split(totals, cuts)], pa.binary())
+    return pa.table({"block": rows["block"], "hash_range": rows["hash_range"], "totals": totals})
 
 
 def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -123,84 +88,58 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     count as a-z.  A null text counts as empty; texts without words have the
     score 0 and no mean.  Copies of a text count as other documents.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    prepare_text_tasks(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    learned = learn_vocabulary(texts.select("text"))
-    shared = spark.sparkContext.broadcast(learned)
-    # At least two bits, so that the rest of a key fits into 32.
-    bits = max(2, (int(learned.total) // PART_PAIRS).bit_length())
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch.slice(k, BLOCK_DOCS) for batch in batches for k in range(0, len(batch), BLOCK_DOCS)):
-            found = list(_pairs(part.column(1), shared.value))
-            keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-            counts = np.bincount(at, np.concatenate([n for _, n in found]), len(keys)).astype(np.uint64)
-            rows = [(p, (keys[i] >> np.uint64(bits)).astype(np.uint32).tobytes(), counts[i].tobytes()) for p, i in _by_part(keys, bits)]
-            yield pa.RecordBatch.from_pylist([dict(zip(("part", "keys", "counts"), r)) for r in rows])
-
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, at = np.unique(np.concatenate([np.frombuffer(k, np.uint32) for k in rows["keys"]]), return_inverse=True)
-        counts = np.bincount(at, np.concatenate([np.frombuffer(c, np.uint64) for c in rows["counts"]]), len(keys))
-        return pd.DataFrame({"part": rows["part"].iloc[:1], "keys": [keys.tobytes()], "counts": [counts.astype(np.uint64).tobytes()]})
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # A range is the hashes that begin with the same bits.
+    shift = np.uint64(64 - max(1, (n_bytes // RANGE_BYTES).bit_length()))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for first in range(0, len(batch), BLOCK_DOCS):
-                own = batch.slice(first, BLOCK_DOCS)
-                found = list(_pairs(own.column(1), shared.value))
-                keys, times = (np.concatenate([f[k] for f in found]) for k in (0, 1))
-                doc = np.repeat(np.arange(len(own), dtype=np.uint16), [len(k) for k, _ in found])
-                words = [int(n.sum()) for _, n in found]
-                rows = []
-                for part, i in _by_part(keys, bits):
-                    packed = (keys[i] >> np.uint64(bits)).astype(np.uint32), doc[i], times[i].astype(np.uint32)
-                    # One part of each block also carries what the result needs of its documents.
-                    rows.append({
-                        "part": part, "block": block, "size": len(own), "keys": packed[0].tobytes(), "docs": packed[1].tobytes(),
-                        "times": packed[2].tobytes(), "ids": own.column(0).to_pylist() if not part else None, "words": words if not part else None,
-                    })
-                yield pa.RecordBatch.from_pylist(rows, request_type)
-                block += 1
-
-    def answer(rows: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-        model = shared.value
-        known = np.frombuffer(table["keys"].iloc[0], np.uint32) if len(table) else np.zeros(0, np.uint32)
-        counts = np.frombuffer(table["counts"].iloc[0], np.uint64) if len(table) else np.zeros(0, np.uint64)
-        sums = []
-        for part, size, keys, doc, times in zip(*(rows[c] for c in ("part", "size", "keys", "docs", "times"))):
-            keys, doc, times = np.frombuffer(keys, np.uint32), np.frombuffer(doc, np.uint16), np.frombuffer(times, np.uint32)
-            pairs = unscramble(keys.astype(np.uint64) << np.uint64(bits) | np.uint64(part))
-            before, word = pairs >> np.uint64(WORD_BITS), pairs & np.uint64((1 << WORD_BITS) - 1)
-            elsewhere = counts[np.searchsorted(known, keys)].astype(np.float64) - times if len(keys) else np.zeros(0)
-            backed = BACKOFF * model.counts[word] / max(model.total, 1)
-            value = np.where(elsewhere > 0, elsewhere / np.maximum(model.counts[before], 1), backed)
-            sums.append(np.bincount(doc, times * np.log(value), size).tobytes())
-        return rows[["part", "block", "ids", "words"]].assign(sums=sums)
-
-    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("part")
-        total = reduce(np.add, (np.frombuffer(s, np.float64) for s in rows["sums"]))
-        return pd.DataFrame({"doc_id": rows["ids"].iloc[0], "n_words": rows["words"].iloc[0], "log_score": total})
-
-    request_type = pa.schema([
-        ("part", pa.int64()), ("block", pa.int64()), ("size", pa.int64()), ("keys", pa.binary()), ("docs", pa.binary()),
-        ("times", pa.binary()), ("ids", pa.list_(pa.int64())), ("words", pa.list_(pa.int64())),
-    ])
-    table = texts.mapInArrow(count, "part long, keys binary, counts binary").groupBy("part").applyInPandas(
-        merge, "part long, keys binary, counts binary"
-    )
-    table = stored(table, "pair-counts")
-    requests = texts.mapInArrow(
-        ask, "part long, block long, size long, keys binary, docs binary, times binary, ids array<long>, words array<long>"
-    )
-    # Many blocks that ask the same part are dealt to several tasks, each with the part's counts.
-    deals = 1 + int(learned.counts[START]) // (BLOCK_DOCS * BLOCKS_TOGETHER)
-    requests = requests.withColumn("deal", F.pmod(F.xxhash64("block"), F.lit(deals)))
-    table = table.withColumn("deal", F.explode(F.expr(f"sequence(0L, {deals - 1}L)")))
-    answers = requests.groupBy("part", "deal").cogroup(table.groupBy("part", "deal")).applyInPandas(
-        answer, "part long, block long, ids array<long>, words array<long>, sums binary"
-    )
-    scores = answers.groupBy("block").applyInPandas(add_up, "doc_id long, n_words long, log_score double")
+        for ids, sizes, words in _blocks(batches):
+            distinct, places, times = np.unique(words, return_inverse=True, return_counts=True)
+            pairs, pair_times = np.unique(_pairs(words, sizes)[1], return_counts=True)
+            documents = {
+                "block": block, "ids": ids, "sizes": sizes.tobytes(), "words": distinct.tobytes(),
+                "places": places.astype(np.uint32).tobytes(), "n_words": len(words),
+            }
+            yield pa.RecordBatch.from_pylist([documents], _BLOCK_TYPE)
+            if len(words):
+                hashes = np.concatenate([distinct, pairs, [START]])
+                order = np.argsort(hashes)
+                hashes = hashes[order]
+                counts = np.concatenate([times, pair_times, [(sizes > 0).sum()]])[order].astype(np.uint32)
+                ranges, first = np.unique(hashes >> shift, return_index=True)
+                rows = [
+                    {"block": block, "hash_range": r, "hashes": hashes[a:b].tobytes(), "counts": counts[a:b].tobytes()}
+                    for r, a, b in zip(ranges.tolist(), first.tolist(), [*first[1:].tolist(), len(hashes)])
+                ]
+                yield pa.RecordBatch.from_pylist(rows, _BLOCK_TYPE)
+            block += 1
+
+    blocks = stored(texts.mapInArrow(split, BLOCK_COLUMNS), "word-and-pair-counts")
+    all_words = blocks.agg(F.sum("n_words")).first()[0] or 0
+
+    def rate(block: pa.Table, answers: pa.Table) -> pa.Table:
+        sizes, distinct, places = (_numbers(block[c], t)[0] for c, t in (("sizes", np.int64), ("words", np.uint64), ("places", np.uint32)))
+        sums = np.zeros(len(sizes))
+        if len(places):
+            totals = np.concatenate(_numbers(answers.sort_by("hash_range")["totals"], np.uint64)).astype(np.float64)
+            words = distinct[places]
+            before, pairs = _pairs(words, sizes)
+            hashes = np.unique(np.concatenate([distinct, pairs, [START]]))  # in the order of the totals
+            # A pair's occurrences in the same document count together.
+            doc = np.repeat(np.arange(len(sizes)), sizes)
+            pair_at = np.searchsorted(hashes, pairs)
+            _, first, times = np.unique(doc * len(hashes) + pair_at, return_index=True, return_counts=True)
+            elsewhere = totals[pair_at[first]] - times
+            follows = elsewhere / totals[np.searchsorted(hashes, before[first])]
+            alone = BACKOFF * totals[np.searchsorted(hashes, words[first])] / all_words
+            sums = np.bincount(doc[first], times * np.log(np.where(elsewhere > 0, follows, alone)), len(sizes))
+        return pa.table([block["ids"].combine_chunks().flatten(), sizes, sums], schema=_SCORE_TYPE)
+
+    asked = blocks.where("hash_range is not null").select("block", "hash_range", "hashes", "counts")
+    answers = asked.groupBy("hash_range").applyInArrow(_add_up, "block long, hash_range long, totals binary")
+    documents = blocks.where("hash_range is null").select("block", "ids", "sizes", "words", "places")
+    scores = documents.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(rate, "doc_id long, n_words long, log_score double")
     return scores.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
