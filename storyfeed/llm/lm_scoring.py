@@ -27,16 +27,16 @@ from storyfeed.llm.text import mix64, text_slices, word_hashes
 
 BACKOFF = 0.4
 # Bytes of text in a block of documents (a longer document is a block), and for each range of the counts.
-BLOCK_BYTES = 12 << 20
-RANGE_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
+RANGE_BYTES = 8 << 20
 
 # Stands before the first word of a text.
 START = np.uint64(0x5851F42D4C957F2D)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-BLOCK_COLUMNS = "block long, hash_range long, hashes binary, counts binary, ids array<long>, sizes binary, words binary, places binary, n_words long"
+BLOCK_COLUMNS = "block long, hash_range long, gaps binary, counts binary, ids array<long>, sizes binary, words binary, places binary, n_words long"
 _BLOCK_TYPE = pa.schema([
-    ("block", pa.int64()), ("hash_range", pa.int64()), ("hashes", pa.binary()), ("counts", pa.binary()),
+    ("block", pa.int64()), ("hash_range", pa.int64()), ("gaps", pa.binary()), ("counts", pa.binary()),
     ("ids", pa.list_(pa.int64())), ("sizes", pa.binary()), ("words", pa.binary()), ("places", pa.binary()), ("n_words", pa.int64()),
 ])
 _SCORE_TYPE = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("log_score", pa.float64())])
@@ -67,17 +67,35 @@ def _pairs(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return before, mix64(before * _FACTOR + words)
 
 
-def _numbers(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(value.as_buffer(), kind) for value in column]
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers compressed with their high bytes, mostly zeros, side by side."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpack(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    """The packed numbers of every row."""
+    out = []
+    for value in column:
+        packed = value.as_buffer()
+        planes = pa.decompress(packed[8:], int.from_bytes(packed[:8].to_pybytes(), "little"), codec="zstd")
+        planes = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+        out.append(np.ascontiguousarray(planes.T).reshape(-1).view(kind))
+    return out
+
+
+def _gaps(hashes: np.ndarray) -> np.ndarray:
+    """Sorted hashes as differences, which take fewer bytes; a running sum restores them."""
+    return np.diff(hashes, prepend=np.uint64(0))
 
 
 def _add_up(rows: pa.Table) -> pa.Table:
     """The corpus counts of one range of hashes, for every block that asks for some of them."""
-    hashes, counts = _numbers(rows["hashes"], np.uint64), _numbers(rows["counts"], np.uint32)
+    hashes, counts = [np.cumsum(gaps, dtype=np.uint64) for gaps in _unpack(rows["gaps"], np.uint64)], _unpack(rows["counts"], np.uint32)
     _, at = np.unique(np.concatenate(hashes), return_inverse=True)
     totals = np.bincount(at, np.concatenate(counts))[at].astype(np.uint64)
     cuts = np.cumsum([len(h) for h in hashes])[:-1]
-    totals = pa.array([part.tobytes() for part in np.split(totals, cuts)], pa.binary())
+    totals = pa.array([_pack(part) for part in np.split(totals, cuts)], pa.binary())
     return pa.table({"block": rows["block"], "hash_range": rows["hash_range"], "totals": totals})
 
 
@@ -99,9 +117,13 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
         for ids, sizes, words in _blocks(batches):
             distinct, places, times = np.unique(words, return_inverse=True, return_counts=True)
             pairs, pair_times = np.unique(_pairs(words, sizes)[1], return_counts=True)
+            # Frequent words get small numbers, which take fewer bytes.
+            by_times = np.argsort(-times)
+            rank = np.empty(len(distinct), np.uint32)
+            rank[by_times] = np.arange(len(distinct), dtype=np.uint32)
             documents = {
-                "block": block, "ids": ids, "sizes": sizes.tobytes(), "words": distinct.tobytes(),
-                "places": places.astype(np.uint32).tobytes(), "n_words": len(words),
+                "block": block, "ids": ids, "sizes": _pack(sizes), "words": _pack(distinct[by_times]),
+                "places": _pack(rank[places]), "n_words": len(words),
             }
             yield pa.RecordBatch.from_pylist([documents], _BLOCK_TYPE)
             if len(words):
@@ -111,7 +133,7 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
                 counts = np.concatenate([times, pair_times, [(sizes > 0).sum()]])[order].astype(np.uint32)
                 ranges, first = np.unique(hashes >> shift, return_index=True)
                 rows = [
-                    {"block": block, "hash_range": r, "hashes": hashes[a:b].tobytes(), "counts": counts[a:b].tobytes()}
+                    {"block": block, "hash_range": r, "gaps": _pack(_gaps(hashes[a:b])), "counts": _pack(counts[a:b])}
                     for r, a, b in zip(ranges.tolist(), first.tolist(), [*first[1:].tolist(), len(hashes)])
                 ]
                 yield pa.RecordBatch.from_pylist(rows, _BLOCK_TYPE)
@@ -121,10 +143,10 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     all_words = blocks.agg(F.sum("n_words")).first()[0] or 0
 
     def rate(block: pa.Table, answers: pa.Table) -> pa.Table:
-        sizes, distinct, places = (_numbers(block[c], t)[0] for c, t in (("sizes", np.int64), ("words", np.uint64), ("places", np.uint32)))
+        sizes, distinct, places = (_unpack(block[c], t)[0] for c, t in (("sizes", np.int64), ("words", np.uint64), ("places", np.uint32)))
         sums = np.zeros(len(sizes))
         if len(places):
-            totals = np.concatenate(_numbers(answers.sort_by("hash_range")["totals"], np.uint64)).astype(np.float64)
+            totals = np.concatenate(_unpack(answers.sort_by("hash_range")["totals"], np.uint64)).astype(np.float64)
             words = distinct[places]
             before, pairs = _pairs(words, sizes)
             hashes = np.unique(np.concatenate([distinct, pairs, [START]]))  # in the order of the totals
@@ -138,7 +160,7 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
             sums = np.bincount(doc[first], times * np.log(np.where(elsewhere > 0, follows, alone)), len(sizes))
         return pa.table([block["ids"].combine_chunks().flatten(), sizes, sums], schema=_SCORE_TYPE)
 
-    asked = blocks.where("hash_range is not null").select("block", "hash_range", "hashes", "counts")
+    asked = blocks.where("hash_range is not null").select("block", "hash_range", "gaps", "counts")
     answers = asked.groupBy("hash_range").applyInArrow(_add_up, "block long, hash_range long, totals binary")
     documents = blocks.where("hash_range is null").select("block", "ids", "sizes", "words", "places")
     scores = documents.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(rate, "doc_id long, n_words long, log_score double")
