@@ -34,10 +34,10 @@ RANGE_BYTES = 8 << 20
 START = np.uint64(0x5851F42D4C957F2D)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-BLOCK_COLUMNS = "block long, hash_range long, gaps binary, counts binary, ids array<long>, sizes binary, words binary, places binary, n_words long"
+BLOCK_COLUMNS = "block long, ids array<long>, sizes binary, distinct binary, places binary, n_words long"
 _BLOCK_TYPE = pa.schema([
-    ("block", pa.int64()), ("hash_range", pa.int64()), ("gaps", pa.binary()), ("counts", pa.binary()),
-    ("ids", pa.list_(pa.int64())), ("sizes", pa.binary()), ("words", pa.binary()), ("places", pa.binary()), ("n_words", pa.int64()),
+    ("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("sizes", pa.binary()), ("distinct", pa.binary()),
+    ("places", pa.binary()), ("n_words", pa.int64()),
 ])
 _SCORE_TYPE = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("log_score", pa.float64())])
 
@@ -73,7 +73,7 @@ def _pack(numbers: np.ndarray) -> bytes:
     return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def _unpack(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+def _unpack(column: pa.ChunkedArray | pa.Array, kind: type) -> list[np.ndarray]:
     """The packed numbers of every row."""
     out = []
     for value in column:
@@ -89,6 +89,27 @@ def _gaps(hashes: np.ndarray) -> np.ndarray:
     return np.diff(hashes, prepend=np.uint64(0))
 
 
+def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of documents, each with its distinct words and every word's place among them."""
+    block = TaskContext.get().partitionId() << 32
+    for ids, sizes, words in _blocks(batches):
+        distinct, places, times = np.unique(words, return_inverse=True, return_counts=True)
+        # Frequent words get small numbers, which take fewer bytes.
+        by_times = np.argsort(-times)
+        rank = np.empty(len(distinct), np.uint32)
+        rank[by_times] = np.arange(len(distinct), dtype=np.uint32)
+        yield pa.RecordBatch.from_pylist([{
+            "block": block, "ids": ids, "sizes": _pack(sizes), "distinct": _pack(distinct[by_times]),
+            "places": _pack(rank[places]), "n_words": len(words),
+        }], _BLOCK_TYPE)
+        block += 1
+
+
+def _words(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of words, distinct words and places of the one block of a table."""
+    return tuple(_unpack(block[name], kind)[0] for name, kind in (("sizes", np.int64), ("distinct", np.uint64), ("places", np.uint32)))
+
+
 def _add_up(rows: pa.Table) -> pa.Table:
     """The corpus counts of one range of hashes, for every block that asks for some of them."""
     hashes, counts = [np.cumsum(gaps, dtype=np.uint64) for gaps in _unpack(rows["gaps"], np.uint64)], _unpack(rows["counts"], np.uint32)
@@ -112,38 +133,30 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     # A range is the hashes that begin with the same bits.
     shift = np.uint64(64 - max(1, (n_bytes // RANGE_BYTES).bit_length()))
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for ids, sizes, words in _blocks(batches):
-            distinct, places, times = np.unique(words, return_inverse=True, return_counts=True)
-            pairs, pair_times = np.unique(_pairs(words, sizes)[1], return_counts=True)
-            # Frequent words get small numbers, which take fewer bytes.
-            by_times = np.argsort(-times)
-            rank = np.empty(len(distinct), np.uint32)
-            rank[by_times] = np.arange(len(distinct), dtype=np.uint32)
-            documents = {
-                "block": block, "ids": ids, "sizes": _pack(sizes), "words": _pack(distinct[by_times]),
-                "places": _pack(rank[places]), "n_words": len(words),
-            }
-            yield pa.RecordBatch.from_pylist([documents], _BLOCK_TYPE)
-            if len(words):
-                hashes = np.concatenate([distinct, pairs, [START]])
-                order = np.argsort(hashes)
-                hashes = hashes[order]
-                counts = np.concatenate([times, pair_times, [(sizes > 0).sum()]])[order].astype(np.uint32)
-                ranges, first = np.unique(hashes >> shift, return_index=True)
-                rows = [
-                    {"block": block, "hash_range": r, "gaps": _pack(_gaps(hashes[a:b])), "counts": _pack(counts[a:b])}
-                    for r, a, b in zip(ranges.tolist(), first.tolist(), [*first[1:].tolist(), len(hashes)])
-                ]
-                yield pa.RecordBatch.from_pylist(rows, _BLOCK_TYPE)
-            block += 1
-
-    blocks = stored(texts.mapInArrow(split, BLOCK_COLUMNS), "word-and-pair-counts")
+    blocks = stored(texts.mapInArrow(_number_words, BLOCK_COLUMNS), "numbered-words")
     all_words = blocks.agg(F.sum("n_words")).first()[0] or 0
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch.slice(k, 1) for batch in batches for k in range(len(batch))):
+            sizes, distinct, places = _words(block)
+            if not len(places):
+                continue
+            pairs, times = np.unique(_pairs(distinct[places], sizes)[1], return_counts=True)
+            hashes = np.concatenate([distinct, pairs, [START]])
+            counts = np.concatenate([np.bincount(places, minlength=len(distinct)), times, [(sizes > 0).sum()]]).astype(np.uint32)
+            order = np.argsort(hashes)
+            hashes, counts = hashes[order], counts[order]
+            ranges, first = np.unique(hashes >> shift, return_index=True)
+            cuts = [*first.tolist(), len(hashes)]
+            yield pa.RecordBatch.from_pydict({
+                "block": [block["block"][0].as_py()] * len(ranges),
+                "hash_range": ranges.astype(np.int64),
+                "gaps": [_pack(_gaps(hashes[a:b])) for a, b in zip(cuts, cuts[1:])],
+                "counts": [_pack(counts[a:b]) for a, b in zip(cuts, cuts[1:])],
+            })
+
     def rate(block: pa.Table, answers: pa.Table) -> pa.Table:
-        sizes, distinct, places = (_unpack(block[c], t)[0] for c, t in (("sizes", np.int64), ("words", np.uint64), ("places", np.uint32)))
+        sizes, distinct, places = _words(block)
         sums = np.zeros(len(sizes))
         if len(places):
             totals = np.concatenate(_unpack(answers.sort_by("hash_range")["totals"], np.uint64)).astype(np.float64)
@@ -160,8 +173,7 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
             sums = np.bincount(doc[first], times * np.log(np.where(elsewhere > 0, follows, alone)), len(sizes))
         return pa.table([block["ids"].combine_chunks().flatten(), sizes, sums], schema=_SCORE_TYPE)
 
-    asked = blocks.where("hash_range is not null").select("block", "hash_range", "gaps", "counts")
+    asked = blocks.select("block", "sizes", "distinct", "places").mapInArrow(ask, "block long, hash_range long, gaps binary, counts binary")
     answers = asked.groupBy("hash_range").applyInArrow(_add_up, "block long, hash_range long, totals binary")
-    documents = blocks.where("hash_range is null").select("block", "ids", "sizes", "words", "places")
-    scores = documents.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(rate, "doc_id long, n_words long, log_score double")
+    scores = blocks.drop("n_words").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(rate, "doc_id long, n_words long, log_score double")
     return scores.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
