@@ -5,22 +5,16 @@ earliest in the text, equal starts going to the phrase listed first.
 Matching is case-sensitive, character-exact and ignores word boundaries.
 No match gives '' and null text gives null.
 
-Short phrase lists compile to one ``instr`` per phrase, evaluated inside
-whole-stage code generation.  Long lists (above ``INLINE_PHRASE_LIMIT``)
-would make that expression grow with the list, so they switch to an
-Aho-Corasick automaton run over Arrow batches, which gives the same answer.
+A phrase list compiles to one ``instr`` per phrase, so rows stay in the JVM.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INLINE_PHRASE_LIMIT = 64
-
 
 def _check(phrases: Sequence[str]) -> list[str]:
     phrases = list(phrases)
@@ -34,13 +28,6 @@ def _check(phrases: Sequence[str]) -> list[str]:
 def first_phrase(text: Column, phrases: Sequence[str]) -> Column:
     """The phrase that occurs first in ``text`` (ties to the earlier phrase)."""
     phrases = _check(phrases)
-    if len(phrases) > INLINE_PHRASE_LIMIT:
-        from pyspark.sql import SparkSession
-
-        from storyfeed.session import ship_package
-
-        ship_package(SparkSession.active())
-        return _first_phrase_automaton(phrases)(text)
     n = len(phrases)
     # Rank every match by (start, list position) packed into one long.
     ranks = [
@@ -51,32 +38,6 @@ def first_phrase(text: Column, phrases: Sequence[str]) -> Column:
     return F.when(text.isNull(), F.lit(None).cast("string")).when(best.isNull(), F.lit("")).otherwise(chosen)
 
 
-def _first_phrase_automaton(phrases: list[str]):
-    import ahocorasick
-
-    @F.pandas_udf("string")
-    def tag(texts: pd.Series) -> pd.Series:
-        automaton = ahocorasick.Automaton()
-        for slot, phrase in enumerate(phrases):
-            if phrase not in automaton:
-                automaton.add_word(phrase, (slot, phrase))
-        automaton.make_automaton()
-        out = []
-        for text in texts:
-            if text is None:
-                out.append(None)
-                continue
-            best = None
-            for end, (slot, phrase) in automaton.iter(text):
-                key = (end - len(phrase) + 1, slot)
-                if best is None or key < best[0]:
-                    best = (key, phrase)
-            out.append("" if best is None else best[1])
-        return pd.Series(out, dtype=object)
-
-    return tag
-
-
 def regex_first_match(text: Column, phrases: Sequence[str]) -> Column:
     """The text of the leftmost match of the phrases joined into one regular
     expression without escaping, as a consumer that builds ``'|'.join(topics)``

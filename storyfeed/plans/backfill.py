@@ -78,21 +78,14 @@ def file_items(items: DataFrame) -> DataFrame:
     return store.latest(items.where(F.col("id").isNotNull()), store.ITEM_KEY, FILE_ORDER).select(*ITEM_COLUMNS)
 
 
-def set_aside(lines: DataFrame, items: DataFrame) -> DataFrame:
-    """Unreadable archive lines and tagged rows without an id, with a reason."""
-    unreadable = lines.where(F.col("_kind") != "object").select(
-        F.lit("twitter").alias("source"),
-        F.col("object_key").alias("location"),
-        F.col("line_index").alias("position"),
-        F.when(F.col("_kind") == "null", F.lit("empty")).otherwise(F.col("_kind")).alias("reason"),
-    )
-    id_less = items.where(F.col("id").isNull()).select(
-        F.col("topic").alias("source"),
-        F.col("_file").alias("location"),
-        F.col("_line").alias("position"),
-        F.lit("missing id").alias("reason"),
+def unreadable_lines(lines: DataFrame) -> DataFrame:
+    """The file position of classified archive lines that aren't objects, with a reason."""
+    return lines.where(F.col("_kind") != "object").select(
+        F.lit("twitter").alias("topic"),
+        F.col("object_key").alias("_file"),
+        F.col("line_index").alias("_line"),
+        F.when(F.col("_kind") == "null", F.lit("empty")).otherwise(F.col("_kind")).alias("_reason"),
     )
-    return unreadable.unionByName(id_less)
 
 
 def files_to_item_store(
@@ -105,20 +98,25 @@ def files_to_item_store(
 ) -> DataFrame:
     """Write the store from files, partitioned by keyword, and return its items.
 
-    Tagged rows are kept (memory, then disk) between the store write and the
-    quarantine write, so the files are read once.
+    Items and the positions of unreadable lines are kept (memory, then disk)
+    between the store write and the quarantine write; raw lines never are.
     """
     lines = classify_lines(archive.read_lines(spark, archive_root))
     items = tagged_file_items(news_csv.scan_news(spark, news_folder), lines, phrases)
-    if quarantine_path is not None:
-        lines, items = lines.persist(StorageLevel.MEMORY_AND_DISK), items.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    if quarantine_path is None:
         write_store(file_items(items), store_path)
-        if quarantine_path is not None:
-            set_aside(lines, items).write.mode("overwrite").parquet(quarantine_path)
+        return read_items(spark, store_path).select(*ITEM_COLUMNS)
+    reason = F.when(F.col("id").isNull(), F.lit("missing id"))
+    outcomes = items.withColumn("_reason", reason).unionByName(unreadable_lines(lines), allowMissingColumns=True)
+    outcomes = outcomes.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_store(file_items(outcomes.where(F.col("_reason").isNull())), store_path)
+        set_aside = outcomes.where(F.col("_reason").isNotNull()).select(
+            F.col("topic").alias("source"), F.col("_file").alias("location"), F.col("_line").alias("position"), F.col("_reason").alias("reason")
+        )
+        set_aside.write.mode("overwrite").parquet(quarantine_path)
     finally:
-        lines.unpersist()
-        items.unpersist()
+        outcomes.unpersist()
     return read_items(spark, store_path).select(*ITEM_COLUMNS)
 
 

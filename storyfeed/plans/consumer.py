@@ -103,19 +103,27 @@ def consume_batch(
     ``keyword`` only that keyword's items are written.  Each of ``sinks``
     also receives the batch's items (e.g. a console preview).  Writing the
     same batch again replaces exactly what it wrote before.
+
+    One pass turns messages into outcomes, an item or a reason for having
+    none, and only those are kept between the writes.
     """
-    messages = spread(messages).persist()
-    items = log_items(messages, phrases, compat=compat, year=year, months=months)
+    messages = spread(messages)
+    outcomes = log_items(messages, phrases, compat=compat, year=year, months=months)
     if keyword is not None:
-        items = lookup(items, keyword)
-    items = items.persist()
+        outcomes = lookup(outcomes, keyword)
+    item_columns = outcomes.columns
+    outcomes = outcomes.withColumn("reason", F.lit(None).cast("string"))
+    if quarantine_path is not None:
+        outcomes = outcomes.unionByName(quality.corrupt_messages(messages), allowMissingColumns=True)
+    outcomes = outcomes.persist()
+    items = outcomes.where(F.col("reason").isNull()).select(*item_columns)
     try:
         item_store.write_batch(
             item_ops.with_id(items).select(*item_ops.STORE_ITEM_COLUMNS), store_path, batch_id
         )
         if quarantine_path is not None:
             set_aside = item_ops.rejected(items).unionByName(
-                quality.corrupt_messages(messages).withColumnRenamed("topic", "source")
+                outcomes.where(F.col("reason").isNotNull()).select(F.col("topic").alias("source"), "partition", "offset", "reason")
             )
             (
                 set_aside.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -127,8 +135,7 @@ def consume_batch(
         for sink in sinks:
             sink(items, batch_id)
     finally:
-        items.unpersist()
-        messages.unpersist()
+        outcomes.unpersist()
 
 
 def read_log_store(spark, store_path: str, compat: bool = False) -> DataFrame:

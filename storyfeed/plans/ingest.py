@@ -112,16 +112,13 @@ def tweet_archive_to_message_log(
     """Publish every JSON object line of the archive's objects on topic 'twitter'.
 
     Lines that are empty, cut off or not objects are written to
-    ``quarantine`` with a reason; the load goes on.  Returns the twitter
-    topic of the log afterwards.
+    ``quarantine`` with a reason; the load goes on.  Each of the two writes
+    reads the archive, by one listing, so that no raw line has to be kept.
+    Returns the twitter topic of the log afterwards.
     """
-    lines = archive.read_lines(spark, root, suffix).persist()
-    try:
-        good, bad = archive_messages(lines)
-        bad.write.mode("append").parquet(quarantine)
-        publish(good, log, "twitter", headers=("object_key", "line_index"))
-    finally:
-        lines.unpersist()
+    good, bad = archive_messages(archive.read_lines(spark, root, suffix))
+    bad.write.mode("append").parquet(quarantine)
+    publish(good, log, "twitter", headers=("object_key", "line_index"))
     return read_twitter_topic(spark, log)
 
 

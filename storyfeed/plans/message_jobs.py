@@ -16,6 +16,7 @@ from storyfeed.session import path_exists, scratch_path, spread, table_path
 from storyfeed.sources.item_store import read_items, write_batch
 from storyfeed.sources.message_log import read_messages
 from storyfeed.sources.topics import read_story_phrases
+from storyfeed.streaming.consumer import start_item_store_stream
 
 ITEM_ROW_COLUMNS = ("partition", "offset", "keyword", "topic", "id", "date", "title", "publication", "author", "content")
 
@@ -263,15 +264,20 @@ def message_log_to_item_store(
     quarantine_path: str | None = None,
     compat: bool = False,
 ) -> DataFrame:
-    """Consume the whole log, write the keyword-partitioned store, return its current items.
+    """Consume the log, write the keyword-partitioned store, return its current items.
 
-    Rerunning on the same log and store rewrites the same batch and leaves
-    the store unchanged.
+    Progress is kept next to the store, in ``<store_path>-progress``: a later
+    run at the same path takes only what the log has gained since, and a run
+    that was interrupted goes on with the batch that it left unfinished.
     """
     phrases = _phrases(spark, tables_dir).default
     store_path = store_path or scratch_path(spark, "item-store")
     quarantine_path = quarantine_path or f"{store_path}-quarantine"
-    consumer.consume_batch(_messages(spark, tables_dir), phrases, store_path, 0, quarantine_path, compat=compat)
+    query = start_item_store_stream(
+        spark, table_path(tables_dir, "messages"), phrases, store_path, f"{store_path}-progress", quarantine_path,
+        available_now=True, compat=compat,
+    )
+    query.awaitTermination()
     return consumer.read_log_store(spark, store_path, compat=compat)
 
 

@@ -4,7 +4,7 @@ The log is read the way a broker source delivers it: one row per message with
 topic, partition, offset, timestamp, key, value and headers.  With a broker
 (``format="kafka"``) the options go straight to Spark's connector; that path
 needs the connector on the classpath.  Without one, the log is a Parquet
-folder partitioned by topic, which this module can also append to.
+folder partitioned by topic.  Publishing goes to either.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyfeed.schemas import MESSAGE_SCHEMA
-from storyfeed.session import path_exists
+from storyfeed.session import is_file, path_exists
 
 DEFAULT_TOPICS = ("news", "twitter")
 
@@ -57,6 +57,9 @@ def stream_messages(
     reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if is_file(spark, source):
+        # A stream watches a folder or a pattern; this pattern matches the one file.
+        source = f"{source[:-1]}[{source[-1]}]"
     return reader.parquet(source).where(F.col("topic").isin(list(topics)))
 
 
@@ -80,22 +83,30 @@ def publish(
     value: str | Column = "value",
     headers: Sequence[str] = (),
     num_partitions: int = 3,
+    format: str = "parquet",
+    **options: str,
 ) -> None:
-    """Append one keyless message per record to ``topic`` of a Parquet log.
+    """Append one keyless message per record to ``topic`` of a log.
 
     ``value`` becomes the UTF-8 payload; the named ``headers`` columns travel
     as message headers.  Offsets continue after the topic's last offset and
     grow in write order within each partition; earlier messages are never
     rewritten.
+
+    With ``format="kafka"`` the ``options`` name the brokers, which assign
+    partitions and offsets; ``log`` and ``num_partitions`` play no part.
     """
-    spark = records.sparkSession
-    base = _next_offset(spark, log, topic)
     value_col = F.col(value) if isinstance(value, str) else value
     header_col = (
         F.array(*[F.struct(F.lit(h).alias("key"), F.col(h).cast("string").cast("binary").alias("value")) for h in headers])
         if headers
         else F.lit(None).cast(MESSAGE_SCHEMA["headers"].dataType)
     )
+    if format == "kafka":
+        messages = records.select(F.lit(topic).alias("topic"), value_col.cast("binary").alias("value"), header_col.alias("headers"))
+        messages.write.format("kafka").options(**options).save()
+        return
+    base = _next_offset(records.sparkSession, log, topic)
     messages = records.select(
         F.lit(topic).alias("topic"),
         F.pmod(F.spark_partition_id(), F.lit(num_partitions)).cast("int").alias("partition"),
@@ -105,4 +116,4 @@ def publish(
         value_col.cast("binary").alias("value"),
         header_col.alias("headers"),
     )
-    messages.write.mode("append").partitionBy("topic").parquet(log)
+    messages.write.mode("append").options(**options).partitionBy("topic").parquet(log)

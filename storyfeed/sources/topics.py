@@ -10,10 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-
-# A phrase table larger than this is not configuration; refuse to inline it.
-MAX_PHRASES = 10_000
 
 
 @dataclass(frozen=True)
@@ -45,12 +41,4 @@ class StoryPhrases:
 def read_story_phrases(spark: SparkSession, path: str) -> StoryPhrases:
     """Load the story phrase table (slot, phrase, story, is_default, in_menu)."""
     df = spark.read.parquet(path).select("slot", "phrase", "story", "is_default", "in_menu").orderBy("slot")
-    rows = df.limit(MAX_PHRASES + 1).collect()
-    if len(rows) > MAX_PHRASES:
-        raise ValueError(f"more than {MAX_PHRASES} story phrases; join against the table instead")
-    return StoryPhrases(tuple((int(r.slot), r.phrase, r.story, bool(r.is_default), bool(r.in_menu)) for r in rows))
-
-
-def phrase_table(spark: SparkSession, phrases: list[tuple[int, str]]):
-    """A tiny DataFrame of (slot, phrase) for joins that want one."""
-    return spark.createDataFrame(phrases, "slot long, phrase string").select("slot", F.col("phrase"))
+    return StoryPhrases(tuple((int(r.slot), r.phrase, r.story, bool(r.is_default), bool(r.in_menu)) for r in df.collect()))

@@ -80,12 +80,16 @@ def start_tagged_stream(
     source: str = "news",
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
+    source_format: str = "parquet",
+    **source_options: str,
 ) -> StreamingQuery:
     """Run one branch of the consumer and append its rows to a Parquet folder.
 
     The file sink commits each micro-batch exactly once.
     """
-    messages = stream_messages(spark, log, max_files_per_trigger=max_files_per_trigger)
+    messages = stream_messages(
+        spark, log, format=source_format, max_files_per_trigger=max_files_per_trigger, **source_options
+    )
     if source == "news":
         rows = consumer.tagged_news(messages, phrases).select(*consumer.TAGGED_NEWS_COLUMNS)
     else:
@@ -96,10 +100,12 @@ def start_tagged_stream(
 
 def start_message_copy(
     spark: SparkSession, log: str, output: str, checkpoint: str, available_now: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, source_format: str = "parquet", **source_options: str,
 ) -> StreamingQuery:
     """Subscribe to both topics from the earliest offset and append every message to a folder."""
-    messages = stream_messages(spark, log, max_files_per_trigger=max_files_per_trigger).select(
+    messages = stream_messages(
+        spark, log, format=source_format, max_files_per_trigger=max_files_per_trigger, **source_options
+    ).select(
         "topic", "partition", "offset", "timestamp", "value"
     )
     writer = messages.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
@@ -114,13 +120,17 @@ def start_keyword_counts(
     checkpoint: str,
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
+    source_format: str = "parquet",
+    **source_options: str,
 ) -> StreamingQuery:
     """Running counts of tagged rows per (keyword, topic), kept in checkpointed state.
 
     Each micro-batch's changed counts are written as that batch's rows;
     ``read_keyword_counts`` takes the newest count of every key.
     """
-    messages = stream_messages(spark, log, max_files_per_trigger=max_files_per_trigger)
+    messages = stream_messages(
+        spark, log, format=source_format, max_files_per_trigger=max_files_per_trigger, **source_options
+    )
     news = consumer.tagged_news(messages, phrases).select("keyword", "topic")
     posts = consumer.tagged_posts(messages, phrases).select("keyword", "topic")
     counts = news.unionByName(posts).groupBy("keyword", "topic").agg(F.count("*").alias("rows"))

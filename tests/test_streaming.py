@@ -104,3 +104,34 @@ def test_news_folder_stream_reads_each_file_once(spark, scratch):
         ("a.csv", 1, 2, "T2", "c", "B"),
         ("b.csv", 0, 3, "T3", "body", "C"),
     ]
+
+
+def test_log_consumer_resumes_at_the_same_store(spark, tables_dir, scratch):
+    from storyfeed.plans.message_jobs import message_log_to_item_store
+
+    # Made-up growth: the log's second half arrives after the first run.
+    read_topics = spark.read.parquet(table_path(tables_dir, "story_topics"))
+    read_topics.write.parquet(table_path(scratch, "story_topics"))
+    messages = read_messages(spark, table_path(tables_dir, "messages"))
+    store = f"{scratch}/store"
+    for late in (False, True):
+        messages.where((F.col("offset") >= 100) == late).write.mode("append").parquet(table_path(scratch, "messages"))
+        found = as_bag(message_log_to_item_store(spark, scratch, store).collect())
+    batches = {r.batch_id for r in spark.read.parquet(store).select("batch_id").distinct().collect()}
+    assert len(batches) == 2
+    assert found == as_bag(message_log_to_item_store(spark, tables_dir).collect())
+    # Nothing new arrived, so a third run adds no batch.
+    assert as_bag(message_log_to_item_store(spark, scratch, store).collect()) == found
+    assert {r.batch_id for r in spark.read.parquet(store).select("batch_id").distinct().collect()} == batches
+
+
+def test_publish_hands_its_options_to_the_broker(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    seen = {}
+    monkeypatch.setattr(DataFrameWriter, "format", lambda self, name: seen.update(format=name) or self)
+    monkeypatch.setattr(DataFrameWriter, "options", lambda self, **options: seen.update(options) or self)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self: seen.update(columns=self._df.columns))
+    options = {"kafka.bootstrap.servers": "broker:9092"}
+    publish(spark.createDataFrame([("{}",)], "value string"), "", "twitter", format="kafka", **options)
+    assert seen == {"format": "kafka", **options, "columns": ["topic", "value", "headers"]}

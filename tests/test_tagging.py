@@ -60,8 +60,8 @@ def test_first_phrase_equals_brute_force(spark, texts):
     assert got == [brute_force(t, DEFAULT) for t in texts]
 
 
-def test_long_phrase_lists_use_the_automaton_with_the_same_answer(spark):
-    # Made-up phrase list longer than the inline limit.
+def test_long_phrase_lists_give_the_same_answer(spark):
+    # A made-up long phrase list.
     phrases = [f"word{i:03d}" for i in range(100)] + DEFAULT
     texts = ["a word050 then word007", "Tarnmoor Flood word099", "nothing here", None, "evacuees of the Tarnmoor Flood"]
     df = spark.createDataFrame([(t,) for t in texts], "text string")
