@@ -7,11 +7,13 @@ between the list's far end and the last value read.  Reading stops when only
 a few vectors can still be among the best; their scores are then computed.
 
 Queries are set against all vectors in blocks, so neither side has to fit
-into one task.
+into one task.  The queries of a block read the lists together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -36,35 +38,52 @@ class SortedLists:
         self.up = np.ascontiguousarray(np.argsort(self.vectors, axis=0, kind="stable").T)
         self.values = np.take_along_axis(self.vectors.T, self.up, axis=1).astype(np.float64)
 
-    def search(self, query: np.ndarray, k: int, own: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` vectors with the highest inner product, but for the id ``own``.
+    def read(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """All values as known after reading ``depth`` entries from the top, and from the bottom, of each list.
+
+        An unread value is as far as the last one read, which it can't pass.
+        """
+        top, bottom = slice(len(self.ids) - depth, None), slice(0, depth)
+        high = np.repeat(self.values[:, top][:, :1], len(self.ids), axis=1)
+        low = np.repeat(self.values[:, bottom][:, -1:], len(self.ids), axis=1)
+        np.put_along_axis(high, self.up[:, top], self.values[:, top], axis=1)
+        np.put_along_axis(low, self.up[:, bottom], self.values[:, bottom], axis=1)
+        return high, low
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each query, its place and the ids and scores of the ``k`` vectors with the highest inner product.
 
-        Ties go to the smaller id.
+        A query doesn't find its own id.  Ties go to the smaller id.
         """
-        query, size = query.astype(np.int64), len(self.ids)
-        allowed = self.ids != own if own is not None else np.ones(size, bool)
-        first = np.flatnonzero(allowed)[:FIRST]
-        known = np.sort(self.vectors[first] @ query)[::-1]
-        least = known[k - 1] if len(known) >= k else -np.inf
-        rising, falling = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
+        size = len(self.ids)
+        rising, falling = np.maximum(queries, 0).astype(np.float64), np.minimum(queries, 0).astype(np.float64)
+        own = query_ids[:, None] == self.ids
+        known = np.where(own[:, :FIRST], -np.inf, (rising + falling) @ self.vectors[:FIRST].T.astype(np.float64))
+        least = _kth(known, k)
+        open_queries = np.arange(len(queries))
         for share in STOPS:
             depth = max(1, int(np.ceil(share * size)))
-            most, unsure = np.zeros(size), 0.0
-            for dims, part, last, far in ((rising, slice(size - depth, size), 0, 0), (falling, slice(0, depth), -1, -1)):
-                weights = query[dims].astype(np.float64)
-                gains = self.values[dims, part] * weights[:, None]
-                limit = gains[:, last].copy()  # an unread value gains no more than the last one read
-                gains -= limit[:, None]
-                most += np.bincount(self.up[dims, part].ravel(), gains.ravel(), size) + limit.sum()
-                unsure += (limit - self.values[dims, far] * weights).sum()  # and no less than the list's far end
-            if allowed.sum() >= k:
-                least = max(least, np.partition(most[allowed], -k)[-k] - unsure)
-            able = np.flatnonzero(allowed & (most >= least))
-            if len(able) <= max(4 * k, size // 4):
+            high, low = self.read(depth)
+            up, down = rising[open_queries], falling[open_queries]
+            most = np.where(own[open_queries], -np.inf, up @ high + down @ low)
+            # How far a score can be below its upper bound, when none of its values has been read.
+            unsure = up @ (self.values[:, size - depth] - self.values[:, 0]) + down @ (self.values[:, depth - 1] - self.values[:, -1])
+            least[open_queries] = np.maximum(least[open_queries], _kth(most, k) - unsure)
+            able = (most >= least[open_queries, None]) & ~own[open_queries]
+            done = (able.sum(axis=1) <= max(4 * k, size // 4)) | (share == STOPS[-1])
+            for at, few in zip(open_queries[done], able[done]):
+                few = np.flatnonzero(few)
+                scores = self.vectors[few] @ queries[at]
+                best = np.lexsort((self.ids[few], -scores))[:k]
+                yield at, self.ids[few][best], scores[best]
+            open_queries = open_queries[~done]
+            if not len(open_queries):
                 break
-        scores = self.vectors[able] @ query
-        best = np.lexsort((self.ids[able], -scores))[:k]
-        return self.ids[able][best], scores[best]
+
+
+def _kth(scores: np.ndarray, k: int) -> np.ndarray:
+    """The ``k``-th highest score of every row, or no bound where a row is shorter."""
+    return np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(scores), -np.inf)
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -98,9 +117,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         found = []
         if len(asked) and len(block):
             lists = SortedLists(block["vec_id"].to_numpy(np.int64), np.stack(block["vector"]))
-            for query_id, query in zip(asked["vec_id"], asked["vector"]):
-                ids, scores = lists.search(query, k, query_id)
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
+            query_ids = asked["vec_id"].to_numpy(np.int64)
+            for at, ids, scores in lists.search(query_ids, np.stack(asked["vector"]).astype(np.int64), k):
+                found.append(pd.DataFrame({"query_id": query_ids[at], "vec_id": ids, "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
     near = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(compare, "query_id long, vec_id long, score long")
