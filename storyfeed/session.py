@@ -84,8 +84,8 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python tasks on every executor.
 
-    Steps that run Python inside tasks (Arrow-batched listing and reading,
-    long phrase lists) need the package on the executors, as
+    Steps that run Python inside tasks (such as Arrow-batched listing and
+    reading) need the package on the executors, as
     ``spark-submit --py-files`` would provide.  The package is zipped in
     memory once per application, written to the shared checkpoint folder and
     added with ``addPyFile``.

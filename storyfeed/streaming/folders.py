@@ -1,9 +1,10 @@
 """Watching folders of source files and publishing new files to the message log.
 
 The stream's checkpoint records which files were processed, so a restart on
-the same checkpoint reads only files that arrived since.  Publishing appends
-to the log, like a producer does: a micro-batch that fails half-way and is
-replayed may publish some of its messages twice.
+the same checkpoint reads only files that arrived since.  A micro-batch that
+failed half-way is replayed when its stream starts again.  So the first batch
+after a start leaves out what the log already has, by the position in its
+file that every message carries.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from storyfeed.plans.ingest import archive_messages, news_messages
 from storyfeed.session import cut_lineage, path_exists
 from storyfeed.sources import archive, news_csv
-from storyfeed.sources.message_log import publish
+from storyfeed.sources.message_log import header, publish, read_messages
 
 
 # Spark lists a micro-batch's new files with one task per file unless told
@@ -41,6 +42,16 @@ def _listing_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def _not_published(messages: DataFrame, log: str, topic: str, position: tuple[str, str]) -> DataFrame:
+    """Messages whose file position isn't in the log yet."""
+    spark = messages.sparkSession
+    if not path_exists(spark, log):
+        return messages
+    name, line = position
+    known = read_messages(spark, log, topics=[topic]).select(header(name).alias(name), header(line).cast("bigint").alias(line))
+    return messages.join(cut_lineage(known.join(messages.select(name).distinct(), name, "left_semi")), [name, line], "left_anti")
+
+
 # Hidden-name objects handled, by the micro-batch that handled them.
 SEEN_SCHEMA = "object_key string, batch_id bigint"
 # Columns of Spark's binary file source.
@@ -65,11 +76,16 @@ def start_news_folder_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(folder).select("path")
+    first_batch = True
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal first_batch
         names = [row["path"].rpartition("/")[2] for row in batch.collect()]
         messages = news_messages(news_csv.read_news_cells(batch.sparkSession, folder, names))
+        if first_batch:
+            messages = _not_published(messages, log, "news", ("source_file", "row_num"))
         publish(messages, log, "news", headers=("source_file", "row_num"))
+        first_batch = False
 
     writer = files.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
@@ -108,8 +124,10 @@ def start_archive_stream(
     objects = reader.load(root).select("path", "length")
     prefix = archive.qualified_root(spark, root)
     seen_path = f"{checkpoint.rstrip('/')}-hidden-objects"
+    first_batch = True
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal first_batch
         session = batch.sparkSession
         arrived = batch.select(
             "path", archive.relative_key(F.col("path"), prefix).alias("object_key"), F.col("length").alias("size")
@@ -128,10 +146,16 @@ def start_archive_stream(
         lines = lines.persist()
         try:
             good, bad = archive_messages(lines)
+            if first_batch:
+                good = _not_published(good, log, "twitter", ("object_key", "line_index"))
+                if path_exists(session, quarantine):
+                    known = cut_lineage(session.read.schema(bad.schema).parquet(quarantine).select("object_key", "line_index"))
+                    bad = bad.join(known, ["object_key", "line_index"], "left_anti")
             bad.write.mode("append").parquet(quarantine)
             publish(good, log, "twitter", headers=("object_key", "line_index"))
         finally:
             lines.unpersist()
+        first_batch = False
         (
             todo.where(F.col("object_key").rlike(archive.HIDDEN_NAME_PATTERN))
             .select("object_key", F.lit(batch_id).cast("bigint").alias("batch_id"))

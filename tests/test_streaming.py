@@ -135,3 +135,30 @@ def test_publish_hands_its_options_to_the_broker(spark, monkeypatch):
     options = {"kafka.bootstrap.servers": "broker:9092"}
     publish(spark.createDataFrame([("{}",)], "value string"), "", "twitter", format="kafka", **options)
     assert seen == {"format": "kafka", **options, "columns": ["topic", "value", "headers"]}
+
+
+def test_a_replayed_archive_batch_publishes_nothing_twice(spark, scratch, monkeypatch):
+    import os
+
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    from storyfeed.plans.ingest import read_twitter_topic
+    from storyfeed.streaming import folders
+
+    root, log, quarantine, checkpoint = (f"{scratch}/{n}" for n in ("archive", "log", "bad", "checkpoint"))
+    os.makedirs(root)
+    with open(f"{root}/00.json", "w", encoding="utf-8") as handle:
+        handle.write('{"id": 1}\n{"id": 2}\n{cut')
+
+    def publish_then_fail(*args, **options):
+        publish(*args, **options)
+        raise RuntimeError("made-up failure after the messages were written")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(folders, "publish", publish_then_fail)
+        with pytest.raises(StreamingQueryException):
+            folders.start_archive_stream(spark, root, log, quarantine, checkpoint, available_now=True).awaitTermination(300)
+    assert read_twitter_topic(spark, log).count() == 2
+    assert folders.start_archive_stream(spark, root, log, quarantine, checkpoint, available_now=True).awaitTermination(300)
+    assert read_twitter_topic(spark, log).count() == 2 and spark.read.parquet(quarantine).count() == 1
