@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storyfeed.llm import language_id, mixing, near_dedup, packing, quality_rules
 from storyfeed.llm.queries import WORD_TOKENIZER
@@ -39,9 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places every document's tokens in sequences of 4,096."""
-    pieces = packing.tokenize(docs, os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
-    return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    """Packs every document's tokens into sequences of 4,096: a row per piece, with its token ids and its place."""
+    return packing.pack(packing.tokenize(docs, os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)))
 
 
 STAGES = [

@@ -13,13 +13,12 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyfeed.llm.storage import prepare_text_tasks
-from storyfeed.session import cut_lineage
+from storyfeed.llm.storage import prepare_text_tasks, stored
 
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 2
@@ -162,17 +161,21 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH, size_col: str = "leng
 
     Sizes lie between 1 and ``length``.  Pieces of a sequence follow each
     other without gaps from offset 0.  Repeated rows are packed separately.
+    All other columns, such as the token ids, stay with their piece.
     """
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset", "_group")]
-    pieces = cut_lineage(pieces.select(kept))
+    pieces = stored(pieces.select(kept), "pieces")
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.lit(seed), *kept), F.lit(groups)))
 
-    def fill(group: pd.DataFrame) -> pd.DataFrame:
+    def fill(group: pa.Table) -> pa.Table:
         # In a fixed order, so that a task that runs again gives the same sequences.
-        group = group.sort_values(kept, ignore_index=True)
-        bins, offsets = first_fit_decreasing(group[size_col].to_numpy(np.int64), length)
-        return group.assign(sequence_id=group["_group"] * (1 << 24) + bins, offset=offsets).drop(columns="_group")
+        order = pc.sort_indices(group, sort_keys=[(c, "ascending") for c in kept]).to_numpy()
+        places = np.empty((2, len(order)), np.int64)
+        places[:, order] = first_fit_decreasing(group[size_col].to_numpy().astype(np.int64)[order], length)
+        places[0] += group["_group"][0].as_py() * (1 << 24)
+        packed = group.select(kept)
+        return packed.append_column("sequence_id", pa.array(places[0])).append_column("offset", pa.array(places[1]))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    return dealt.groupBy("_group").applyInPandas(fill, f"{schema}, sequence_id long, offset long")
+    return dealt.groupBy("_group").applyInArrow(fill, f"{schema}, sequence_id long, offset long")

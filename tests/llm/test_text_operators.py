@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from storyfeed.llm import language_id, lm_scoring, mixing, packing, quality_rules, queries, token_counts
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -91,6 +92,16 @@ def test_packed_pieces_hold_every_token_once(docs, texts):
     assert sum(p.length for p in pieces) > 0.95 * packing.SEQUENCE_LENGTH * len(by_sequence)
 
 
+def test_packed_sequences_can_be_read_as_tokens(spark, docs, texts):
+    library, found = Tokenizer.from_file(tokenizer("word_bpe_49k.json")), defaultdict(list)
+    for p in corpus_pipeline.pack_sequences(spark, docs, "").collect():
+        assert len(p.ids) == 4 * p.length
+        found[p.doc_id].append((p.start, p.ids))
+    for doc_id, text in texts.items():
+        ids = np.frombuffer(b"".join(part for _, part in sorted(found[doc_id])), "<u4")
+        assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, packing.END_OF_DOCUMENT]
+
+
 def test_first_fit_decreasing_takes_the_first_bin_with_room():
     sizes = np.random.default_rng(3).integers(1, 101, 300)
     bins, _ = packing.first_fit_decreasing(sizes, 100)
