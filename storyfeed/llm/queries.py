@@ -70,9 +70,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In which training sequence, and where in it, does each piece of each document lie?"""
-    pieces = packing.tokenize(_documents(spark, tables_dir), _tokenizer(WORD_TOKENIZER))
-    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack(pieces)
+    packed = packing.pack(packing.tokenize(_documents(spark, tables_dir), _tokenizer(WORD_TOKENIZER)))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

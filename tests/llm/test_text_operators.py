@@ -102,6 +102,13 @@ def test_packed_sequences_can_be_read_as_tokens(spark, docs, texts):
         assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, packing.END_OF_DOCUMENT]
 
 
+def test_checksums_are_those_of_the_packed_tokens(spark, data_root, monkeypatch):
+    pack = packing.pack
+    monkeypatch.setattr(packing, "pack", lambda pieces: pack(pieces).withColumn("ids", F.lit(b"other")))
+    found = queries.packed_sequences(spark, f"{data_root}/sf0.001")
+    assert {r.ids_crc32 for r in found.collect()} == {zlib.crc32(b"other")}
+
+
 def test_first_fit_decreasing_takes_the_first_bin_with_room():
     sizes = np.random.default_rng(3).integers(1, 101, 300)
     bins, _ = packing.first_fit_decreasing(sizes, 100)
