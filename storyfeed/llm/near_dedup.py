@@ -2,6 +2,7 @@
 
 1. Every text becomes its set of distinct five-word shingles.  Texts with the
    same set are copies; the one with the smallest id stands for all of them.
+   A text is known by its id and a hash, as texts may share an id.
 2. Two fixed permutations of the 32-bit numbers give all signature
    coordinates: shingles go through the first, and coordinate ``k`` is the
    least value that the second, shifted round by ``k``, assigns to any of them.
@@ -86,8 +87,9 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(sizes),
                     pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys.ravel())),
+                    batch.column(2).slice(first, len(sets)),
                 ],
-                ["doc_id", "n_shingles", "content", "bands"],
+                ["doc_id", "n_shingles", "content", "bands", "text_key"],
             )
 
 
@@ -97,7 +99,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = [batch.column(k).slice(first, len(sets)) for k in range(2, batch.num_columns)]
             shingles = pa.array([s.tobytes() for s in sets], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, len(sets)), shingles, *parts], ["doc_id", "shingles", "team", "low", "high"]
+                [batch.column(0).slice(first, len(sets)), shingles, *parts], ["doc_id", "shingles", "text_key", "team", "low", "high"]
             )
 
 
@@ -121,9 +123,9 @@ def linked(sets: list[np.ndarray], percent: int = THRESHOLD_PERCENT) -> np.ndarr
 
 
 def _links(group: pd.DataFrame) -> pd.DataFrame:
-    """Each document that has links, with the smallest document that it reaches within the group."""
-    group = group.sort_values("doc_id")
-    ids = group["doc_id"].to_numpy()
+    """Each text that has links, with the smallest text that it reaches within the group."""
+    group = group.sort_values(["doc_id", "text_key"])
+    ids, keys = group["doc_id"].to_numpy(), group["text_key"].to_numpy()
     near = linked([np.frombuffer(s, np.uint64) for s in group["shingles"]])
     root = np.full(len(ids), -1)
     for k in range(len(ids)):
@@ -131,7 +133,13 @@ def _links(group: pd.DataFrame) -> pd.DataFrame:
         while len(fresh):
             root[fresh] = k
             fresh = np.flatnonzero(near[fresh].any(axis=0) & (root < 0))
-    return pd.DataFrame({"a": ids, "b": ids[root]})[root != np.arange(len(ids))]
+    ends = {"a_id": ids, "a_key": keys, "b_id": ids[root], "b_key": keys[root]}
+    return pd.DataFrame(ends)[root != np.arange(len(ids))]
+
+
+def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(doc_id, text, text_key)``."""
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -140,31 +148,36 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``component_id`` is the smallest id that a document reaches over links,
     its own included, and ``kept`` marks that document.  Ids are integers.
     A null or empty text, or one of white space only, has no shingles and no
-    links.  Rows that repeat an id are each judged by their own text.  A row
+    links.  Rows that repeat an id are each judged by their own text; if their
+    texts are near duplicates, one text is kept.  A row
     without an id has the component of its text, if it has one, and is kept.  Other
     columns of ``docs`` are ignored; an empty table gives an empty result.
     """
-    prepare_text_tasks(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return _judged(_keyed(docs, id_col, text_col)).drop("text_key")
+
+
+def _judged(texts: DataFrame) -> DataFrame:
+    """The rows of :func:`near_duplicates` with their ``text_key``."""
+    prepare_text_tasks(texts.sparkSession)
     features = cut_lineage(
-        texts.mapInArrow(_features, "doc_id long, n_shingles long, content binary, bands array<long>")
+        texts.mapInArrow(_features, "doc_id long, n_shingles long, content binary, bands array<long>, text_key long")
     )
     known = features.where("content is not null and doc_id is not null")
-    first = known.groupBy("content").agg(F.min(F.struct("doc_id", "bands")).alias("f"))
-    distinct = cut_lineage(first.select("content", "f.doc_id", "f.bands"))
+    first = known.groupBy("content").agg(F.min(F.struct("doc_id", "text_key", "bands")).alias("f"))
+    distinct = cut_lineage(first.select("content", F.struct("f.doc_id", "f.text_key").alias("node"), "f.bands"))
 
-    members = distinct.select("doc_id", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("last > b")
-    near = members.join(buckets.select("band", "b"), "band").select(F.col("doc_id").alias("a"), "b")
+    members = distinct.select("node", F.explode("bands").alias("band"))
+    buckets = members.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("last > b")
+    near = members.join(buckets.select("band", "b"), "band").select(F.col("node").alias("a"), "b")
     families = cut_lineage(connected_components(near))
 
     links = _family_links(texts, families)
-    components = connected_components(links).withColumnRenamed("node", "doc_id")
-    labels = distinct.join(components, "doc_id", "left").select("content", F.coalesce("component", "doc_id").alias("component_id"))
-    component = F.coalesce("component_id", "doc_id")
+    components = connected_components(links)
+    labels = distinct.join(components, "node", "left").select("content", F.coalesce("component", "node").alias("first"))
+    is_first = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.text_key") == F.col("text_key"))
     return features.join(labels, "content", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"),
-        F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"),
+        "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        (F.col("doc_id").isNull() | F.coalesce(is_first, F.lit(True))).alias("kept"), "text_key",
     )
 
 
@@ -175,26 +188,30 @@ def _family_links(texts: DataFrame, families: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     dealt = families.join(sizes, "component").select(
-        F.col("node").alias("doc_id"), "component", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+        "node.doc_id", "node.text_key", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
         (blocks > 1).alias("large"),
     )
     dealt = dealt.select(
         "doc_id",
-        F.when(F.col("large"), F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(teams))).alias("team"),
+        "text_key",
+        F.when(F.col("large"), F.xxhash64("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(teams))).alias("team"),
         F.when(F.col("large"), F.least("own", "other")).otherwise(-1).alias("low"),
         F.when(F.col("large"), F.greatest("own", "other")).otherwise(-1).alias("high"),
     )
-    sets = texts.join(dealt, "doc_id").select("doc_id", "text", "team", "low", "high").mapInArrow(
-        _sets, "doc_id long, shingles binary, team long, low int, high int"
+    sets = texts.join(dealt, ["doc_id", "text_key"]).select("doc_id", "text", "text_key", "team", "low", "high").mapInArrow(
+        _sets, "doc_id long, shingles binary, text_key long, team long, low int, high int"
     )
-    return sets.groupBy("team", "low", "high").applyInPandas(_links, "a long, b long")
+    links = sets.groupBy("team", "low", "high").applyInPandas(_links, "a_id long, a_key long, b_id long, b_key long")
+    return links.select(*(F.struct(F.col(f"{e}_id").alias("doc_id"), F.col(f"{e}_key").alias("text_key")).alias(e) for e in "ab"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without near duplicates: one document of each class, the one with the smallest id.
 
-    Of rows that repeat an id, one stays.  Rows without an id all stay.
+    Of rows that repeat both id and text, one stays.  Rows without an id all stay.
     """
-    kept = near_duplicates(docs, id_col, text_col).where("kept and doc_id is not null").select(F.col("doc_id").alias(id_col))
-    named = docs.where(F.col(id_col).isNotNull()).join(kept, id_col, "left_semi").dropDuplicates([id_col])
+    judged = _judged(_keyed(docs, id_col, text_col)).where("kept and doc_id is not null")
+    kept = judged.select(F.col("doc_id").alias(id_col), F.col("text_key").alias("_text_key"))
+    named = docs.where(F.col(id_col).isNotNull()).withColumn("_text_key", F.xxhash64(text_col))
+    named = named.join(kept, [id_col, "_text_key"], "left_semi").dropDuplicates([id_col, "_text_key"])
     return named.select(docs.columns).union(docs.where(F.col(id_col).isNull()))

@@ -47,6 +47,18 @@ def test_repeated_rows_and_rows_without_id(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    first, other = " ".join(f"a{k}" for k in range(40)), " ".join(f"b{k}" for k in range(40))
+    rows = [(1, first), (1, other), (1, f"{other} more"), (2, f"{first} more"), (3, "c d e f g h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r.doc_id, r.component_id) for r in near_duplicates(docs).collect()) == [(1, 1), (1, 1), (1, 1), (2, 1), (3, 3)]
+    left = [r.text for r in drop_near_duplicates(docs).collect()]
+    assert len(left) == 3 and {first, "c d e f g h"} < set(left)
+    rows = [(5, first), (5, other), (7, f"{first} more"), (4, f"{other} more")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in found) == [(4, 4, True), (5, 4, False), (5, 5, True), (7, 5, False)]
+
+
 def test_signatures_estimate_similarity():
     numbers = np.random.default_rng(1).integers(0, 1 << 63, 1500).astype(np.uint64)
     first, second = signatures([numbers[:1000], numbers[500:]], 2000)
