@@ -100,15 +100,17 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str
     Each partition becomes one archive of a single gzip stream.  Of equal
     payloads of ``min_bytes`` or more, the one with the smallest page id is
     stored and the others refer to it.  A null html counts as empty.  Rows
-    without a page id are stored in full.
+    without a page id are stored in full.  Rows may repeat a page id with
+    other contents; each is judged by its own payload.
     """
     ship_package(pages.sparkSession)
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"))
-    keys = rows.where("page_id is not null").select("page_id", F.sha1("payload").alias("sha1"), F.octet_length("payload").alias("n"))
+    sha1, n = F.sha1("payload").alias("sha1"), F.octet_length("payload").alias("n")
+    keys = rows.where("page_id is not null").select("page_id", sha1, n)
     keys = stored(keys.where(F.col("n") >= min_bytes), "payload-keys")
     first = keys.groupBy("sha1", "n").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("uses")).where("uses > 1")
-    revisits = keys.join(first, ["sha1", "n"]).where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    revisits = keys.join(first, ["sha1", "n"]).where("page_id <> refers_to").select("page_id", "sha1", "n", "refers_to").distinct()
     revisits = stored(revisits, "revisits")
     if revisits.count() <= BROADCAST_ROWS:
         revisits = F.broadcast(revisits)
@@ -128,7 +130,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str
         yield pd.DataFrame({"archive": [path]})
 
     # Page ids travel as text, because pandas would turn numbers beside nulls into floats.
-    told = rows.join(revisits, "page_id", "left").select(
+    told = rows.select("*", sha1, n).join(revisits, ["page_id", "sha1", "n"], "left").select(
         F.col("page_id").cast("string").alias("page_id"), "url", "payload", F.coalesce(F.col("refers_to").cast("string"), F.lit("")).alias("refers_to")
     )
     return stored(told.mapInPandas(write, "archive string"), "archives")

@@ -23,6 +23,15 @@ def test_pages_survive_the_archive(spark):
     assert warc.read(warc.normalize(warc.write_archives(table.limit(0), f"{folder}/none"), f"{folder}/none-out")).count() == 0
 
 
+def test_pages_that_share_an_id_keep_their_contents(spark):
+    # Made-up pages: id 5 has a copy of page 1, a copy of page 2 and a text of its own.
+    pages = [(1, "u", "one"), (2, "u", "two"), (5, "u", "one"), (5, "u", "two"), (5, "u", "own")]
+    folder = tempfile.mkdtemp(prefix="archives-")
+    archives = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{folder}/in")
+    found = [(r.page_id, r.refers_to or 0, r.payload) for r in warc.read(warc.normalize(archives, f"{folder}/out")).collect()]
+    assert sorted(found, key=lambda r: r[:2]) == [(1, 0, b"one"), (2, 0, b"two"), (5, 0, b"own"), (5, 1, None), (5, 2, None)]
+
+
 def test_search_finds_the_exact_best(spark):
     rng = np.random.default_rng(5)
     vectors = rng.integers(-30, 30, (3000, 16))
