@@ -2,10 +2,10 @@
 
 Payloads are parsed with ``from_json`` so that parsing stays inside the JVM.
 Fields that are missing, mistyped or overflowing come back null while their
-siblings survive.  Producers that serialise data frames write a missing cell
-as a bare ``NaN`` token; in a text field the JSON reader renders that token
-as the five characters ``"NaN"`` (quotes included), which no real JSON string
-produces, so it can be mapped back to null exactly.
+siblings survive.  Text fields are parsed as variants, which remember whether
+the payload held a string, a number or a list: only strings count as text.
+Producers that serialise data frames write a missing cell as a bare ``NaN``
+token, which is a number to the parser and so reads as null.
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from storyfeed.schemas import NEWS_FIELDS, NEWS_PAYLOAD_DDL, NEWS_RAW_DDL, POST_PAYLOAD_DDL, USER_DDL
 
-# How a bare NaN token reads in a text field.
+# How a bare NaN token reads in a field that takes any value as text.
 BARE_NAN_TEXT = '"NaN"'
 ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Characters a blank payload or line may consist of (JSON whitespace plus
 # form feed and vertical tab).
 BLANK_CHARACTERS = " \t\r\n\f\u000b"
+# The variant kinds of JSON integers; those beyond 64 bits are decimals.
+INTEGER_KINDS = r"^(BIGINT|DECIMAL\([0-9]+,0\))$"
 CORRUPT = "_corrupt_record"
 _CORRUPT_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT}
 
@@ -30,9 +32,14 @@ def payload_text(value: Column | str) -> Column:
     return F.col(value).cast("string") if isinstance(value, str) else value.cast("string")
 
 
-def clean_text(c: Column) -> Column:
-    """Null for a text field that held a bare NaN token."""
-    return F.when(c == F.lit(BARE_NAN_TEXT), F.lit(None).cast("string")).otherwise(c)
+def string_value(v: Column) -> Column:
+    """The text of a variant that holds a JSON string; null for any other value."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
+def integer_digits(v: Column) -> Column:
+    """The digits of a variant that holds an integer of any size; null for any other value."""
+    return F.when(F.schema_of_variant(v).rlike(INTEGER_KINDS), F.try_variant_get(v, "$", "string"))
 
 
 def clean_number(c: Column) -> Column:
@@ -58,13 +65,23 @@ def is_json(text: Column) -> Column:
     object, text that closes the list early shows as corrupt.
     """
     in_list = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return F.coalesce((F.size(in_list) == 1) & _fits_in_object(text), F.lit(False))
+
+
+def _fits_in_object(text: Column) -> Column:
     in_object = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v string, {CORRUPT} string", _CORRUPT_OPTIONS)
-    return F.coalesce((F.size(in_list) == 1) & in_object[CORRUPT].isNull(), F.lit(False))
+    return in_object[CORRUPT].isNull()
+
 
+def object_fields(text: Column, fields: str) -> Column:
+    """The named fields of text that is exactly one JSON object; null for any other text.
 
-def _object(text: Column, fields: str) -> Column:
-    """The named fields of text that is one JSON value; null for any other text."""
-    return F.when(is_json(text), F.from_json(text, fields))
+    The fields are read from the text placed in a list, which fails for text
+    that closes an enclosing object early; more than one value fails in an
+    object.  So two parses both check the text and read it.
+    """
+    in_list = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>")
+    return F.when(_fits_in_object(text), F.get(in_list, F.lit(0)))
 
 
 def json_kind(text: Column) -> Column:
@@ -86,27 +103,27 @@ def json_kind(text: Column) -> Column:
 
 
 def news_json(text: Column) -> Column:
-    """An article payload parsed as a struct of raw typed fields."""
-    return _object(text, NEWS_PAYLOAD_DDL)
+    """An article payload parsed as a struct of raw fields (see ``news_fields``)."""
+    return object_fields(text, NEWS_PAYLOAD_DDL)
 
 
 def news_fields(j: Column) -> list[Column]:
     """The nine article fields of a parsed payload, cleaned and typed.
 
     ``id`` counts only when written as an integer within 32 bits, ``date``
-    only as yyyy-MM-dd, ``year`` and ``month`` only as numbers; a bare NaN
-    is null.
+    only as yyyy-MM-dd, ``year`` and ``month`` only as numbers and the others
+    only as strings; a bare NaN is null.
     """
     return [
         j["id"].alias("id"),
-        clean_text(j["title"]).alias("title"),
-        clean_text(j["publication"]).alias("publication"),
-        clean_text(j["author"]).alias("author"),
-        iso_day(clean_text(j["date"])).alias("date"),
+        string_value(j["title"]).alias("title"),
+        string_value(j["publication"]).alias("publication"),
+        string_value(j["author"]).alias("author"),
+        iso_day(string_value(j["date"])).alias("date"),
         clean_number(j["year"]).alias("year"),
         clean_number(j["month"]).alias("month"),
-        clean_text(j["url"]).alias("url"),
-        clean_text(j["content"]).alias("content"),
+        string_value(j["url"]).alias("url"),
+        string_value(j["content"]).alias("content"),
     ]
 
 
@@ -121,7 +138,8 @@ def news_field_problems(raw: Column, typed: Column) -> tuple[Column, Column]:
     ``raw`` is the payload parsed by ``news_raw_json`` and ``typed`` by
     ``news_json``.  A field is missing when absent, null or NaN; it is
     invalid when present but unreadable as its type (an id with a fraction,
-    a date that is not yyyy-MM-dd, a year or month that is not a number).
+    a date that is not yyyy-MM-dd, a year or month that is not a number, a
+    title that is not a string).
     """
     cleaned = dict(zip(NEWS_FIELDS, news_fields(typed)))
     missing, invalid = [], []
@@ -129,22 +147,21 @@ def news_field_problems(raw: Column, typed: Column) -> tuple[Column, Column]:
         value = raw[name]
         absent = value.isNull() | (value == F.lit(BARE_NAN_TEXT))
         missing.append(F.when(absent, F.lit(name)))
-        if name in ("id", "date", "year", "month"):
-            invalid.append(F.when(~absent & cleaned[name].isNull(), F.lit(name)))
+        invalid.append(F.when(~absent & cleaned[name].isNull(), F.lit(name)))
     return F.array_compact(F.array(*missing)), F.array_compact(F.array(*invalid))
 
 
 def post_json(text: Column) -> Column:
     """A post payload parsed as a struct; ``entities`` and ``user`` stay JSON text."""
-    return _object(text, POST_PAYLOAD_DDL)
+    return object_fields(text, POST_PAYLOAD_DDL)
 
 
 def post_fields(j: Column) -> list[Column]:
     """The top-level post fields of a parsed payload; the like counter from either spelling."""
     return [
         j["id"].alias("id"),
-        clean_text(j["created_at"]).alias("created_at"),
-        clean_text(j["text"]).alias("text"),
+        string_value(j["created_at"]).alias("created_at"),
+        string_value(j["text"]).alias("text"),
         j["entities"].alias("entities"),
         F.coalesce(j["favourite_count"], j["favorite_count"]).alias("favourite_count"),
         j["retweet_count"].alias("retweet_count"),
@@ -160,8 +177,8 @@ def user_json(text: Column) -> Column:
 def user_fields(u: Column) -> list[Column]:
     """The five author fields of a parsed author struct."""
     return [
-        clean_text(u["id"]).alias("user_id"),
-        clean_text(u["name"]).alias("name"),
+        integer_digits(u["id"]).alias("user_id"),
+        string_value(u["name"]).alias("name"),
         F.coalesce(u["friend_count"], u["friends_count"]).alias("friend_count"),
         u["verified"].alias("verified"),
         u["followers_count"].alias("followers_count"),

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyfeed.functions.json import (
-    clean_text,
     news_fields,
     news_json,
+    object_fields,
     payload_text,
     post_fields,
     post_json,
+    string_value,
     user_fields,
     user_json,
 )
@@ -94,15 +95,15 @@ def flatten_user(decoded: DataFrame, with_hashtags: bool = False) -> DataFrame:
 
     The post and its author object are parsed in one pass.
     """
-    parsed = compute_once(decoded.select(*POSITION, "value"), _j=F.from_json("value", POST_WITH_USER_DDL))
+    parsed = compute_once(decoded.select(*POSITION, "value"), _j=object_fields(F.col("value"), POST_WITH_USER_DDL))
     j = F.col("_j")
     user = dict(zip(["user_id", "name", "friend_count", "verified", "followers_count"], user_fields(j["user"])))
     cols = [
         *POSITION,
         user["user_id"],
-        clean_text(j["created_at"]).alias("date"),
+        string_value(j["created_at"]).alias("date"),
         F.lit("twitter").alias("topic"),
-        clean_text(j["text"]).alias("text"),
+        string_value(j["text"]).alias("text"),
         F.coalesce(j["favourite_count"], j["favorite_count"]).alias("favourite_count"),
         j["retweet_count"].alias("retweet_count"),
         user["name"],

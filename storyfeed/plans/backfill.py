@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyfeed.functions.dates import post_day
-from storyfeed.functions.json import json_kind
+from storyfeed.functions.json import json_kind, string_value
 from storyfeed.functions.once import compute_once
 from storyfeed.operators import feed, store
 from storyfeed.operators.tagging import filter_period, keep_tagged, tag
@@ -52,6 +52,7 @@ def post_items(lines: DataFrame, phrases: Sequence[str]) -> DataFrame:
     """Items of classified archive lines that are posts with text, tagged on their text."""
     objects = lines.where(F.col("_kind") == "object")
     posts = objects.select("object_key", "line_index", F.inline(F.array(F.from_json("line", POST_WITH_USER_DDL))))
+    posts = posts.withColumns({"text": string_value(F.col("text")), "created_at": string_value(F.col("created_at"))})
     posts = posts.where(F.col("text").isNotNull())
     tagged = keep_tagged(tag(posts, "text", phrases), phrases)
     return tagged.select(
@@ -61,7 +62,7 @@ def post_items(lines: DataFrame, phrases: Sequence[str]) -> DataFrame:
         post_day(F.col("created_at")).alias("date"),
         F.lit(None).cast("string").alias("title"),
         F.lit(None).cast("string").alias("publication"),
-        F.col("user.name").alias("author"),
+        string_value(F.col("user.name")).alias("author"),
         F.col("text").alias("content"),
         F.col("object_key").alias("_file"),
         F.col("line_index").alias("_line"),

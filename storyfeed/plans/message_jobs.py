@@ -130,7 +130,7 @@ def post_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_items_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The consumer's literal post items: keyed by the author's id, created_at kept."""
     phrases = _phrases(spark, tables_dir).default
-    rows = item_ops.post_items(consumer.tagged_posts(_messages(spark, tables_dir), phrases), compat=True)
+    rows = item_ops.post_items(consumer.tagged_posts(_messages(spark, tables_dir), phrases, compat=True), compat=True)
     return item_ops.with_id(rows).select(*ITEM_ROW_COLUMNS)
 
 
@@ -319,29 +319,29 @@ objs AS (
 news AS (
     SELECT partition, "offset",
            CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.id') AS INTEGER) END AS id,
-           json_extract_string(j, '$.title') AS title,
-           json_extract_string(j, '$.publication') AS publication,
-           json_extract_string(j, '$.author') AS author,
+           CASE WHEN json_type(j, '$.title') = 'VARCHAR' THEN json_extract_string(j, '$.title') END AS title,
+           CASE WHEN json_type(j, '$.publication') = 'VARCHAR' THEN json_extract_string(j, '$.publication') END AS publication,
+           CASE WHEN json_type(j, '$.author') = 'VARCHAR' THEN json_extract_string(j, '$.author') END AS author,
            CASE WHEN regexp_full_match(json_extract_string(j, '$.date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                 THEN CAST(try_strptime(json_extract_string(j, '$.date'), '%Y-%m-%d') AS DATE) END AS date,
            CASE WHEN json_type(j, '$.year') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.year') AS FLOAT) END AS year,
            CASE WHEN json_type(j, '$.month') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.month') AS FLOAT) END AS month,
-           json_extract_string(j, '$.url') AS url,
-           json_extract_string(j, '$.content') AS content
+           CASE WHEN json_type(j, '$.url') = 'VARCHAR' THEN json_extract_string(j, '$.url') END AS url,
+           CASE WHEN json_type(j, '$.content') = 'VARCHAR' THEN json_extract_string(j, '$.content') END AS content
     FROM objs WHERE regexp_matches(topic, 'news')
 ),
 posts AS (
     SELECT partition, "offset",
            CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.id') AS BIGINT) END AS post_id,
-           json_extract_string(j, '$.user.id') AS user_id,
-           json_extract_string(j, '$.created_at') AS date,
-           json_extract_string(j, '$.text') AS text,
+           CASE WHEN json_type(j, '$.user.id') IN ('BIGINT', 'UBIGINT') THEN json_extract_string(j, '$.user.id') END AS user_id,
+           CASE WHEN json_type(j, '$.created_at') = 'VARCHAR' THEN json_extract_string(j, '$.created_at') END AS date,
+           CASE WHEN json_type(j, '$.text') = 'VARCHAR' THEN json_extract_string(j, '$.text') END AS text,
            coalesce(
                CASE WHEN json_type(j, '$.favourite_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.favourite_count') AS INTEGER) END,
                CASE WHEN json_type(j, '$.favorite_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.favorite_count') AS INTEGER) END
            ) AS favourite_count,
            CASE WHEN json_type(j, '$.retweet_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.retweet_count') AS INTEGER) END AS retweet_count,
-           json_extract_string(j, '$.user.name') AS name,
+           CASE WHEN json_type(j, '$.user.name') = 'VARCHAR' THEN json_extract_string(j, '$.user.name') END AS name,
            coalesce(
                CASE WHEN json_type(j, '$.user.friend_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.user.friend_count') AS INTEGER) END,
                CASE WHEN json_type(j, '$.user.friends_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.user.friends_count') AS INTEGER) END
@@ -476,13 +476,6 @@ SELECT partition, "offset", CASE WHEN text IS NULL THEN NULL ELSE coalesce(keywo
 FROM tagged_posts
 """
 
-POST_ITEMS_COMPAT_SQL = MESSAGES_CTE + """
-SELECT partition, "offset", keyword, 'twitter' AS topic, TRY_CAST(user_id AS BIGINT) AS id, date,
-       CAST(NULL AS VARCHAR) AS title, CAST(NULL AS VARCHAR) AS publication, name AS author, text AS content
-FROM tagged_posts
-WHERE keyword IS NOT NULL AND regexp_full_match(user_id, '-?[0-9]+') AND TRY_CAST(user_id AS BIGINT) IS NOT NULL
-"""
-
 COMPAT_CTE = MESSAGES_CTE + """
 , pattern AS (SELECT string_agg(phrase, '|' ORDER BY slot) AS p FROM defaults),
 compat_news AS (
@@ -495,6 +488,13 @@ compat_posts AS (
 )
 """
 
+POST_ITEMS_COMPAT_SQL = COMPAT_CTE + """
+SELECT partition, "offset", keyword, 'twitter' AS topic, TRY_CAST(user_id AS BIGINT) AS id, date,
+       CAST(NULL AS VARCHAR) AS title, CAST(NULL AS VARCHAR) AS publication, name AS author, text AS content
+FROM compat_posts
+WHERE keyword IN (SELECT phrase FROM defaults) AND regexp_full_match(user_id, '-?[0-9]+') AND TRY_CAST(user_id AS BIGINT) IS NOT NULL
+"""
+
 ITEM_DATES_COMPAT_SQL = COMPAT_CTE + """
 SELECT partition, "offset", coalesce(CAST(date AS VARCHAR), 'None') AS date FROM compat_news
 WHERE keyword IN (SELECT phrase FROM defaults)

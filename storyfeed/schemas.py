@@ -14,12 +14,12 @@ from pyspark.sql.types import (
 # Fields of an article record, in the order the article CSV files hold them.
 NEWS_FIELDS = ("id", "title", "publication", "author", "date", "year", "month", "url", "content")
 
-# Article payload as read from JSON.  `date` is read as text and checked
-# strictly afterwards, because the JSON reader also accepts forms such as
-# 2017-1-2 or 2017-01-02T10:00.
+# Article payload as read from JSON.  Text fields are read as variants, which
+# tell strings from other values.  `date` is checked strictly afterwards,
+# because the JSON reader also accepts forms such as 2017-1-2.
 NEWS_PAYLOAD_DDL = (
-    "id int, title string, publication string, author string, date string, "
-    "year float, month float, url string, content string"
+    "id int, title variant, publication variant, author variant, date variant, "
+    "year float, month float, url variant, content variant"
 )
 
 # The same fields, all read as their JSON text, to tell absent fields from
@@ -29,22 +29,22 @@ NEWS_RAW_DDL = ", ".join(f"{name} string" for name in NEWS_FIELDS)
 # Post payload: the nested `entities` and `user` objects are kept as JSON text.
 # Both spellings of the like counter occur in archives.
 POST_PAYLOAD_DDL = (
-    "id bigint, created_at string, text string, entities string, "
+    "id bigint, created_at variant, text variant, entities string, "
     "favourite_count int, favorite_count int, retweet_count int, user string"
 )
 
-# Author object inside a post.  `id` is read as text so that ids above 2^53
+# Author object inside a post.  `id` is a variant so that integers of any size
 # keep every digit.  Both spellings of the friend counter occur.
 USER_DDL = (
-    "id string, name string, friend_count int, friends_count int, "
+    "id variant, name variant, friend_count int, friends_count int, "
     "verified boolean, followers_count int"
 )
 
 # Post payload with the author object parsed in the same pass.
 POST_WITH_USER_DDL = (
-    "id bigint, created_at string, text string, "
+    "id bigint, created_at variant, text variant, "
     "favourite_count int, favorite_count int, retweet_count int, "
-    "user struct<id:string, name:string, friend_count:int, friends_count:int, "
+    "user struct<id:variant, name:variant, friend_count:int, friends_count:int, "
     "verified:boolean, followers_count:int>, "
     "entities struct<hashtags:array<struct<text:string>>>"
 )

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from storyfeed.functions.json import encode_json, news_fields, news_json
+from storyfeed.operators.quality import corrupt_messages
 from storyfeed.plans import consumer
 from tests.helpers import as_bag
 
@@ -77,6 +78,20 @@ def test_items_in_both_modes(spark):
     }
 
 
+def test_a_broken_post_is_set_aside_and_gives_no_item(spark):
+    # Made-up payloads: two posts in one message, and a post with text after it.
+    two = post(6, 1, "Tarnmoor Flood") + " " + post(7, 1, "Tarnmoor Flood")
+    messages = log(spark, [("twitter", 0, 0, two), ("twitter", 0, 1, post(8, 1, "Tarnmoor Flood") + "x"), ("twitter", 0, 2, post(9, 1, "Tarnmoor Flood"))])
+    assert [r.id for r in consumer.log_items(messages, PHRASES).collect()] == [9]
+    assert sorted(r.offset for r in corrupt_messages(messages).collect()) == [0, 1]
+
+
+def test_literal_tagging_hides_a_phrase_behind_a_near_match(spark):
+    messages = log(spark, [("twitter", 0, 0, post(1, 5, "NxWx-Valdora corridor, then Tarnmoor Flood"))])
+    assert consumer.tagged_posts(messages, PHRASES, compat=True).count() == 0
+    assert [r.keyword for r in consumer.tagged_posts(messages, PHRASES).collect()] == ["Tarnmoor Flood"]
+
+
 def test_store_and_quarantine(spark, scratch):
     messages = log(spark, MESSAGES)
     store, bad = f"{scratch}/store", f"{scratch}/bad"

@@ -1,10 +1,12 @@
 """Payload parsing and JSON classification."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from storyfeed.functions.dates import post_day
 from storyfeed.functions.json import json_kind
-from storyfeed.operators.parsing import parse_news, parse_post, parse_user
+from storyfeed.operators.parsing import flatten_post, flatten_user, parse_news, parse_post, parse_user
 
 
 def messages(spark, payloads):
@@ -69,3 +71,23 @@ def test_only_one_whole_value_counts(spark):
 def test_day_names_are_checked(spark):
     df = spark.createDataFrame([("Foo Mar 01 01:11:12 +0000 2017",), ("Wed Mar 01 01:11:12 +0000 2017",)], "v string")
     assert [r.d for r in df.select(post_day(F.col("v")).alias("d")).collect()] == [None, "2017-03-01"]
+
+
+def test_text_fields_hold_strings_only(spark):
+    # Made-up payloads with numbers, lists and objects where text belongs.
+    news = ['{"id": 1, "title": 42, "author": true, "content": ["Pier fire"]}', '{"id": 2, "title": "42", "content": "[1]", "url": {"a": 1}}']
+    rows = parse_news(messages(spark, news)).orderBy("offset").collect()
+    assert [(r.id, r.title, r.author, r.url, r.content) for r in rows] == [(1, None, None, None, None), (2, "42", None, None, "[1]")]
+    post = '{"id": 3, "text": 7, "created_at": "x", "user": {"id": "12", "name": 5}}'
+    found = flatten_user(messages(spark, [post])).first()
+    assert (found.post_id, found.text, found.date, found.user_id, found.name) == (3, None, "x", None, None)
+
+
+def test_flattened_posts_keep_their_own_id(spark):
+    # A made-up post, a deletion notice and two posts in one payload.
+    post = '{"id": 3, "text": "a", "created_at": "Wed", "favourite_count": 2, "retweet_count": 1, "entities": {"urls": []}, "user": {"id": 8}}'
+    rows = flatten_post(messages(spark, [post, '{"delete": {}}', post + post])).orderBy("offset").collect()
+    first = rows[0].asDict()
+    assert json.loads(first.pop("user")) == {"id": 8} and json.loads(first.pop("entities")) == {"urls": []}
+    assert first == {"partition": 0, "offset": 0, "topic": "twitter", "date": "Wed", "text": "a", "favourite_count": 2, "retweet_count": 1, "post_id": 3}
+    assert [(r.topic, r.post_id, r.text, r.user) for r in rows[1:]] == [("twitter", None, None, None)] * 2
