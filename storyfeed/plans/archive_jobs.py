@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyfeed.operators import quality
+from storyfeed.operators import influence, quality
 from storyfeed.session import scratch_path, spread, table_path
 from storyfeed.sources.message_log import publish, read_messages
 
@@ -57,6 +57,11 @@ def tweet_redelivery_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first.select("id", "first.object_key", "first.line_no", "copies")
 
 
+def account_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each account is re-shared by others, over the whole archive."""
+    return influence.account_influence(influence.reshares(archive_lines(spark, tables_dir)))
+
+
 def publish_messages(spark: SparkSession, tables_dir: str, log: str | None = None, appends: int = 2) -> DataFrame:
     """Publish the archive's JSON object lines to a fresh log ``appends`` times
     and read the topic back, counting the copies of each payload."""

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from storyfeed.functions.json import json_kind, news_json, payload_text
 from storyfeed.functions.once import compute_once
-from storyfeed.operators import articles
+from storyfeed.operators import articles, coverage
 from storyfeed.operators.tagging import keep_tagged
+from storyfeed.session import cut_lineage
 from storyfeed.sources import archive, news_csv
 from storyfeed.sources.message_log import header, publish, read_messages
 
@@ -51,6 +52,26 @@ def keep_tagged_articles(spark: SparkSession, folder: str, phrases: Sequence[str
     return keep_tagged(tag_articles(spark, folder, phrases, compat=True), phrases)
 
 
+def article_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which articles were changed after publication, and in which fields."""
+    return coverage.revisions(news_csv.scan_news(spark, folder))
+
+
+def quotation_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotations that several outlets printed, and who had them first."""
+    return coverage.quotation_spread(coverage.current_articles(news_csv.scan_news(spark, folder)))
+
+
+def underreported_stories(spark: SparkSession, folder: str, phrases: Sequence[str]) -> DataFrame:
+    """Whether each outlet reports each story as often as all outlets together do."""
+    return coverage.reporting_ratio(coverage.current_articles(news_csv.scan_news(spark, folder)), phrases)
+
+
+def headline_echoes(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles that repeat an earlier headline of another outlet word for word."""
+    return coverage.headline_echoes(cut_lineage(coverage.current_articles(news_csv.scan_news(spark, folder))))
+
+
 def news_messages(cells: DataFrame) -> DataFrame:
     """Article messages of a batch of text cells, with their file position."""
     return articles.encode_cells(cells).select(

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyfeed.functions.dates import post_day
-from storyfeed.functions.sentiment import sentiment_scores
+from storyfeed.functions.json import object_fields, payload_text
 from storyfeed.functions.tagging import all_phrases, first_phrase
 from storyfeed.operators import items as item_ops
-from storyfeed.operators import parsing, quality, reports, store
+from storyfeed.operators import parsing, quality, reports, store, viewpoints
 from storyfeed.operators import tagging as tagging_ops
 from storyfeed.plans import consumer
 from storyfeed.session import path_exists, scratch_path, spread, table_path
@@ -29,6 +29,10 @@ def _phrases(spark: SparkSession, tables_dir: str):
     return read_story_phrases(spark, table_path(tables_dir, "story_topics"))
 
 
+def _lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "sentiment_words"))
+
+
 def _decoded(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
     return parsing.decode(parsing.route(_messages(spark, tables_dir), topic))
 
@@ -244,7 +248,10 @@ def author_keyword_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def article_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A lexicon sentiment score for every tagged article and post, per story."""
+    """How good or bad the tone of every tagged article and post is, per story.
+
+    ``score`` is the share of good words less that of bad ones; 0 without words.
+    """
     phrases = _phrases(spark, tables_dir).default
     messages = _messages(spark, tables_dir)
     news = consumer.tagged_news(messages, phrases).select(
@@ -253,8 +260,14 @@ def article_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = consumer.tagged_posts(messages, phrases).select(
         "keyword", "topic", "partition", "offset", F.col("post_id").alias("id"), F.col("text").alias("body")
     )
-    scored = news.unionByName(posts).select("keyword", "topic", "partition", "offset", "id", sentiment_scores(F.col("body")).alias("s"))
-    return scored.select("keyword", "topic", "partition", "offset", "id", "s.words", "s.positive", "s.negative", "s.score")
+    key = ["keyword", "topic", "partition", "offset", "id"]
+    toned = viewpoints.tone(news.unionByName(posts), "body", _lexicon(spark, tables_dir), key)
+    return toned.withColumn("score", F.coalesce(viewpoints.tone_share(), F.lit(0.0)))
+
+
+def story_viewpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each outlet and the public speak about every story, from the message log to one table."""
+    return viewpoints.story_viewpoints(message_log_to_item_store(spark, tables_dir), _lexicon(spark, tables_dir))
 
 
 def message_log_to_item_store(
@@ -286,6 +299,29 @@ def message_log_to_item_store_compat(spark: SparkSession, tables_dir: str, store
     return message_log_to_item_store(spark, tables_dir, store_path, compat=True)
 
 
+def withdrawn_posts(messages: DataFrame) -> DataFrame:
+    """``id`` of every post that a deletion notice in the log withdraws."""
+    notices = parsing.decode(parsing.route(messages, "twitter")).select(
+        object_fields(F.col("value"), "delete struct<status:struct<id:bigint>>")["delete"]["status"]["id"].alias("id")
+    )
+    return notices.where(F.col("id").isNotNull()).distinct()
+
+
+def withdraw_deleted_posts(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Build the item store without the posts that their authors have deleted.
+
+    All notices of the log count, wherever they stand, and are applied before
+    anything is written, so the store never holds a withdrawn post.
+    """
+    messages = _messages(spark, tables_dir)
+    items = item_ops.with_id(consumer.log_items(messages, _phrases(spark, tables_dir).default))
+    withdrawn = withdrawn_posts(messages).select(F.lit("twitter").alias("topic"), "id")
+    kept = items.join(withdrawn, ["topic", "id"], "left_anti")
+    store_path = store_path or scratch_path(spark, "store-without-deleted")
+    write_batch(kept.select(*item_ops.STORE_ITEM_COLUMNS), store_path, 0)
+    return consumer.read_log_store(spark, store_path)
+
+
 def upsert_items(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Merge the log's items into the existing store as whole-row keyed puts.
 

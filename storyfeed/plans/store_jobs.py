@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storyfeed.operators import feed, reports, store
+from storyfeed.operators import coverage, feed, reports, search, store
 from storyfeed.session import scratch_path, spread, table_path
+from storyfeed.sources import search_index
 from storyfeed.sources.item_store import read_items, write_store
 from storyfeed.sources.topics import read_story_phrases
 
@@ -137,6 +138,28 @@ def item_store_compaction(spark: SparkSession, tables_dir: str, store_path: str
     return read_items(spark, store_path).select("keyword", *columns)
 
 
+def search_items(spark: SparkSession, tables_dir: str, query: str = "Bridge repair", index_path: str | None = None) -> DataFrame:
+    """Current items that use any word of ``query``, with their relevance.
+
+    The index is built at ``index_path`` by the first search there; later
+    searches read only the index.
+    """
+    index_path = index_path or scratch_path(spark, "search-index")
+    if not search_index.is_complete(spark, index_path):
+        search_index.build(_current(spark, tables_dir), index_path)
+    return search_index.find(spark, index_path, query)
+
+
+def suggest_story_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per story, ten further search words that mark its articles and posts."""
+    return search.marking_words(_current(spark, tables_dir))
+
+
+def articles_behind_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each stored post, the latest press coverage of its story that it followed."""
+    return coverage.articles_behind_posts(_current(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) for the jobs above, over the tables registered as
 # views under their names.  Tests compare each job with its SQL.
 CURRENT_ITEMS_CTE = """

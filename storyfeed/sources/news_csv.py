@@ -49,7 +49,7 @@ def file_names(folder: str) -> list[str]:
 
 
 def file_layouts(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
-    """File names by header.  Only the first record of each file is read; a file without one is left out."""
+    """File names by header: the first record that isn't an empty line.  A file without one is left out."""
     ship_package(spark)
 
     def first_records(batches):
@@ -64,7 +64,7 @@ def file_layouts(spark: SparkSession, folder: str, names: Sequence[str]) -> dict
             for name in batch["name"]:
                 with filesystem.open_input_stream(f"{base}/{name}") as handle:
                     text = io.TextIOWrapper(io.BufferedReader(handle), "utf-8-sig", errors="replace", newline="")
-                    headers.append(next(csv.reader(text), []))
+                    headers.append(next(filter(None, csv.reader(text)), []))
             yield pd.DataFrame({"name": list(batch["name"]), "header": headers})
 
     if not names:
