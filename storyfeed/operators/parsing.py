@@ -2,12 +2,15 @@
 
 Every function takes and returns a DataFrame and works the same on a batch
 and on a stream.  Messages keep ``partition`` and ``offset`` throughout, so
-that later steps can tell which copy of a repeated item is the newest.  Each
-payload is parsed once per row (see ``compute_once``).
+that later steps can tell which copy of a repeated item is the newest, and
+any further message columns that the caller names in ``carry``.  Each payload
+is parsed once per row (see ``compute_once``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,31 +36,31 @@ def route(messages: DataFrame, pattern: str) -> DataFrame:
     return messages.where(F.col("topic").rlike(pattern))
 
 
-def decode(messages: DataFrame) -> DataFrame:
+def decode(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """topic, partition, offset and the payload as UTF-8 text."""
-    return messages.select("topic", "partition", "offset", payload_text("value").alias("value"))
+    return messages.select("topic", *POSITION, *carry, payload_text("value").alias("value"))
 
 
-def parse_news(decoded: DataFrame) -> DataFrame:
+def parse_news(decoded: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """partition, offset and the nine typed article fields of each payload."""
-    parsed = compute_once(decoded.select(*POSITION, "value"), _j=news_json(F.col("value")))
-    return parsed.select(*POSITION, *news_fields(F.col("_j")))
+    parsed = compute_once(decoded.select(*POSITION, *carry, "value"), _j=news_json(F.col("value")))
+    return parsed.select(*POSITION, *carry, *news_fields(F.col("_j")))
 
 
-def flatten_news(decoded: DataFrame, compat: bool = False) -> DataFrame:
+def flatten_news(decoded: DataFrame, compat: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Article columns with topic 'news'.
 
     A legacy consumer aliased the month as ``url`` and dropped the real url;
     ``compat=True`` keeps that projection.
     """
-    parsed = parse_news(decoded).withColumn("topic", F.lit("news"))
+    parsed = parse_news(decoded, carry).withColumn("topic", F.lit("news"))
     if compat:
         return parsed.select(
-            *POSITION, "id", "date", "topic", "title", "publication", "author", "year",
+            *POSITION, *carry, "id", "date", "topic", "title", "publication", "author", "year",
             F.col("month").alias("url"), "content",
         )
     return parsed.select(
-        *POSITION, "id", "date", "topic", "title", "publication", "author", "year", "month", "url", "content"
+        *POSITION, *carry, "id", "date", "topic", "title", "publication", "author", "year", "month", "url", "content"
     )
 
 
@@ -90,16 +93,17 @@ def flatten_post(decoded: DataFrame) -> DataFrame:
     )
 
 
-def flatten_user(decoded: DataFrame, with_hashtags: bool = False) -> DataFrame:
+def flatten_user(decoded: DataFrame, with_hashtags: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Post rows with the author's fields lifted out; entities are dropped.
 
     The post and its author object are parsed in one pass.
     """
-    parsed = compute_once(decoded.select(*POSITION, "value"), _j=object_fields(F.col("value"), POST_WITH_USER_DDL))
+    parsed = compute_once(decoded.select(*POSITION, *carry, "value"), _j=object_fields(F.col("value"), POST_WITH_USER_DDL))
     j = F.col("_j")
     user = dict(zip(["user_id", "name", "friend_count", "verified", "followers_count"], user_fields(j["user"])))
     cols = [
         *POSITION,
+        *carry,
         user["user_id"],
         string_value(j["created_at"]).alias("date"),
         F.lit("twitter").alias("topic"),

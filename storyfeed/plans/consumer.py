@@ -44,23 +44,26 @@ def tagged_news(
     year: int = DEFAULT_PERIOD[0],
     months: Sequence[int] = DEFAULT_PERIOD[1],
     compat: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The news branch: route, decode, parse, period filter, flatten, tag, keep tagged.
 
     The period filter runs on the parsed month before any projection, so the
     real url and month both survive.
     """
-    news = flatten_news(decode(route(messages, "news")))
+    news = flatten_news(decode(route(messages, "news"), carry), carry=carry)
     news = filter_period(news, year, months, compat=compat)
     return keep_tagged(tag(news, "content", phrases, compat=compat), phrases)
 
 
-def tagged_posts(messages: DataFrame, phrases: Sequence[str], compat: bool = False, with_hashtags: bool = False) -> DataFrame:
+def tagged_posts(
+    messages: DataFrame, phrases: Sequence[str], compat: bool = False, with_hashtags: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
     """The post branch: route, decode, parse post and author, tag, keep tagged.
 
     ``post_id`` is the post's own id and ``user_id`` its author's.
     """
-    posts = flatten_user(decode(route(messages, "twitter")), with_hashtags=with_hashtags)
+    posts = flatten_user(decode(route(messages, "twitter"), carry), with_hashtags, carry)
     return keep_tagged(tag(posts, "text", phrases, compat=compat), phrases)
 
 

@@ -135,6 +135,12 @@ def start_keyword_counts(
     posts = consumer.tagged_posts(messages, phrases).select("keyword", "topic")
     counts = news.unionByName(posts).groupBy("keyword", "topic").agg(F.count("*").alias("rows"))
 
+    return start_counts(counts, output, checkpoint, available_now)
+
+
+def start_counts(counts: DataFrame, output: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Write the counts that each micro-batch changes as that batch's rows; a replay replaces them."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
