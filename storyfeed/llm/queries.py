@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyfeed.llm import language_id, lm_scoring, mixing, near_dedup, packing, quality_rules, token_counts, topk_search, warc
+from storyfeed.llm import decontamination, language_id, lm_scoring, mixing, near_dedup, packing, quality_rules, token_counts, topk_search, warc
 from storyfeed.session import scratch_path, table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -88,6 +88,16 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold passages of the benchmark, and of which of its items?"""
+    found = decontamination.find_leaks(_documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")))
+    n_hit = decontamination.words_hit()
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"), "spans",
+    )
+
+
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document go into a mix of sources by weight?"""
     mixed = mixing.mix(_documents(spark, tables_dir))
