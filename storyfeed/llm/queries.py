@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyfeed.llm import decontamination, language_id, lm_scoring, mixing, near_dedup, packing, quality_rules, token_counts, topk_search, warc
+from storyfeed.llm import decontamination, language_id, lm_scoring, mixing, near_dedup, packing, quality_rules, token_counts, topk_search, warc, whitening
 from storyfeed.session import scratch_path, table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -42,6 +42,14 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topk_search.search(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along its four main components, components in steps of 1/256."""
+    embeddings = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return whitening.whiten(embeddings.where(F.col("embedding").isNotNull() & ~odd).select("vec_id", vector.alias("vector")))
+
+
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How predictable is each document, given all the others?"""
     return lm_scoring.score(_documents(spark, tables_dir))
