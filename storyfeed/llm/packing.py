@@ -67,7 +67,8 @@ class WordEncoder(dict):
     For tokenizers that drop white space, a text's ids are those of its words
     one after another, so every word is encoded once and then looked up.  If
     the tokenizer also ignores case and cuts between letters and punctuation,
-    ``Word,`` is looked up as ``word`` and ``,``.
+    ``Word,`` is looked up as ``word`` and ``,``.  That holds for ASCII letters
+    only: others may end in a mark once lowered, which joins the punctuation.
     """
 
     MOST_WORDS = 1 << 19
@@ -94,7 +95,7 @@ class WordEncoder(dict):
         stem = word.rstrip(self.PUNCTUATION)
         if not self.folds:
             ids = self._encode(word)
-        elif stem != word and stem[-1:].isalpha():
+        elif stem != word and stem[-1:].isascii() and stem[-1:].isalpha():
             ids = self[stem] + self[word[len(stem) :]]
         elif word.isascii() and word.isalpha():
             small = word.lower()

@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -92,6 +93,21 @@ def test_packed_pieces_hold_every_token_once(docs, texts):
     assert sum(p.length for p in pieces) > 0.95 * packing.SEQUENCE_LENGTH * len(by_sequence)
 
 
+def test_words_have_the_ids_that_the_tokenizer_gives_them():
+    # Made-up strings of letters that change when lowered, marks, punctuation and control strings.
+    make = random.Random(6)
+    parts = ["İ", "ı", "ß", "Σ", "ﬁ", "K", "Å", "é", "\u0307", "\u0301", "a", "B", "zoo", "9", ".", ",", "!?", ";", "|", "-", " ", "\n", "\t", "</s>", "<s>", "[CLS]", "[SEP]", "漢", "😀"]
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as f:
+        encode = packing.WordEncoder(f.read())
+    for text in ["İ.", "x İ, y", *("".join(make.choices(parts, k=make.randrange(1, 9))) for _ in range(40000))]:
+        assert encode(text) == encode._encode(text), repr(text)
+
+
+def test_no_documents_give_no_sequences(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert packing.pack(packing.tokenize(none, tokenizer("word_bpe_49k.json"))).count() == 0
+
+
 def test_packed_sequences_can_be_read_as_tokens(spark, docs, texts):
     library, found = Tokenizer.from_file(tokenizer("word_bpe_49k.json")), defaultdict(list)
     for p in corpus_pipeline.pack_sequences(spark, docs, "").collect():
