@@ -6,12 +6,14 @@ with the greatest batch_id, then offset, taken whole.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storyfeed.operators import coverage, feed, reports, search, store
 from storyfeed.session import scratch_path, spread, table_path
 from storyfeed.sources import search_index
-from storyfeed.sources.item_store import read_items, write_store
+from storyfeed.sources.item_store import read_items, retire_keywords, write_store
 from storyfeed.sources.topics import read_story_phrases
 
 DEFAULT_KEYWORD = "Tarnmoor Flood"
@@ -111,17 +113,14 @@ def store_as_of_batch(spark: SparkSession, tables_dir: str, batch: int = 50) ->
     return store.as_of(_raw(spark, tables_dir), batch).select(*store.item_columns(_raw(spark, tables_dir)).columns, "batch_id")
 
 
-def purge_retired_keywords(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
-    """The store without items filed under keywords that are no longer story phrases.
+def purge_retired_keywords(spark: SparkSession, store_path: str, phrases: Sequence[str]) -> DataFrame:
+    """Remove from a store what is filed under keywords that are no longer story phrases; return the rest.
 
-    The purged store is written to a new location partitioned by keyword;
-    only partitions of current phrases are written.
+    Only the removed keywords are written, as markers.
     """
-    phrases = _phrases(spark, tables_dir).all
-    kept = store.item_columns(feed.lookup_many(_current(spark, tables_dir), phrases))
-    store_path = store_path or scratch_path(spark, "purged-store")
-    write_store(kept, store_path)
-    return read_items(spark, store_path).select(*store.item_columns(kept).columns)
+    filed = [r["keyword"] for r in read_items(spark, store_path).select("keyword").distinct().collect()]
+    retire_keywords(spark, store_path, [keyword for keyword in filed if keyword not in set(phrases)])
+    return store.item_columns(store.resolve(read_items(spark, store_path)))
 
 
 def retag_store_items(spark: SparkSession, tables_dir: str) -> DataFrame:

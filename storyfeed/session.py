@@ -72,6 +72,31 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file on any file system Hadoop can reach."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hadoop_path)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def read_texts(spark: SparkSession, folder: str) -> list[str]:
+    """The contents of the small files directly in ``folder``, by name; none if there is no such folder."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    texts = []
+    for status in sorted(fs.listStatus(hadoop_path) if fs.exists(hadoop_path) else [], key=lambda s: s.getPath().getName()):
+        stream = fs.open(status.getPath())
+        try:
+            texts.append(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+    return texts
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

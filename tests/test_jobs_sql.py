@@ -11,7 +11,7 @@ JOBS = {
         "keyword_coverage_by_source", "keyword_coverage_by_outlet", "keyword_daily_volume", "story_overlap_days",
         "first_coverage_per_keyword", "feed_view", "keyword_feed_from_store", "lookup_keyword",
         "feeds_for_all_topics", "menu_keyword_feeds", "feed_page", "interleaved_outlet_feed",
-        "upsert_items_compat", "store_as_of_batch", "purge_retired_keywords", "retag_store_items",
+        "upsert_items_compat", "store_as_of_batch", "retag_store_items",
         "item_store_compaction", "keyword_outlet_share", "outlet_first_coverage",
     ],
     message_jobs: [

@@ -1,11 +1,19 @@
 """Item store: whole-row replacement, idempotent batches, merged schemas, pruning."""
 
+import json
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from storyfeed.operators import store
 from storyfeed.operators.feed import feed_page, feed_view, lookup
 from storyfeed.plans.message_jobs import upsert_items
-from storyfeed.sources.item_store import read_items, write_batch
+from storyfeed.plans.store_jobs import PURGE_RETIRED_KEYWORDS_SQL, purge_retired_keywords
+from storyfeed.sources.item_store import read_items, retire_keywords, store_schema, write_batch, write_store
+from storyfeed.sources.topics import read_story_phrases
+from tests.conftest import duck
+from tests.helpers import as_bag
 
 SCHEMA = "keyword string, topic string, id bigint, date string, title string, publication string, author string, content string, partition int, offset bigint"
 
@@ -86,3 +94,38 @@ def test_a_replayed_batch_leaves_no_old_keyword(spark, scratch):
 def test_upsert_runs_again_at_the_same_path(spark, tables_dir, scratch):
     first, second = ({tuple(r) for r in upsert_items(spark, tables_dir, f"{scratch}/store").collect()} for _ in range(2))
     assert first and first == second
+
+
+def data_files(path):
+    return {f: os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_a_purge_writes_retired_keywords_only(spark, data_root, scratch, tables):
+    path = f"{scratch}/store"
+    write_store(spark.read.parquet(f"{data_root}/{tables}/item_store.parquet"), path)
+    before, phrases = data_files(path), read_story_phrases(spark, f"{data_root}/{tables}/story_topics.parquet").all
+    left = purge_retired_keywords(spark, path, phrases)
+    assert as_bag(left.collect()) == as_bag(duck(f"{data_root}/{tables}").execute(PURGE_RETIRED_KEYWORDS_SQL).fetchall())
+    assert data_files(path) == before
+    (marker,) = (name for name in os.listdir(f"{path}/_retired") if name.endswith(".json"))
+    with open(f"{path}/_retired/{marker}", encoding="utf-8") as f:
+        assert list(json.load(f)) == ["Dockside Fire"]
+
+
+def test_a_retired_keyword_can_come_back(spark, scratch):
+    path, row = f"{scratch}/store", ("news", 1, None, None, None, None, "a", 0, 1)
+    write_batch(spark.createDataFrame([("old", *row), ("kept", *row)], SCHEMA), path, 0)
+    retire_keywords(spark, path, ["old", "unknown"])
+    assert [r.keyword for r in read_items(spark, path).collect()] == ["kept"]
+    write_batch(spark.createDataFrame([("old", *row)], SCHEMA), path, 1)
+    assert sorted((r.keyword, r.batch_id) for r in read_items(spark, path).collect()) == [("kept", 0), ("old", 1)]
+
+
+def test_a_written_store_tells_its_schema_without_its_files(spark, scratch):
+    path, row = f"{scratch}/store", ("k", "news", 1, None, None, None, None, "a", 0, 1)
+    write_batch(spark.createDataFrame([row], SCHEMA), path, 0)
+    write_batch(spark.createDataFrame([(*row, "en")], SCHEMA + ", lang string"), path, 1)
+    known = store_schema(spark, path)
+    inferred = spark.read.option("mergeSchema", "true").parquet(path).schema
+    assert {f.name: f.dataType.simpleString() for f in known} == {f.name: f.dataType.simpleString() for f in inferred} | {"batch_id": "bigint"}
