@@ -1,10 +1,13 @@
 """Tagging: earliest exact occurrence, ties to the earlier phrase."""
 
+import random
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from storyfeed.functions.tagging import all_phrases, first_phrase, regex_first_match
+from storyfeed.functions.tagging import all_phrases, first_of_many, first_phrase, regex_first_match
+from storyfeed.sources.topics import read_story_phrases
 
 DEFAULT = [
     "2019 harbor council election", "crane collapses at pier", "N.W.-Valdora corridor",
@@ -73,3 +76,26 @@ def test_all_phrases_lists_every_phrase_in_order(spark):
     df = spark.createDataFrame([("Tarnmoor Flood and evacuees of the Tarnmoor Flood, 12th Governor",), ("none",)], "t string")
     got = [r.k for r in df.select(all_phrases(F.col("t"), DEFAULT).alias("k")).collect()]
     assert got == [["evacuees of the Tarnmoor Flood", "Tarnmoor Flood", "12th Governor"], []]
+
+
+def test_thousands_of_phrases(spark):
+    # Made-up phrases of few letters, so that many overlap or begin alike, and texts full of them.
+    make = random.Random(8)
+    letters = ["a", "b", "c", ".", " ", "(", "é", "😀"]
+    phrases = list(dict.fromkeys("".join(make.choices(letters, k=make.randrange(4, 9))) for _ in range(10000)))
+    texts = ["".join(make.choices(letters, k=make.randrange(60))) for _ in range(500)] + ["", None]
+
+    def first(text):
+        found = [(text.index(p), i, p) for i, p in enumerate(phrases) if p in text]
+        return min(found)[2] if found else ""
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select("t", first_phrase(F.col("t"), phrases).alias("k")).collect()
+    assert len(phrases) > 9000 and [r.k for r in rows] == [t if t is None else first(t) for t in texts]
+
+
+def test_few_and_many_phrases_agree(spark, tables_dir):
+    phrases = read_story_phrases(spark, f"{tables_dir}/story_topics.parquet").all
+    text = F.col("content")
+    differ = spark.read.parquet(f"{tables_dir}/item_store.parquet").where(~first_phrase(text, phrases).eqNullSafe(first_of_many(text, phrases)))
+    assert differ.count() == 0
