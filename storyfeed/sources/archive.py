@@ -1,17 +1,12 @@
 """Post archives: folders of JSON-lines objects at any depth.
 
 Objects whose name ends in the suffix (``.json``) count at any depth, names
-beginning with ``_`` or ``.`` included.  The archive is listed with Arrow's
-file system layer, one Spark task per group of top-level folders; Spark's
-own listing would hide such names and lists one folder at a time on the
-driver.
-
-Objects up to ``WHOLE_OBJECT_BYTES`` (the usual archive object: one minute of
-posts) are read whole inside tasks and split into lines there: one pass over
-the listing, no shuffle.  Larger objects are read with Spark's text source,
-which splits them across tasks so that a hot object does not land in one
-task; each line's position in its object is recovered from the split it came
-from.
+beginning with ``_`` or ``.`` included.  The archive is listed and read with
+Arrow's file system layer inside tasks; Spark's own listing would hide such
+names and lists one folder at a time on the driver.
+
+Objects are read in ranges of at most ``RANGE_BYTES``, so a hot object is
+spread over many tasks.  A line belongs to the range in which it starts.
 """
 
 from __future__ import annotations
@@ -27,12 +22,10 @@ from storyfeed.session import cut_lineage, ship_package
 
 LISTING_SCHEMA = "path string, object_key string, size bigint"
 LINES_SCHEMA = "object_key string, line_index bigint, line string"
-_LINE_BREAK = re.compile(r"\r\n|\r|\n")
-# Objects up to this size are read whole, one row per object; larger ones
-# are read in splits so that a hot object is spread over many tasks.
-WHOLE_OBJECT_BYTES = 8 * 1024 * 1024
-# A path component Spark's own listing skips.
-HIDDEN_NAME_PATTERN = r"(^|/)[_.]"
+RANGE_BYTES = 8 * 1024 * 1024
+_LINE_BREAK = re.compile(rb"\r\n|\r|\n")
+# Folders per core from which on tasks list whole trees.
+FOLDERS_PER_CORE = 8
 
 
 def _arrow_path(path: str) -> str:
@@ -67,127 +60,73 @@ def list_objects(spark: SparkSession, root: str, suffix: str = ".json") -> DataF
     from pyarrow import fs as pafs
 
     ship_package(spark)
-    filesystem, base = arrow_filesystem(root)
-    top = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
-    entries = [(info.path, info.type == pafs.FileType.Directory) for info in top]
-    seeds = spark.createDataFrame(entries or [("", False)], "entry string, is_dir boolean").where(F.col("entry") != "")
-
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as task_fs
-
-        task_filesystem, task_base = arrow_filesystem(root)
-        for batch in batches:
-            found = []
-            for entry, is_dir in zip(batch["entry"], batch["is_dir"]):
-                infos = (
-                    task_filesystem.get_file_info(task_fs.FileSelector(entry, recursive=True))
-                    if is_dir
-                    else task_filesystem.get_file_info([entry])
-                )
-                for info in infos:
-                    if info.type == task_fs.FileType.File and info.base_name.endswith(suffix):
-                        found.append((info.path, info.path[len(task_base) + 1:], info.size))
-            yield pd.DataFrame(found, columns=["path", "object_key", "size"])
-
-    # Top-level entries spread over at most two tasks per core.
-    tasks = max(1, min(len(entries), spark.sparkContext.defaultParallelism * 2))
-    return seeds.repartition(tasks).mapInPandas(walk, LISTING_SCHEMA)
-
-
-def _qualified(spark: SparkSession, root: str) -> str:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(path).toString().rstrip("/")
-
-
-def qualified_root(spark: SparkSession, root: str) -> str:
-    """The archive root as Spark writes it in file paths."""
-    return _qualified(spark, root)
-
-
-def read_visible_lines(spark: SparkSession, root: str, suffix: str = ".json", streaming: bool = False) -> DataFrame:
-    """Raw lines of the objects Spark's own listing sees, with their file metadata."""
-    reader = (spark.readStream if streaming else spark.read).option("recursiveFileLookup", "true")
-    return reader.option("pathGlobFilter", f"*{suffix}").text(root).select("value", "_metadata")
-
-
-def index_lines(lines: DataFrame, prefix: str) -> DataFrame:
-    """object_key, line_index and line for a batch of text-source lines.
-
-    Lines of one split are consecutive within its task, so a line's index is
-    the number of lines in earlier splits of its object plus its place in its
-    split.  The split table has one row per split, never one per line.
-    """
-    prefix = prefix.rstrip("/") + "/"
-    lines = lines.select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_rid"),
-        F.col("value").alias("line"),
-    )
-    splits = lines.groupBy("_path", "_block").agg(F.min("_rid").alias("_first"), F.count("*").alias("_n"))
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return lines.join(splits, ["_path", "_block"]).select(
-        _relative(decoded_path(F.col("_path")), prefix).alias("object_key"),
-        (F.col("_before") + F.col("_rid") - F.col("_first")).alias("line_index"),
-        "line",
-    )
-
-
-def relative_key(path: F.Column, prefix: str) -> F.Column:
-    """An object's key: its path relative to the archive root."""
-    return _relative(path, prefix)
-
-
-def _relative(path: F.Column, prefix: str) -> F.Column:
-    prefix = prefix.rstrip("/") + "/"
-    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
-
-
-def large_object_lines(spark: SparkSession, root: str, suffix: str = ".json", limit: int = WHOLE_OBJECT_BYTES) -> DataFrame:
-    """Lines of objects above ``limit`` bytes, read split across tasks."""
-    lines = read_visible_lines(spark, root, suffix).where(F.col("_metadata.file_size") > F.lit(limit))
-    return index_lines(lines, _qualified(spark, root))
-
-
-def split_read_lines(spark: SparkSession, paths: list[str], root: str) -> DataFrame:
-    """Lines of the named objects, read split across tasks."""
-    lines = spark.read.text(paths).select("value", "_metadata")
-    return index_lines(lines, _qualified(spark, root))
-
-
-def hidden_objects(listing: DataFrame) -> DataFrame:
-    """Objects of a listing that Spark's own listing would skip."""
-    return listing.where(F.col("object_key").rlike(HIDDEN_NAME_PATTERN))
-
-
-def read_whole_objects(objects: DataFrame, root: str) -> DataFrame:
-    """Lines of the listed objects, each object read whole inside a task by Arrow.
-
-    Objects are spread over tasks by path; a task holds one object at a time.
-    """
-    spark = objects.sparkSession
-    ship_package(spark)
-    tasks = spark.sparkContext.defaultParallelism * 2
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, _ = arrow_filesystem(root)
-        for batch in batches:
-            rows = []
-            for path, key in zip(batch["path"], batch["object_key"]):
-                with filesystem.open_input_stream(_arrow_path(path)) as handle:
-                    text = handle.read().decode("utf-8", errors="replace")
-                parts = _LINE_BREAK.split(text)
-                if parts and parts[-1] == "":
-                    parts.pop()
-                rows.extend((key, i, line) for i, line in enumerate(parts))
-                if len(rows) >= 10_000:
-                    yield pd.DataFrame(rows, columns=["object_key", "line_index", "line"])
-                    rows = []
-            yield pd.DataFrame(rows, columns=["object_key", "line_index", "line"])
-
-    return objects.select("path", "object_key").repartition(tasks, "path").mapInPandas(read, LINES_SCHEMA)
+    cores = spark.sparkContext.defaultParallelism
+    _, base = arrow_filesystem(root)
+
+    def walk(entries: DataFrame, recursive: bool) -> DataFrame:
+        """What lies in each of the folders: matching objects and, unless ``recursive``, folders."""
+
+        def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            from pyarrow import fs
+
+            filesystem, _ = arrow_filesystem(root)
+            for batch in batches:
+                found = []
+                for folder in batch["path"]:
+                    for info in filesystem.get_file_info(fs.FileSelector(folder, recursive=recursive)):
+                        is_dir = info.type == fs.FileType.Directory
+                        if is_dir and not recursive or info.type == fs.FileType.File and info.base_name.endswith(suffix):
+                            found.append((info.path, info.path[len(base) + 1 :], None if is_dir else info.size))
+                yield pd.DataFrame(found, columns=["path", "object_key", "size"]).astype({"size": "Int64"})
+
+        return entries.mapInPandas(look, LISTING_SCHEMA)
+
+    folders, objects = spark.createDataFrame([(base,)], "path string"), None
+    known = 1
+    # Narrow trees are opened level by level, until there are enough folders for all cores.
+    while 0 < known < cores * FOLDERS_PER_CORE:
+        level = cut_lineage(walk(folders.repartition(min(known, 2 * cores), "path"), recursive=False))
+        here = level.where(F.col("size").isNotNull())
+        objects = here if objects is None else objects.unionByName(here)
+        folders = level.where(F.col("size").isNull()).select("path")
+        known = folders.count()
+    if known:
+        deeper = walk(folders.repartition(2 * cores, "path"), recursive=True)
+        objects = deeper if objects is None else objects.unionByName(deeper)
+    return objects
+
+
+def _line_starts(handle, size: int, start: int, end: int) -> Iterator[bytes]:
+    """The lines of an object that start in ``[start, end)``, without their line breaks."""
+    at = max(start - 1, 0)
+    handle.seek(at)
+    data = handle.read(end - at)
+
+    def more() -> bytes:
+        return handle.read(1 << 16)
+
+    def line_break(search_from: int):
+        """The next line break, reading on until it is whole."""
+        nonlocal data
+        while True:
+            found = _LINE_BREAK.search(data, search_from)
+            if found and (found.end() < len(data) or found.group() != b"\r"):
+                return found
+            further = more()
+            if not further:
+                return found
+            search_from = max(search_from, found.start() if found else len(data) - 1)
+            data += further
+
+    place = 0
+    if start:
+        # A line that began earlier belongs to the range before, even if it ends just here.
+        found = line_break(0)
+        place = found.end() if found else len(data)
+    while at + place < min(end, size):
+        found = line_break(place)
+        yield data[place : found.start() if found else len(data)]
+        place = found.end() if found else len(data)
 
 
 def read_lines(
@@ -195,20 +134,48 @@ def read_lines(
     root: str,
     suffix: str = ".json",
     listing: DataFrame | None = None,
-    whole_object_bytes: int = WHOLE_OBJECT_BYTES,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Every line of every matching object: object_key, line_index (0-based), line.
 
     Lines are returned as stored: no trimming, no escape decoding, empty and
-    broken lines included.
+    broken lines included.  Objects of several ranges are read twice: first
+    their lines are counted, so that each range knows the index of its first.
     """
     if listing is None:
         listing = cut_lineage(list_objects(spark, root, suffix))
-    size, hidden = F.col("size"), F.col("object_key").rlike(HIDDEN_NAME_PATTERN)
-    whole = read_whole_objects(listing.where((size <= F.lit(whole_object_bytes)) | hidden), root)
-    if listing.where((size > F.lit(whole_object_bytes)) & ~hidden).limit(1).count() == 0:
-        return whole
-    return whole.unionByName(large_object_lines(spark, root, suffix, whole_object_bytes))
+    ship_package(spark)
+    starts = F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(range_bytes).cast("bigint"))
+    ranges = listing.select("path", "object_key", "size", F.explode(starts).alias("start"))
+    tasks = spark.sparkContext.defaultParallelism * 2
+
+    def lines_of(row) -> Iterator[bytes]:
+        filesystem, _ = arrow_filesystem(root)
+        with filesystem.open_input_file(_arrow_path(row.path)) as handle:
+            yield from _line_starts(handle, row.size, row.start, min(row.start + range_bytes, row.size))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(lines=[sum(1 for _ in lines_of(row)) for row in batch.itertuples()])
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for row in batch.itertuples():
+                for i, line in enumerate(lines_of(row), row.first):
+                    rows.append((row.object_key, i, line.decode("utf-8", errors="replace")))
+                    if len(rows) >= 10_000:
+                        yield pd.DataFrame(rows, columns=["object_key", "line_index", "line"])
+                        rows = []
+            yield pd.DataFrame(rows, columns=["object_key", "line_index", "line"])
+
+    schema = "path string, object_key string, size bigint, start bigint"
+    several = F.col("size") > range_bytes
+    counted = ranges.where(several).repartition(tasks, "path", "start").mapInPandas(count, f"{schema}, lines bigint")
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    long = counted.withColumn("first", F.coalesce(F.sum("lines").over(earlier), F.lit(0))).drop("lines")
+    placed = ranges.where(~several).withColumn("first", F.lit(0).cast("bigint")).unionByName(long)
+    return placed.repartition(tasks, "path", "start").mapInPandas(read, LINES_SCHEMA)
 
 
 def object_line_counts(spark: SparkSession, root: str, suffix: str = ".json") -> DataFrame:

@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storyfeed.schemas import MESSAGE_SCHEMA
-from storyfeed.session import is_file, path_exists
+from storyfeed.session import is_file, path_exists, read_texts, write_text
 
 DEFAULT_TOPICS = ("news", "twitter")
+# Where a log notes the next offset of each topic, and what it says while an append is under way.
+OFFSETS, UNFINISHED = "_offsets", "unfinished"
 
 
 def read_messages(
@@ -70,8 +72,12 @@ def header(name: str) -> Column:
 
 
 def _next_offset(spark: SparkSession, log: str, topic: str) -> int:
+    """The offset that continues a topic: as its last append left it, else from the messages themselves."""
     if not path_exists(spark, log):
         return 0
+    noted = read_texts(spark, f"{log}/{OFFSETS}/{topic}")
+    if noted and noted[0] != UNFINISHED:
+        return int(noted[0])
     top = spark.read.schema(MESSAGE_SCHEMA).parquet(log).where(F.col("topic") == topic).agg(F.max("offset")).first()[0]
     return 0 if top is None else int(top) + 1
 
@@ -91,7 +97,8 @@ def publish(
     ``value`` becomes the UTF-8 payload; the named ``headers`` columns travel
     as message headers.  Offsets continue after the topic's last offset and
     grow in write order within each partition; earlier messages are never
-    rewritten.
+    rewritten.  Where the next append goes on is noted beside the log; only
+    after an append that broke off is the topic searched for its last offset.
 
     With ``format="kafka"`` the ``options`` name the brokers, which assign
     partitions and offsets; ``log`` and ``num_partitions`` play no part.
@@ -116,4 +123,9 @@ def publish(
         value_col.cast("binary").alias("value"),
         header_col.alias("headers"),
     )
+    note, written = f"{log}/{OFFSETS}/{topic}/next", Observation()
+    write_text(records.sparkSession, note, UNFINISHED)
+    messages = messages.observe(written, F.max("offset").alias("last"))
     messages.write.mode("append").options(**options).partitionBy("topic").parquet(log)
+    last = written.get["last"]
+    write_text(records.sparkSession, note, str(base if last is None else last + 1))

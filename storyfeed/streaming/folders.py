@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storyfeed.plans.ingest import archive_messages, news_messages
-from storyfeed.session import cut_lineage, path_exists
+from storyfeed.session import cut_lineage, path_exists, ship_package
 from storyfeed.sources import archive, news_csv
+from storyfeed.sources.archive_objects import ArchiveObjects
 from storyfeed.sources.message_log import header, publish, read_messages
 
 
@@ -52,8 +53,6 @@ def _not_published(messages: DataFrame, log: str, topic: str, position: tuple[st
     return messages.join(cut_lineage(known.join(messages.select(name).distinct(), name, "left_semi")), [name, line], "left_anti")
 
 
-# Hidden-name objects handled, by the micro-batch that handled them.
-SEEN_SCHEMA = "object_key string, batch_id bigint"
 # Columns of Spark's binary file source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -94,56 +93,24 @@ def start_news_folder_stream(
 
 
 def start_archive_stream(
-    spark: SparkSession,
-    root: str,
-    log: str,
-    quarantine: str,
-    checkpoint: str,
-    suffix: str = ".json",
-    available_now: bool = False,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, root: str, log: str, quarantine: str, checkpoint: str, suffix: str = ".json", available_now: bool = False
 ) -> StreamingQuery:
     """Publish the JSON object lines of each archive object arriving under ``root``.
 
-    The stream watches for new objects (paths and sizes only, no content);
-    each micro-batch then reads its objects: small ones whole inside tasks,
-    large ones split across tasks.  Objects with names Spark's listing skips
-    (leading ``_`` or ``.``) are found by listing the archive in each
-    micro-batch; the ones handled are recorded next to the checkpoint, per
-    batch, so a replayed batch handles the same ones again.
+    The stream delivers the places of new objects, whatever their names (see
+    ``sources.archive_objects``); each micro-batch then reads them in ranges
+    inside tasks.
     """
-    spark = _listing_session(spark)
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", f"*{suffix}")
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    objects = reader.load(root).select("path", "length")
-    prefix = archive.qualified_root(spark, root)
-    seen_path = f"{checkpoint.rstrip('/')}-hidden-objects"
+    ship_package(spark)
+    spark.dataSource.register(ArchiveObjects)
+    ledger = f"{checkpoint.rstrip('/')}-objects"
+    objects = spark.readStream.format(ArchiveObjects.name()).options(root=root, suffix=suffix, ledger=ledger).load()
     first_batch = True
 
     def write(batch: DataFrame, batch_id: int) -> None:
         nonlocal first_batch
         session = batch.sparkSession
-        arrived = batch.select(
-            "path", archive.relative_key(F.col("path"), prefix).alias("object_key"), F.col("length").alias("size")
-        )
-        hidden = archive.hidden_objects(archive.list_objects(session, root, suffix))
-        if path_exists(session, seen_path):
-            seen = session.read.schema(SEEN_SCHEMA).parquet(seen_path)
-            seen = seen.where(F.col("batch_id") < batch_id).select("object_key")
-            hidden = hidden.join(seen, "object_key", "left_anti")
-        todo = cut_lineage(arrived.unionByName(hidden))
-        limit = archive.WHOLE_OBJECT_BYTES
-        lines = archive.read_whole_objects(todo.where(F.col("size") <= limit), root)
-        large = [r.path for r in todo.where(F.col("size") > limit).select("path").collect()]
-        if large:
-            lines = lines.unionByName(archive.split_read_lines(session, large, root))
-        lines = lines.persist()
+        lines = archive.read_lines(session, root, suffix, cut_lineage(batch)).persist()
         try:
             good, bad = archive_messages(lines)
             if first_batch:
@@ -156,14 +123,6 @@ def start_archive_stream(
         finally:
             lines.unpersist()
         first_batch = False
-        (
-            todo.where(F.col("object_key").rlike(archive.HIDDEN_NAME_PATTERN))
-            .select("object_key", F.lit(batch_id).cast("bigint").alias("batch_id"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(seen_path)
-        )
 
     writer = objects.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:

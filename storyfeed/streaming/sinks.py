@@ -1,4 +1,4 @@
-"""Sinks for tagged rows: a console preview and an outside key-value service."""
+"""Sinks for tagged rows: a console preview, a folder of epochs and an outside key-value service."""
 
 from __future__ import annotations
 
@@ -30,13 +30,7 @@ def start_preview(
         try:
             print(f"-------- micro-batch {batch_id} --------")
             batch.show(num_rows, truncate)
-            (
-                batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(output)
-            )
+            _write_epoch(batch, output, batch_id)
         finally:
             batch.unpersist()
 
@@ -46,6 +40,23 @@ def start_preview(
     return writer.start()
 
 
+def _write_epoch(batch: DataFrame, output: str, epoch: int) -> None:
+    """Write a micro-batch into its own folder; if it runs again, the folder is replaced."""
+    batch.drop("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{output}/batch_id={epoch}")
+
+
+def start_item_export(items: DataFrame, output: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Hand every item over once, for a service that loads files: one folder of Parquet files per epoch.
+
+    Executors write their partitions themselves.  A replayed epoch replaces
+    its own folder, so nothing is delivered twice.
+    """
+    writer = items.writeStream.foreachBatch(lambda batch, epoch: _write_epoch(batch, output, epoch)).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 class KeyValueClient(Protocol):
     """What a key-value service client offers the writer."""
 

@@ -5,7 +5,7 @@ import json
 import os
 from functools import partial
 
-from storyfeed.streaming.sinks import ItemWriter, start_item_sink, to_store_item
+from storyfeed.streaming.sinks import ItemWriter, start_item_export, start_item_sink, start_preview, to_store_item
 
 
 class RecordingClient:
@@ -58,3 +58,25 @@ def test_writer_reraises_on_close(scratch):
         pass
     else:
         raise AssertionError("the error was swallowed")
+
+
+def test_a_restart_exports_each_item_once(spark, scratch):
+    source, output, checkpoint = f"{scratch}/rows", f"{scratch}/delivered", f"{scratch}/checkpoint"
+    for first in (0, 10):
+        spark.range(first, first + 10).repartition(2).write.mode("append").parquet(source)
+        stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", "1").parquet(source)
+        query = start_item_export(stream, output, checkpoint, available_now=True)
+        assert query.awaitTermination(300) and query.exception() is None
+    delivered = spark.read.parquet(output)
+    assert sorted(r.id for r in delivered.collect()) == list(range(20)) and delivered.select("batch_id").distinct().count() == 4
+
+
+def test_a_preview_prints_schema_and_first_rows(spark, scratch, capsys):
+    source, output = f"{scratch}/rows", f"{scratch}/previewed"
+    spark.createDataFrame([(k, "a rather long made-up text") for k in range(5)], "id long, text string").coalesce(1).write.parquet(source)
+    stream = spark.readStream.schema("id long, text string").parquet(source)
+    query = start_preview(stream, output, f"{scratch}/checkpoint", num_rows=2, truncate=True, available_now=True)
+    assert query.awaitTermination(300) and query.exception() is None
+    printed = capsys.readouterr().out
+    assert "|-- text: string" in printed and "micro-batch 0" in printed and "only showing top 2 rows" in printed
+    assert "a rather long mad..." in printed and spark.read.parquet(output).count() == 5

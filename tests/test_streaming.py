@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from storyfeed.plans import consumer
-from storyfeed.session import table_path
+from storyfeed.session import table_path, write_text
 from storyfeed.sources.message_log import publish, read_messages
 from storyfeed.sources.topics import read_story_phrases
 from storyfeed.streaming import consumer as stream
@@ -42,6 +42,17 @@ def test_publish_appends_with_increasing_offsets(spark, scratch):
     assert back.where(F.col("key").isNotNull()).count() == 0
 
 
+def test_offsets_go_on_after_a_broken_append(spark, scratch):
+    log, records = f"{scratch}/log", spark.createDataFrame([("x",)] * 6, "value string")
+    publish(records, log, "news")
+    write_text(spark, f"{log}/_offsets/news/next", "unfinished")  # as a lost driver leaves it
+    for _ in range(2):
+        publish(records, log, "news")
+    publish(records.limit(0), log, "news")
+    publish(records, log, "news")
+    assert read_messages(spark, log).select("offset").distinct().count() == 24
+
+
 def test_archive_stream_reads_each_object_once(spark, scratch):
     import os
 
@@ -64,12 +75,17 @@ def test_archive_stream_reads_each_object_once(spark, scratch):
     write("d2/_manifest.json", '{"id": 4}\n[]\n')
     query = start_archive_stream(spark, root, log, quarantine, checkpoint, available_now=True)
     assert query.awaitTermination(300) and query.exception() is None
+    # Then an object with a hidden name arrives alone.
+    write("d3/_x.json", '{"id": 5}')
+    query = start_archive_stream(spark, root, log, quarantine, checkpoint, available_now=True)
+    assert query.awaitTermination(300) and query.exception() is None
     published = sorted((r.object_key, r.line_index, r.value) for r in read_twitter_topic(spark, log).collect())
     assert published == [
         ("d1/00.json", 0, '{"id": 1}'),
         ("d1/00.json", 1, '{"id": 2}'),
         ("d2/01.json", 0, '{"id": 3}'),
         ("d2/_manifest.json", 0, '{"id": 4}'),
+        ("d3/_x.json", 0, '{"id": 5}'),
     ]
     reasons = sorted((r.object_key, r.reason) for r in spark.read.parquet(quarantine).collect())
     assert reasons == [("d1/00.json", "malformed"), ("d2/_manifest.json", "not_object")]
