@@ -129,8 +129,12 @@ def held_out(id_column: Column) -> Column:
 def keep_identified(docs: DataFrame, least: float = 0.3, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text resembles a language that their own labels teach, columns unchanged.
 
-    Goes: text without letters, and text whose nearest language scores under ``least``.
+    Goes: text without letters, and text whose nearest language scores under
+    ``least``.  If no row has a label, there is nothing to compare with, and
+    all text with letters stays.
     """
     profiles = learn_profiles(docs, lang_col, text_col)
+    if not profiles:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     prepare_text_tasks(docs.sparkSession)
     return docs.where(language(F.col(text_col), profiles)["score"] >= least)
