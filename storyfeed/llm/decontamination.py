@@ -25,6 +25,8 @@ IN_WINDOW = WINDOW - GRAM + 1
 REACH = WINDOW - GRAM
 # Benchmark fingerprints that are sent to every task, about 200 bytes each; more are joined by a shuffle.
 MOST_SENT = 200_000
+# Parts into which documents of the same text are dealt.
+PARTS = 16
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # ASCII characters other than letters and digits; capitals are lowered first.
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -142,7 +144,10 @@ def find_leaks(
         F.collect_set("span").alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids")
     )
     counted = texts.select("doc_id", "text_key", F.size(document_words(F.col("text"))).cast("long").alias("n_words"))
-    return counted.join(found.withColumn("spans", _merged("spans")), "text_key", "left").select(
+    # Copies of a text meet the result of that text, which is copied to each of their parts.
+    counted = counted.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"))
+    found = found.withColumn("spans", _merged("spans")).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return counted.join(found, ["text_key", "part"], "left").select(
         "doc_id", "n_words",
         F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>")).alias("spans"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),

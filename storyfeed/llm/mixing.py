@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from storyfeed.session import cut_lineage
 
 MOST_REPEATS = 3
-# Running sums are taken over pieces of about this many rows, then over the pieces.
+# Running sums are taken over pieces of about this many rows, then over blocks of
+# this many pieces, then over the blocks.
 PIECE_ROWS = 2_000
+BLOCK_PIECES = 1_024
 
 
 def count_words(text: Column) -> Column:
@@ -27,16 +29,24 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def running_sum(df: DataFrame, group: Sequence[str], piece: str, order: Sequence[str], value: str, name: str) -> DataFrame:
+def running_sum(
+    df: DataFrame, group: Sequence[str], piece: str, order: Sequence[str], value: str, name: str, levels: int = 2
+) -> DataFrame:
     """Add ``name``: the sum of ``value`` up to each row within its group, ordered by ``piece``, then ``order``.
 
-    ``piece`` cuts each group into stretches that fit in a task, so that a
-    group with most of the rows is still spread over many tasks.
+    ``piece``, a number, cuts each group into stretches that fit in a task, so
+    that a group with most of the rows is still spread over many tasks.  The
+    sums of the pieces are added up in the same way, ``levels`` times in all.
     """
     within = Window.partitionBy(*group, piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy(*group).orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
     totals = df.groupBy(*group, piece).agg(F.sum(value).alias("_sum"))
-    totals = totals.withColumn("_before", F.coalesce(F.sum("_sum").over(before), F.lit(0))).drop("_sum")
+    if levels > 1:
+        totals = totals.withColumn("_block", F.floor(F.col(piece) / BLOCK_PIECES))
+        totals = running_sum(totals, group, "_block", [piece], "_sum", "_up_to", levels - 1)
+        totals = totals.withColumn("_before", F.col("_up_to") - F.col("_sum"))
+    else:
+        totals = totals.withColumn("_before", F.coalesce(F.sum("_sum").over(before), F.lit(0)))
     keys = [*group, piece]
     totals = totals.select(*[F.col(k).alias(f"_{k}") for k in keys], "_before")
     same = F.lit(True)

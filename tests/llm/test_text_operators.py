@@ -68,6 +68,40 @@ def test_language_of_odd_texts(spark):
     assert language_id.Classifier(language_id.learn_profiles(known.limit(0)))("text") == ("und", 0.0)
 
 
+def test_languages_by_the_places_of_their_ngrams(spark, data_root):
+    def grams(text):
+        """Runs of up to three places with a letter in the middle, ordered as the profiles order ties."""
+        c = [0, *(ord(x.lower()[0]) if x.isalpha() else 0 for x in text), 0]
+        found = Counter(-(x << 42) for x in c if x)
+        found.update(-(a << 21 | b) for a, b in zip(c, c[1:]) if a or b)
+        found.update(a << 42 | b << 21 | d for a, b, d in zip(c, c[1:], c[2:]) if b)
+        return found
+
+    def top(counts):
+        return sorted(counts, key=lambda g: (-counts[g], g))[:300]
+
+    table = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text", "lang")
+    docs, counts = table.collect(), defaultdict(Counter)
+    for r in docs:
+        if r.text is not None and r.lang is not None and zlib.crc32(str(r.doc_id).encode()) % 4 != 2:
+            counts[r.lang].update(grams(r.text))
+    ranks = {lang: {g: k for k, g in enumerate(top(own))} for lang, own in counts.items()}
+    found = {r.doc_id: r for r in queries.document_languages(spark, f"{data_root}/sf0.001").collect()}
+    for r in docs:
+        own = top(grams(r.text or ""))
+        away = {lang: sum(abs(rank[g] - k) if g in rank else 300 for k, g in enumerate(own)) for lang, rank in ranks.items()}
+        best = min(sorted(away), key=away.__getitem__) if own else "und"
+        assert found[r.doc_id].lang_pred == best, r.doc_id
+        assert math.isclose(found[r.doc_id].score, 1 - away[best] / (300 * len(own)) if own else 0.0, abs_tol=1e-9)
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in language_id.keep_identified(docs).collect()] == [1]
+    labelled = docs.union(spark.createDataFrame([(4, "some more text", "en")], docs.schema))
+    assert sorted(r.doc_id for r in language_id.keep_identified(labelled).collect()) == [1, 4]
+
+
 def test_token_counts(docs, texts):
     library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     found = {tuple(r) for r in token_counts.count_tokens(docs, tokenizer("byte_bpe_50k.json")).collect()}
@@ -151,6 +185,37 @@ def test_language_model_scores(docs, texts):
     assert lm_scoring.score(docs.limit(0)).count() == 0
 
 
+def test_mix_is_cut_from_fair_queues(spark, monkeypatch):
+    make = random.Random(9)
+    rows = [(k, make.choice(["a", "b", "b", "b", None]), "w " * make.randrange(40)) for k in range(700)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    places = {r.doc_id: r for r in docs.select("doc_id", mixing.count_words(F.col("text")).alias("n"), F.xxhash64(F.lit(0), "doc_id", mixing.count_words(F.col("text"))).alias("place")).collect()}
+    sizes = Counter()
+    for doc_id, source, _ in rows:
+        sizes[source] += places[doc_id].n
+    targets = mixing.share_out(dict(sizes), mixing.cyclic_weights(list(sizes)), sum(sizes.values()))
+    sends = []
+    for source, size in sizes.items():
+        sent = 0
+        for _, doc_id in sorted((places[i].place, i) for i, s, _ in rows if s == source):
+            sent += places[doc_id].n
+            for again in range(min(3, int(targets[source] // size) + 1)):
+                sends.append(((sent - places[doc_id].n / 2 + again * size) / targets[source], source is not None, source or "", doc_id))
+    total, times = 0, Counter()
+    for _, _, _, doc_id in sorted(sends):
+        total += places[doc_id].n
+        if total - places[doc_id].n / 2 <= sum(sizes.values()):
+            times[doc_id] += 1
+    assert {r.doc_id: r.times for r in mixing.mix(docs).collect()} == {i: times[i] for i, _, _ in rows}
+
+
+def test_running_sums_in_pieces_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_PIECES", 3)
+    df = spark.range(200).select("id", (F.col("id") % 2).alias("g"), F.floor(F.col("id") / 7).alias("piece"))
+    found = mixing.running_sum(df, ["g"], "piece", ["id"], "id", "total").collect()
+    assert {r.id: r.total for r in found} == {k: sum(range(k % 2, k + 1, 2)) for k in range(200)}
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(k, "big", "w " * (k % 7 + 1)) for k in range(900)] + [(1000 + k, "small", "w " * 4) for k in range(50)]
     rows += [(2000 + k, None, "w " * 3) for k in range(200)] + [(1, "big", "w w"), (5000, "none", None), (None, "big", "w")]
