@@ -1,10 +1,11 @@
 """Exact search for the highest inner products, by reading sorted lists without random access.
 
 Each dimension has a list of all vectors sorted by their value there.  For a
-query, all lists are read from the end that raises its score.  What has been
-read bounds every vector's score from below and above: an unread value lies
-between the list's far end and the last value read.  Reading stops when only
-a few vectors can still be among the best; their scores are then computed.
+query, all lists are read from the end that raises its score, a step at a
+time.  What has been read bounds every vector's score from below and above: an
+unread value lies between the list's far end and the last value read.  Reading
+stops once no vector that is still unread everywhere can be among the best;
+the final scores of the few that can are then resolved.
 
 Queries are set against all vectors in blocks, so neither side has to fit
 into one task.  The queries of a block read the lists together.
@@ -23,10 +24,10 @@ from storyfeed.session import cut_lineage, ship_package
 
 BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 512
-# Vectors resolved beforehand, for a first lower bound on the k-th best score.
-FIRST = 1024
-# Shares of the lists after which the bounds are compared.
-STOPS = (0.7, 1.0)
+# Shares of the lists after which the bounds are compared; in the end, all is read.
+STOPS = (1 / 16, 1 / 4, 5 / 8)
+# Whole numbers up to this size are exact in the short floating-point format, which is faster.
+EXACT = 1 << 24
 
 
 class SortedLists:
@@ -36,49 +37,63 @@ class SortedLists:
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order].astype(np.int64)
         self.up = np.ascontiguousarray(np.argsort(self.vectors, axis=0, kind="stable").T)
-        self.values = np.take_along_axis(self.vectors.T, self.up, axis=1).astype(np.float64)
+        self.values = np.take_along_axis(self.vectors.T, self.up, axis=1)
 
-    def read(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """All values as known after reading ``depth`` entries from the top, and from the bottom, of each list.
+    def read(self, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All values as known after reading ``depth`` entries of each list, from the top and from the bottom.
 
-        An unread value is as far as the last one read, which it can't pass.
+        For each end there are two tables: one with unread values as far as
+        the last one read, which they can't pass, and one with them at the
+        other end of the list.
         """
-        top, bottom = slice(len(self.ids) - depth, None), slice(0, depth)
-        high = np.repeat(self.values[:, top][:, :1], len(self.ids), axis=1)
-        low = np.repeat(self.values[:, bottom][:, -1:], len(self.ids), axis=1)
-        np.put_along_axis(high, self.up[:, top], self.values[:, top], axis=1)
-        np.put_along_axis(low, self.up[:, bottom], self.values[:, bottom], axis=1)
-        return high, low
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each query, its place and the ids and scores of the ``k`` vectors with the highest inner product.
+        size = len(self.ids)
+        top, bottom = slice(size - depth, None), slice(0, depth)
+        ends = (self.values[:, top][:, :1], self.values[:, :1], top), (self.values[:, bottom][:, -1:], self.values[:, -1:], bottom)
+        tables = []
+        for last_read, other_end, part in ends:
+            for unread in (last_read, other_end):
+                table = np.repeat(unread, size, axis=1)
+                np.put_along_axis(table, self.up[:, part], self.values[:, part], axis=1)
+                tables.append(table)
+        return tuple(tables)
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
+        """For each query, its place, the ids and scores of the ``k`` vectors with the highest inner product,
+        and how many entries of each list were read.
 
         A query doesn't find its own id.  Ties go to the smaller id.
         """
         size = len(self.ids)
-        rising, falling = np.maximum(queries, 0).astype(np.float64), np.minimum(queries, 0).astype(np.float64)
+        largest = int(np.abs(self.vectors).max(initial=0)) * int(np.abs(queries).sum(axis=1).max(initial=0))
+        kind = np.float32 if largest < EXACT else np.float64
+        signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(kind)
         own = query_ids[:, None] == self.ids
-        known = np.where(own[:, :FIRST], -np.inf, (rising + falling) @ self.vectors[:FIRST].T.astype(np.float64))
-        least = _kth(known, k)
-        open_queries = np.arange(len(queries))
-        for share in STOPS:
-            depth = max(1, int(np.ceil(share * size)))
-            high, low = self.read(depth)
-            up, down = rising[open_queries], falling[open_queries]
-            most = np.where(own[open_queries], -np.inf, up @ high + down @ low)
-            # How far a score can be below its upper bound, when none of its values has been read.
-            unsure = up @ (self.values[:, size - depth] - self.values[:, 0]) + down @ (self.values[:, depth - 1] - self.values[:, -1])
-            least[open_queries] = np.maximum(least[open_queries], _kth(most, k) - unsure)
-            able = (most >= least[open_queries, None]) & ~own[open_queries]
-            done = (able.sum(axis=1) <= max(4 * k, size // 4)) | (share == STOPS[-1])
-            for at, few in zip(open_queries[done], able[done]):
-                few = np.flatnonzero(few)
-                scores = self.vectors[few] @ queries[at]
-                best = np.lexsort((self.ids[few], -scores))[:k]
-                yield at, self.ids[few][best], scores[best]
-            open_queries = open_queries[~done]
-            if not len(open_queries):
-                break
+        waiting = np.arange(len(queries))
+        for depth in [int(np.ceil(share * size)) for share in STOPS]:
+            highest, high_known, lowest, low_known = (t.astype(kind) for t in self.read(depth))
+            asked = signed[waiting]
+            least = _kth(np.where(own[waiting], -np.inf, asked @ np.vstack([high_known, low_known])), k)
+            # The score that a vector can have at most if none of its values has been read.
+            unread = asked @ np.concatenate([self.values[:, size - depth], self.values[:, depth - 1]]).astype(kind)
+            settled = unread < least
+            if settled.any():
+                most = asked[settled] @ np.vstack([highest, lowest])
+                able = (most >= least[settled, None]) & ~own[waiting[settled]]
+                few = able.sum(axis=1) <= max(4 * k, size // 4)
+                for at, chosen in zip(waiting[settled][few], able[few]):
+                    chosen = np.flatnonzero(chosen)
+                    yield at, *self._best(chosen, self.vectors[chosen] @ queries[at], k), depth
+                waiting = np.setdiff1d(waiting, waiting[settled][few])
+            if not len(waiting):
+                return
+        scores = np.where(own[waiting], -np.inf, queries[waiting].astype(kind) @ self.vectors.T.astype(kind))
+        for at, row, least in zip(waiting, scores, _kth(scores, k)):
+            chosen = np.flatnonzero((row >= least) & (row > -np.inf))
+            yield at, *self._best(chosen, row[chosen].astype(np.int64), k), size
+
+    def _best(self, chosen: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        best = np.lexsort((self.ids[chosen], -scores))[:k]
+        return self.ids[chosen][best], scores[best]
 
 
 def _kth(scores: np.ndarray, k: int) -> np.ndarray:
@@ -118,7 +133,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         if len(asked) and len(block):
             lists = SortedLists(block["vec_id"].to_numpy(np.int64), np.stack(block["vector"]))
             query_ids = asked["vec_id"].to_numpy(np.int64)
-            for at, ids, scores in lists.search(query_ids, np.stack(asked["vector"]).astype(np.int64), k):
+            for at, ids, scores, _ in lists.search(query_ids, np.stack(asked["vector"]).astype(np.int64), k):
                 found.append(pd.DataFrame({"query_id": query_ids[at], "vec_id": ids, "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 

@@ -48,6 +48,24 @@ def test_search_finds_the_exact_best(spark):
     assert topk_search.search(table.limit(0), table).count() == 0
 
 
+def test_reading_stops_early_on_skewed_vectors():
+    rng = np.random.default_rng(6)
+    vectors = rng.integers(-2, 3, (4000, 8))
+    vectors[rng.choice(4000, 60, replace=False)] += rng.integers(30, 90, (60, 8))  # a few long ones stand out
+    ids = rng.permutation(4000)
+    lists = topk_search.SortedLists(ids, vectors)
+    queries = np.abs(rng.integers(1, 9, (20, 8)))
+    for at, found, scores, depth in lists.search(ids[:20], queries, 10):
+        every = vectors @ queries[at]
+        order = [k for k in np.lexsort((ids, -every)) if ids[k] != ids[at]][:10]
+        assert found.tolist() == ids[order].tolist() and scores.tolist() == every[order].tolist()
+        assert depth == 250  # a sixteenth of each list
+    # Values too large for short floating-point numbers, and fewer vectors than asked for.
+    big = topk_search.SortedLists(np.arange(5), np.array([[1 << 24, 1], [1 << 24, 2], [3, 3], [-(1 << 24), 0], [0, 0]]))
+    ((_, found, scores, _),) = big.search(np.array([9]), np.array([[1, 1]]), 20)
+    assert found.tolist() == [1, 0, 2, 4, 3] and scores.tolist() == [(1 << 24) + 2, (1 << 24) + 1, 6, 0, -(1 << 24)]
+
+
 def test_events_fold_into_final_messages():
     # A made-up chat: the second question is edited after its answer, which is then given anew.
     log = [
