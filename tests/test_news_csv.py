@@ -70,3 +70,14 @@ def test_cells_must_be_numbers_throughout(spark):
     cells = spark.createDataFrame([("123\n",), ("2017d",), ("0x1p3",), ("NAN",), ("Infinity",), ("2017.0",)], "c string")
     typed = cells.select(int32_cell(F.col("c")), number_cell(F.col("c"))).collect()
     assert [tuple(r) for r in typed] == [(None, None)] * 5 + [(None, 2017.0)]
+
+
+def test_empty_lines_before_the_header(spark, scratch):
+    os.makedirs(f"{scratch}/news")
+    for name, start in (("a.csv", "\n"), ("b.csv", "\r\n\r\n"), ("c.csv", "﻿"), ("empty.csv", "\n\n")):
+        with open(f"{scratch}/news/{name}", "w", encoding="utf-8", newline="") as handle:
+            text = start if name == "empty.csv" else f"{start},id,title\n0,7,T\n\n1,8,U\n"
+            handle.write(text.replace("\r\n", "\n").replace("\n", "\r\n") if name == "b.csv" else text)
+    rows = scan_news(spark, f"{scratch}/news").collect()
+    assert sorted((r.source_file, r.row_num, r.id, r.title) for r in rows) == [
+        (name, k, k + 7, "TU"[k]) for name in ("a.csv", "b.csv", "c.csv") for k in (0, 1)]
