@@ -94,17 +94,17 @@ def redelivered(messages: DataFrame) -> DataFrame:
     "Earlier" orders by timestamp, partition, offset; first_partition and
     first_offset name the earliest message with that payload.  The first
     copy of each payload is found by a partial aggregation (one small row per
-    payload and task) and joined back on a 64-bit hash plus the bytes, so a
-    payload repeated many times is split by the adaptive skew-join handling
-    instead of landing in one task.
+    payload and task) and joined back.  Payloads are told apart by length and
+    SHA-256, so they don't move themselves, and one that is repeated many
+    times is split by the adaptive skew-join handling.
     """
     candidates = messages.where(F.col("value").isNotNull() & (F.length("value") > 0)).select(
-        "topic", "partition", "offset", "timestamp", "value", F.xxhash64("value").alias("_h")
+        "topic", "partition", "offset", "timestamp", F.length("value").alias("_length"), F.sha2("value", 256).alias("_digest")
     )
-    firsts = candidates.groupBy("topic", "_h", "value").agg(
+    firsts = candidates.groupBy("topic", "_length", "_digest").agg(
         F.min(F.struct("timestamp", "partition", "offset")).alias("_first")
     )
-    joined = candidates.join(firsts, ["topic", "_h", "value"])
+    joined = candidates.join(firsts, ["topic", "_length", "_digest"])
     first = F.col("_first")
     return joined.where(
         (F.col("partition") != first["partition"]) | (F.col("offset") != first["offset"])

@@ -70,8 +70,9 @@ def publish_messages(spark: SparkSession, tables_dir: str, log: str | None = Non
     for _ in range(appends):
         publish(lines, log, "twitter")
     messages = read_messages(spark, log, topics=["twitter"]).select("topic", F.col("value").cast("string").alias("value"))
-    copies = messages.groupBy("topic", "value").agg(F.count("*").alias("copies"))
-    return messages.join(copies, ["topic", "value"]).select("topic", "value", "copies")
+    messages = messages.withColumn("digest", F.sha2("value", 256))
+    copies = messages.groupBy("topic", "digest").agg(F.count("*").alias("copies"))
+    return messages.join(copies, ["topic", "digest"]).select("topic", "value", "copies")
 
 
 # Reference SQL (DuckDB) for the jobs above.

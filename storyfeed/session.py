@@ -36,15 +36,16 @@ def build_session(master: str | None = None, app_name: str = "storyfeed", **conf
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session), a fresh folder is
-    created and registered as the session's checkpoint directory.
+    When the setting is absent, the folder given to ``setCheckpointDir``
+    counts.  Without either (a local test session), a fresh folder is created
+    and registered as the session's checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         app = spark.sparkContext.applicationId
-        root = _LOCAL_ROOTS.get(app)
+        root = _LOCAL_ROOTS.get(app) or spark.sparkContext.getCheckpointDir()
         if root is None:
             root = _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="storyfeed-")
     if spark.sparkContext.getCheckpointDir() is None:
