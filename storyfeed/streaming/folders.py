@@ -9,14 +9,14 @@ file that every message carries.
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storyfeed.plans.ingest import archive_messages, news_messages
 from storyfeed.session import cut_lineage, path_exists, ship_package
-from storyfeed.sources import archive, news_csv
-from storyfeed.sources.archive_objects import ArchiveObjects
+from storyfeed.sources import archive, archive_objects, news_csv
 from storyfeed.sources.message_log import header, publish, read_messages
 
 
@@ -92,6 +92,22 @@ def start_news_folder_stream(
     return writer.start()
 
 
+def _register_source(spark: SparkSession) -> None:
+    """Make the stream source known to the session, code included.
+
+    The process that plans a stream's batches doesn't get the packages that
+    executors are given, so the source travels as a value.
+    """
+    modules = (archive, archive_objects)
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
+    try:
+        spark.dataSource.register(archive_objects.ArchiveObjects)
+    finally:
+        for module in modules:
+            cloudpickle.unregister_pickle_by_value(module)
+
+
 def start_archive_stream(
     spark: SparkSession, root: str, log: str, quarantine: str, checkpoint: str, suffix: str = ".json", available_now: bool = False
 ) -> StreamingQuery:
@@ -102,9 +118,9 @@ def start_archive_stream(
     inside tasks.
     """
     ship_package(spark)
-    spark.dataSource.register(ArchiveObjects)
+    _register_source(spark)
     ledger = f"{checkpoint.rstrip('/')}-objects"
-    objects = spark.readStream.format(ArchiveObjects.name()).options(root=root, suffix=suffix, ledger=ledger).load()
+    objects = spark.readStream.format(archive_objects.ArchiveObjects.name()).options(root=root, suffix=suffix, ledger=ledger).load()
     first_batch = True
 
     def write(batch: DataFrame, batch_id: int) -> None:
