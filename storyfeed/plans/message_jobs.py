@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyfeed.functions.dates import post_day
-from storyfeed.functions.json import object_fields, payload_text
+from storyfeed.functions.json import object_fields
 from storyfeed.functions.tagging import all_phrases, first_phrase
 from storyfeed.operators import items as item_ops
 from storyfeed.operators import parsing, quality, reports, store, viewpoints
