@@ -1,15 +1,17 @@
 """Stupid-backoff language-model scores of documents, from counts over the whole corpus.
 
-A word that follows another scores ``count(pair) / count(previous word)`` if
-the pair also occurs in other documents, and otherwise ``0.4 * count(word) /
-count(all words)``.  A document's score is the mean logarithm over its words.
-
-Every word and every pair counts, however rare, so neither table of counts
-fits into a broadcast.  Documents are taken in blocks.  A block's distinct
-words and pairs, as 64-bit hashes, are joined to the counts partitioned by
-ranges of the hash, and the counts come back to the block in the same order.
-As a block asks once for what it holds many times, and ranges are as many as
-the text needs, a word or pair that occurs everywhere is no hot key.
+A word scores ``count(triple) / count(first two words of it)`` by the two words
+before it.  If no other document has the triple, it scores 0.4 times the same
+ratio for the pair, and if none has the pair, 0.16 times its share of all words.
+Every count leaves out the document that is scored.  A document's score is the
+mean logarithm over its words.
+
+Every word, pair and triple counts, however rare, so no table of counts fits
+into a broadcast.  Documents are taken in blocks.  A block's distinct n-grams,
+as hashes, are joined to the counts, which are partitioned by ranges of the
+hash, and the counts come back to the block in the same order.  As a block asks
+once for what it holds many times, and ranges are as many as the text needs, an
+n-gram that occurs everywhere is no hot key.
 """
 
 from __future__ import annotations
@@ -26,18 +28,22 @@ from storyfeed.llm.storage import prepare_text_tasks, stored
 from storyfeed.llm.text import mix64, text_slices, word_hashes
 
 BACKOFF = 0.4
+ORDERS = 3
 # Bytes of text in a block of documents (a longer document is a block), and for each range of the counts.
 BLOCK_BYTES = 8 << 20
 RANGE_BYTES = 8 << 20
 
-# Stands before the first word of a text.
+# Hashes are so long that an n-gram shares its own with another one at a chance of at most 2 ** -SPARE_BITS.
+SPARE_BITS = 20
+
+# Stands before the first word of a text; pairs and triples begin with different marks.
 START = np.uint64(0x5851F42D4C957F2D)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-BLOCK_COLUMNS = "block long, ids array<long>, sizes binary, distinct binary, places binary, n_words long"
+BLOCK_COLUMNS = "block long, ids array<long>, sizes binary, distinct binary, places binary, n_words long, n_texts long"
 _BLOCK_TYPE = pa.schema([
     ("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("sizes", pa.binary()), ("distinct", pa.binary()),
-    ("places", pa.binary()), ("n_words", pa.int64()),
+    ("places", pa.binary()), ("n_words", pa.int64()), ("n_texts", pa.int64()),
 ])
 _SCORE_TYPE = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("log_score", pa.float64())])
 
@@ -59,12 +65,20 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarra
         yield ids, np.concatenate(sizes), np.concatenate(words)
 
 
-def _pairs(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every word of a block, the word before it and the hash of both."""
-    before = np.empty_like(words)
-    before[1:] = words[:-1]
-    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
-    return before, mix64(before * _FACTOR + words)
+def _after(values: np.ndarray, sizes: np.ndarray, start: int) -> np.ndarray:
+    """For every word of a block, the value of the word before it; ``start`` for the first of a text."""
+    before = np.empty_like(values)
+    before[1:] = values[:-1]
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = start
+    return before
+
+
+def _ngrams(words: np.ndarray, sizes: np.ndarray, bits: int) -> list[np.ndarray]:
+    """For every word of a block, hashes of ``bits`` bits of the word, the pair and the triple that end there."""
+    grams = [words]
+    while len(grams) < ORDERS:
+        grams.append(mix64(_after(grams[-1], sizes, START + np.uint64(len(grams))) * _FACTOR + words))
+    return [g >> np.uint64(64 - bits) for g in grams]
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -100,7 +114,7 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         rank[by_times] = np.arange(len(distinct), dtype=np.uint32)
         yield pa.RecordBatch.from_pylist([{
             "block": block, "ids": ids, "sizes": _pack(sizes), "distinct": _pack(distinct[by_times]),
-            "places": _pack(rank[places]), "n_words": len(words),
+            "places": _pack(rank[places]), "n_words": len(words), "n_texts": int((sizes > 0).sum()),
         }], _BLOCK_TYPE)
         block += 1
 
@@ -120,60 +134,65 @@ def _add_up(rows: pa.Table) -> pa.Table:
     return pa.table({"block": rows["block"], "hash_range": rows["hash_range"], "totals": totals})
 
 
+def _elsewhere(grams: np.ndarray, doc: np.ndarray, hashes: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """For every n-gram of a block, how often it occurs in other documents than its own."""
+    distinct, at = np.unique(grams, return_inverse=True)
+    _, own, times = np.unique(doc * len(distinct) + at, return_inverse=True, return_counts=True)
+    return totals[np.searchsorted(hashes, distinct)][at] - times[own]
+
+
 def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, n_words, log_score, mean_log_score)``, one row per row of ``docs``.
 
     Words are runs of characters other than space and ``\\t``-``\\r``, and A-Z
     count as a-z.  A null text counts as empty; texts without words have the
-    score 0 and no mean.  Copies of a text count as other documents.
+    score 0 and no mean.  Copies of a text count as other documents.  A word
+    that no other document has counts as if it occurred once.
     """
     prepare_text_tasks(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # A range is the hashes that begin with the same bits.
-    shift = np.uint64(64 - max(1, (n_bytes // RANGE_BYTES).bit_length()))
 
     blocks = stored(texts.mapInArrow(_number_words, BLOCK_COLUMNS), "numbered-words")
-    all_words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    all_words, all_texts = (n or 0 for n in blocks.agg(F.sum("n_words"), F.sum("n_texts")).first())
+    bits = min(64, (ORDERS * all_words).bit_length() + SPARE_BITS)
+    # A range is the hashes that begin with the same bits.
+    shift = np.uint64(bits - min(bits, max(1, (n_bytes // RANGE_BYTES).bit_length())))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(k, 1) for batch in batches for k in range(len(batch))):
             sizes, distinct, places = _words(block)
             if not len(places):
                 continue
-            pairs, times = np.unique(_pairs(distinct[places], sizes)[1], return_counts=True)
-            hashes = np.concatenate([distinct, pairs, [START]])
-            counts = np.concatenate([np.bincount(places, minlength=len(distinct)), times, [(sizes > 0).sum()]]).astype(np.uint32)
-            order = np.argsort(hashes)
-            hashes, counts = hashes[order], counts[order]
+            hashes, counts = np.unique(np.concatenate(_ngrams(distinct[places], sizes, bits)), return_counts=True)
             ranges, first = np.unique(hashes >> shift, return_index=True)
             cuts = [*first.tolist(), len(hashes)]
             yield pa.RecordBatch.from_pydict({
                 "block": [block["block"][0].as_py()] * len(ranges),
                 "hash_range": ranges.astype(np.int64),
                 "gaps": [_pack(_gaps(hashes[a:b])) for a, b in zip(cuts, cuts[1:])],
-                "counts": [_pack(counts[a:b]) for a, b in zip(cuts, cuts[1:])],
+                "counts": [_pack(counts[a:b].astype(np.uint32)) for a, b in zip(cuts, cuts[1:])],
             })
 
     def rate(block: pa.Table, answers: pa.Table) -> pa.Table:
         sizes, distinct, places = _words(block)
         sums = np.zeros(len(sizes))
         if len(places):
-            totals = np.concatenate(_unpack(answers.sort_by("hash_range")["totals"], np.uint64)).astype(np.float64)
-            words = distinct[places]
-            before, pairs = _pairs(words, sizes)
-            hashes = np.unique(np.concatenate([distinct, pairs, [START]]))  # in the order of the totals
-            # A pair's occurrences in the same document count together.
+            totals = np.concatenate(_unpack(answers.sort_by("hash_range")["totals"], np.uint64)).astype(np.int64)
+            grams = _ngrams(distinct[places], sizes, bits)
+            hashes = np.unique(np.concatenate(grams))  # in the order of the totals
             doc = np.repeat(np.arange(len(sizes)), sizes)
-            pair_at = np.searchsorted(hashes, pairs)
-            _, first, times = np.unique(doc * len(hashes) + pair_at, return_index=True, return_counts=True)
-            elsewhere = totals[pair_at[first]] - times
-            follows = elsewhere / totals[np.searchsorted(hashes, before[first])]
-            alone = BACKOFF * totals[np.searchsorted(hashes, words[first])] / all_words
-            sums = np.bincount(doc[first], times * np.log(np.where(elsewhere > 0, follows, alone)), len(sizes))
+            found = [_elsewhere(g, doc, hashes, totals) for g in grams]
+            # From the single word up, each longer n-gram that occurs elsewhere replaces the shorter one's score.
+            scores = BACKOFF ** (ORDERS - 1) * np.maximum(found[0], 1) / np.maximum(all_words - sizes[doc], 1)
+            for order in range(1, ORDERS):
+                seen = found[order] > 0
+                before = _after(found[order - 1], sizes, all_texts - 1)
+                scores[seen] = BACKOFF ** (ORDERS - 1 - order) * found[order][seen] / before[seen]
+            sums = np.bincount(doc, np.log(scores), len(sizes))
         return pa.table([block["ids"].combine_chunks().flatten(), sizes, sums], schema=_SCORE_TYPE)
 
     asked = blocks.select("block", "sizes", "distinct", "places").mapInArrow(ask, "block long, hash_range long, gaps binary, counts binary")
     answers = asked.groupBy("hash_range").applyInArrow(_add_up, "block long, hash_range long, totals binary")
-    scores = blocks.drop("n_words").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(rate, "doc_id long, n_words long, log_score double")
+    scores = blocks.drop("n_words", "n_texts").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(rate, "doc_id long, n_words long, log_score double")
     return scores.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))

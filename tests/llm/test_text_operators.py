@@ -172,16 +172,25 @@ def test_first_fit_decreasing_takes_the_first_bin_with_room():
 
 def test_language_model_scores(docs, texts):
     words = {i: re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), t)) for i, t in texts.items()}
-    single, pairs = Counter(w for ws in words.values() for w in ws), Counter()
-    total, single[None] = sum(single.values()), sum(map(bool, words.values()))
-    for ws in words.values():
-        pairs.update(zip([None, *ws], ws))
+
+    def count(ws):
+        """Every run of one to three words, two marks before the text included."""
+        marked = [None, None, *ws] if ws else []
+        return Counter(tuple(marked[k : k + n]) for n in (1, 2, 3) for k in range(len(marked) - n + 1))
+
+    everywhere = sum((count(ws) for ws in words.values()), Counter())
+    total, orders = sum(map(len, words.values())), Counter()
     for r in lm_scoring.score(docs).collect():
-        ws, expected = words[r.doc_id], 0.0
-        for (before, word), n in Counter(zip([None, *ws], ws)).items():
-            others = pairs[before, word] - n
-            expected += n * math.log(others / single[before] if others else 0.4 * single[word] / total)
+        ws, own, expected = words[r.doc_id], count(words[r.doc_id]), 0.0
+        n = {gram: everywhere[gram] - own[gram] for gram in own}
+        n[None,] = n.get((None, None), 0)  # each text has one mark that a word follows
+        for a, b, c in zip([None, None, *ws], [None, *ws], ws):
+            order = 3 if n[a, b, c] else 2 if n[b, c] else 1
+            orders[order] += 1
+            expected += math.log(
+                n[a, b, c] / n[a, b] if order == 3 else 0.4 * n[b, c] / n[b,] if order == 2 else 0.16 * max(n[c,], 1) / (total - len(ws)))
         assert r.n_words == len(ws) and math.isclose(r.log_score, expected, rel_tol=1e-9, abs_tol=1e-9)
+    assert min(orders[k] for k in (1, 2, 3)) > 100
     assert lm_scoring.score(docs.limit(0)).count() == 0
 
 
