@@ -7,6 +7,26 @@ from pyspark.sql import functions as F
 
 from storyfeed.session import cut_lineage
 
+# Keys with more than this part of all rows are joined by broadcast.  There can't be more of them than this.
+MOST_HOT = 10_000
+
+
+def beside(rows: DataFrame, n_rows: int, values: DataFrame) -> DataFrame:
+    """``(a, b, m)`` for ``rows(a, b)`` and ``values(a, m, n)``, where ``n`` is the number of rows with that ``a``.
+
+    However many rows share one ``a``, they stay where they are: their value
+    is sent to them.  The others are joined by ``a``.
+    """
+    is_hot = F.col("n") > n_rows / MOST_HOT
+    met = rows.join(F.broadcast(values.where(is_hot).select("a", F.struct("m").alias("hot"))), "a", "left")
+    others = met.where("hot is null").join(values.where(~is_hot), "a")
+    return met.where("hot is not null").select("a", "b", "hot.m").union(others.select("a", "b", "m"))
+
+
+def smallest(rows: DataFrame) -> DataFrame:
+    """``(a, m, n)``: the smallest ``b`` of each ``a`` in ``rows(a, b)``, and its number of rows."""
+    return rows.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``; a component is named by its smallest node.
@@ -14,21 +34,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes.  In the first, every node
     hands its smallest neighbour to its larger neighbours; in the second, to
     its smaller ones.  Both need only a minimum per node, which is combined
-    before the shuffle, so a node with very many links is no bottleneck.
-    Every round is checkpointed: a lost executor costs one round at most.
+    before the shuffle and sent to the links of a node that has very many, so
+    such a node is no bottleneck.  Every round is checkpointed: a lost executor
+    costs one round at most.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges, before = cut_lineage(edges), None
+    n_edges = edges.count()
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        upward = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = upward.groupBy("a").agg(F.min("b").alias("m"))
-        downward = upward.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = smallest(both).select("a", F.least("a", "m").alias("m"), "n")
+        upward = beside(both, 2 * n_edges, least).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = smallest(upward)
+        downward = beside(upward, n_edges, least).where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = cut_lineage(downward.union(least.select("a", F.col("m").alias("b"))).distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break
-        before = now
+        before, n_edges = now, now[0]
     stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.union(stars.select(F.col("component").alias("node"), "component").distinct())

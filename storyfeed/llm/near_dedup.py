@@ -10,8 +10,10 @@
    family.  Two texts at the threshold of 0.75 agree in no band with a
    probability of about 2e-6.
 4. Within a family, similarities are computed on the full shingle sets, and
-   only links at or above the threshold count.  Large families are dealt out
-   in pairs of blocks, so no task holds a whole one.
+   only links at or above the threshold count.  A large family is dealt out in
+   blocks, each with the family's first text.  What links to that text is
+   settled; only the rest is compared with the other blocks, pair by pair.  So
+   no task holds a whole family, and copies of one text cost no pairs of blocks.
 """
 
 from __future__ import annotations
@@ -22,10 +24,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storyfeed.llm.components import connected_components
+from storyfeed.llm.components import beside, connected_components, smallest
 from storyfeed.llm.text import mix64, shingle_sets
 from storyfeed.llm.storage import prepare_text_tasks
 from storyfeed.session import cut_lineage
@@ -33,7 +35,7 @@ from storyfeed.session import cut_lineage
 BANDS = 48
 ROWS = 5
 THRESHOLD_PERCENT = 75
-# Documents compared in one go: small families together, large ones by pairs of blocks.
+# Documents compared in one go: small families together, large ones by blocks.
 TOGETHER = 256
 BLOCK = 512
 
@@ -166,14 +168,12 @@ def _judged(texts: DataFrame) -> DataFrame:
     first = known.groupBy("content").agg(F.min(F.struct("doc_id", "text_key", "bands")).alias("f"))
     distinct = cut_lineage(first.select("content", F.struct("f.doc_id", "f.text_key").alias("node"), "f.bands"))
 
-    members = distinct.select("node", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("last > b")
-    near = members.join(buckets.select("band", "b"), "band").select(F.col("node").alias("a"), "b")
+    members = distinct.select(F.explode("bands").alias("a"), F.col("node").alias("b"))
+    shared = smallest(members).where("n > 1")
+    near = beside(members, BANDS * distinct.count(), shared).select(F.col("b").alias("a"), F.col("m").alias("b"))
     families = cut_lineage(connected_components(near))
 
-    links = _family_links(texts, families)
-    components = connected_components(links)
-    labels = distinct.join(components, "node", "left").select("content", F.coalesce("component", "node").alias("first"))
+    labels = distinct.join(_similar(texts, families), "node", "left").select("content", F.coalesce("component", "node").alias("first"))
     is_first = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.text_key") == F.col("text_key"))
     return features.join(labels, "content", "left").select(
         "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"),
@@ -181,23 +181,9 @@ def _judged(texts: DataFrame) -> DataFrame:
     )
 
 
-def _family_links(texts: DataFrame, families: DataFrame) -> DataFrame:
-    """Verified links ``(a, b)`` that connect what similarity connects within each family."""
-    sizes = families.groupBy("component").count()
-    teams = max(1, -(-families.count() // TOGETHER))
-    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    dealt = families.join(sizes, "component").select(
-        "node.doc_id", "node.text_key", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
-        (blocks > 1).alias("large"),
-    )
-    dealt = dealt.select(
-        "doc_id",
-        "text_key",
-        F.when(F.col("large"), F.xxhash64("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(teams))).alias("team"),
-        F.when(F.col("large"), F.least("own", "other")).otherwise(-1).alias("low"),
-        F.when(F.col("large"), F.greatest("own", "other")).otherwise(-1).alias("high"),
-    )
+def _compared(texts: DataFrame, dealt: DataFrame) -> DataFrame:
+    """Verified links ``(a, b)`` among the texts that ``dealt(node, team, low, high)`` brings together."""
+    dealt = dealt.select("node.doc_id", "node.text_key", "team", "low", "high")
     sets = texts.join(dealt, ["doc_id", "text_key"]).select("doc_id", "text", "text_key", "team", "low", "high").mapInArrow(
         _sets, "doc_id long, shingles binary, text_key long, team long, low int, high int"
     )
@@ -205,6 +191,50 @@ def _family_links(texts: DataFrame, families: DataFrame) -> DataFrame:
     return links.select(*(F.struct(F.col(f"{e}_id").alias("doc_id"), F.col(f"{e}_key").alias("text_key")).alias(e) for e in "ab"))
 
 
+def _hashed(n: Column) -> Column:
+    """A number from 0 to below ``n`` for the text ``b``."""
+    return F.pmod(F.xxhash64("b"), n).cast("int")
+
+
+def _up_to(n: Column) -> Column:
+    return F.sequence(F.lit(0), n - 1)
+
+
+def _blocks(n: str) -> Column:
+    return F.ceil(F.col(n) / BLOCK).cast("int")
+
+
+def _similar(texts: DataFrame, families: DataFrame) -> DataFrame:
+    """``(node, component)``: what similarity connects within ``families(node, component)``."""
+    n_texts = families.count()
+    sizes = families.groupBy(F.col("component").alias("a")).agg(F.count("*").alias("n")).select("a", F.col("n").alias("m"), "n")
+    sized = cut_lineage(beside(families.select(F.col("component").alias("a"), F.col("node").alias("b")), n_texts, sizes))
+    large = sized.where(F.col("m") > BLOCK)
+
+    team = F.pmod(F.xxhash64("a"), F.lit(max(1, -(-n_texts // TOGETHER))))
+    together = sized.where(F.col("m") <= BLOCK).select(F.col("b").alias("node"), team.alias("team"), F.lit(-1).alias("low"), F.lit(-1).alias("high"))
+    # The first text of a large family goes to every block of it.
+    own = F.when(F.col("a") == F.col("b"), _up_to(_blocks("m"))).otherwise(F.array(_hashed(_blocks("m"))))
+    by_block = large.select(F.col("b").alias("node"), F.xxhash64("a").alias("team"), F.explode(own).alias("low")).withColumn("high", F.col("low"))
+    components = cut_lineage(connected_components(_compared(texts, together.union(by_block))))
+
+    found = large.join(components.withColumnRenamed("node", "b"), "b", "left")
+    rest = cut_lineage(found.select("a", "b", (F.coalesce("component", "b") != F.col("a")).alias("open")))
+    counts = rest.groupBy("a").agg(F.count_if("open").alias("n_open"), F.count("*").alias("n")).where("n_open > 0")
+    if counts.isEmpty():
+        return components
+    counts = counts.select("a", F.struct("n_open", (F.col("n") - F.col("n_open")).alias("n_settled")).alias("m"), "n")
+    met = beside(rest.select("a", F.struct("b", "open").alias("b")), rest.count(), counts).select("a", "b.*", "m.*")
+    # Blocks of open texts come first.  Each of them meets every block; settled blocks don't meet one another.
+    n_open, n_settled = _blocks("n_open"), _blocks("n_settled")
+    mine = F.when(F.col("open"), _hashed(n_open)).otherwise(n_open + _hashed(n_settled))
+    other = F.explode(_up_to(F.when(F.col("open"), n_open + n_settled).otherwise(n_open)))
+    pairs = met.select(F.col("b").alias("node"), F.xxhash64("a").alias("team"), mine.alias("mine"), other.alias("other"))
+    pairs = pairs.select("node", "team", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
+    known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(known.union(_compared(texts, pairs)))
+
+
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without near duplicates: one document of each class, the one with the smallest id.
 

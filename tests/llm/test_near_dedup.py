@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 
+from storyfeed.llm import components, near_dedup
 from storyfeed.llm.components import connected_components
 from storyfeed.llm.near_dedup import drop_near_duplicates, near_duplicates, signatures
 
@@ -15,7 +16,9 @@ def brute_force(rows):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[doc_id] = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
         smallest[doc_id] = doc_id
-    for _ in sets:
+    before = None
+    while before != smallest:
+        before = dict(smallest)
         for a in sets:
             for b in sets:
                 common = len(sets[a] & sets[b])
@@ -37,6 +40,25 @@ def test_classes_match_all_pairs(spark):
     assert {tuple(r) for r in near_duplicates(docs).collect()} == brute_force(rows)
 
 
+def test_large_families_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 12)
+    make = random.Random(3)
+    words = [f"w{i}" for i in range(500)]
+
+    def change(text, n):
+        return [make.choice(words) if k in at else w for at in [make.sample(range(len(text)), n)] for k, w in enumerate(text)]
+
+    first, text = make.choices(words, k=90), make.choices(words, k=90)
+    rows = [(k, " ".join(change(first, 1))) for k in range(80)]  # all near the same text
+    for k in range(100, 170):  # each near the one before, the last far from the first
+        rows.append((k, " ".join(text)))
+        text = change(text, 1 + k % 3)
+    expected = brute_force(rows)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == expected
+    assert 2 <= len({r[2] for r in expected}) < 40
+
+
 def test_repeated_rows_and_rows_without_id(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text), (None, None), (3, "")], "doc_id long, text string")
@@ -65,7 +87,8 @@ def test_signatures_estimate_similarity():
     assert abs((first == second).mean() - 500 / 1500) < 0.05
 
 
-def test_components_of_chains_and_hubs(spark):
+def test_components_of_chains_and_hubs(spark, monkeypatch):
+    monkeypatch.setattr(components, "MOST_HOT", 10)
     links = [(k, k + 1) for k in range(30)] + [(500, k) for k in range(600, 700)] + [(699, 400), (8, 8)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {k: 0 for k in range(31)} | {k: 400 for k in (400, 500, *range(600, 700))}
