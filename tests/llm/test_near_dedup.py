@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from storyfeed.llm import components, near_dedup
+from storyfeed.llm import near_dedup
 from storyfeed.llm.components import connected_components
 from storyfeed.llm.near_dedup import drop_near_duplicates, near_duplicates, signatures
 
@@ -87,8 +87,7 @@ def test_signatures_estimate_similarity():
     assert abs((first == second).mean() - 500 / 1500) < 0.05
 
 
-def test_components_of_chains_and_hubs(spark, monkeypatch):
-    monkeypatch.setattr(components, "MOST_HOT", 10)
+def test_components_of_chains_and_hubs(spark):
     links = [(k, k + 1) for k in range(30)] + [(500, k) for k in range(600, 700)] + [(699, 400), (8, 8)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {k: 0 for k in range(31)} | {k: 400 for k in (400, 500, *range(600, 700))}
