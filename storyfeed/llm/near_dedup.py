@@ -211,7 +211,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Of rows that repeat both id and text, one stays.  Rows without an id all stay.
     """
     judged = _judged(_keyed(docs, id_col, text_col)).where("kept and doc_id is not null")
-    kept = judged.select(F.col("doc_id").alias(id_col), F.col("text_key").alias("_text_key"))
-    named = docs.where(F.col(id_col).isNotNull()).withColumn("_text_key", F.xxhash64(text_col))
-    named = named.join(kept, [id_col, "_text_key"], "left_semi").dropDuplicates([id_col, "_text_key"])
+    key = "_text_key"
+    while key in map(str.lower, docs.columns):
+        key += "_"
+    kept = judged.select(F.col("doc_id").alias(id_col), F.col("text_key").alias(key))
+    named = docs.where(F.col(id_col).isNotNull()).withColumn(key, F.xxhash64(text_col))
+    named = named.join(kept, [id_col, key], "left_semi").dropDuplicates([id_col, key])
     return named.select(docs.columns).union(docs.where(F.col(id_col).isNull()))

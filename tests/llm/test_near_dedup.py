@@ -66,6 +66,8 @@ def test_repeated_rows_and_rows_without_id(spark):
         (0, 0, True), (0, 1, True), (1, 1, True), (1, 1, True), (2, 1, False), (3, 3, True)]
     left = drop_near_duplicates(docs)
     assert left.columns == docs.columns and sorted(r.doc_id or 0 for r in left.collect()) == [0, 0, 1, 3]
+    named = drop_near_duplicates(docs.selectExpr("*", "'mine' as _text_key", "'too' as _TEXT_KEY_"))
+    assert {tuple(r)[2:] for r in named.collect()} == {("mine", "too")}
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
