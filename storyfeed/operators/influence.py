@@ -46,27 +46,30 @@ def account_influence(shares: DataFrame, damping: float = DAMPING, tolerance: fl
     sums per task before the shuffle, so a much re-shared account is no
     bottleneck; the join's hot accounts, those that re-share very many, are
     split by adaptive execution.  Rounds are checkpointed.
+
+    Joins with a row per account are merge joins: a broadcast would send the
+    scores of all accounts through the driver again in every round.
     """
     shares = cut_lineage(shares.groupBy("author", "shared").agg(F.count("*").alias("posts")))
     pairs = shares.select("author", F.explode("shared").alias("shared"))
     accounts = shares.select(F.col("author").alias("user_id")).union(pairs.select("shared")).distinct()
     links = pairs.where("author <> shared").distinct()
     fan_out = links.groupBy("author").agg(F.count("*").alias("n"))
-    links = cut_lineage(links.join(fan_out, "author").select("author", "shared", (F.lit(damping) / F.col("n")).alias("weight")))
+    links = cut_lineage(links.join(fan_out.hint("merge"), "author").select("author", "shared", (F.lit(damping) / F.col("n")).alias("weight")))
     state = links.groupBy(F.col("shared").alias("user_id")).agg(F.sum("weight").alias("gain")).withColumn("score", 1 + F.col("gain"))
     while True:
         state = cut_lineage(state.select("user_id", "score", "gain"))
         change = state.agg(F.max(F.col("gain") / F.col("score"))).first()[0]
         if change is None or change <= tolerance:
             break
-        passed = links.join(state.where("gain > 0"), F.col("author") == F.col("user_id")).select(
+        passed = links.join(state.where("gain > 0").hint("merge"), F.col("author") == F.col("user_id")).select(
             F.col("shared").alias("user_id"), F.lit(0.0).alias("score"), (F.col("weight") * F.col("gain")).alias("gain")
         )
         both = passed.union(state.select("user_id", "score", F.lit(0.0)))
         state = both.groupBy("user_id").agg(F.sum("score").alias("score"), F.sum("gain").alias("gain"))
         state = state.withColumn("score", F.col("score") + F.col("gain"))
     shared_by = links.groupBy(F.col("shared").alias("user_id")).agg(F.count("*").alias("shared_by"))
-    scored = accounts.join(state, "user_id", "left").join(shared_by, "user_id", "left")
+    scored = accounts.join(state.hint("merge"), "user_id", "left").join(shared_by.hint("merge"), "user_id", "left")
     scored = cut_lineage(scored.select("user_id", F.coalesce("shared_by", F.lit(0)).cast("bigint").alias("shared_by"), F.coalesce("score", F.lit(1.0)).alias("score")))
     total = scored.agg(F.sum("score")).first()[0] or 1.0
     return scored.select("user_id", "shared_by", (F.col("score") / F.lit(total)).alias("influence"))

@@ -132,6 +132,20 @@ def test_influence_without_any_share(spark):
     assert influence.account_influence(influence.reshares(lines.limit(0))).count() == 0
 
 
+def test_influence_never_broadcasts_accounts(spark, monkeypatch):
+    plans, cut = [], influence.cut_lineage
+
+    def recorded(df):
+        after = cut(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return after
+
+    monkeypatch.setattr(influence, "cut_lineage", recorded)
+    shares = spark.createDataFrame([(1, [4]), (2, [1]), (3, [1, 2]), (4, [])], "author long, shared array<long>")
+    assert influence.account_influence(shares).count() == 4
+    assert sum("SortMergeJoin" in p for p in plans) > 3 and not any("Broadcast" in p for p in plans)
+
+
 @pytest.mark.parametrize("tables", TABLES)
 def test_revisions_over_whole_tables(spark, data_root, tables):
     table, rows = article_rows(spark, f"{data_root}/{tables}")
