@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-from storyfeed.functions.json import json_kind, news_json, payload_text
-from storyfeed.functions.once import compute_once
+from storyfeed.functions.json import news_json, payload_text
 from storyfeed.operators import articles, coverage
 from storyfeed.operators.tagging import keep_tagged
+from storyfeed.plans.backfill import classify_lines
 from storyfeed.session import cut_lineage
 from storyfeed.sources import archive, news_csv
 from storyfeed.sources.message_log import header, publish, read_messages
@@ -103,12 +103,11 @@ def news_csv_to_message_log(spark: SparkSession, folder: str, log: str) -> DataF
 
 
 def archive_messages(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(JSON object lines as twitter messages, other lines with a reason)."""
-    kinds = compute_once(lines, _kind=json_kind(F.col("line")))
-    good = kinds.where(F.col("_kind") == "object").select(
+    """(JSON object lines as twitter messages, other lines with a reason), of classified archive lines."""
+    good = lines.where(F.col("_kind") == "object").select(
         F.lit("twitter").alias("topic"), "object_key", "line_index", F.col("line").alias("value")
     )
-    bad = kinds.where(F.col("_kind") != "object").select(
+    bad = lines.where(F.col("_kind") != "object").select(
         "object_key",
         "line_index",
         F.when(F.col("_kind") == "null", F.lit("empty")).otherwise(F.col("_kind")).alias("reason"),
@@ -137,7 +136,7 @@ def tweet_archive_to_message_log(
     reads the archive, by one listing, so that no raw line has to be kept.
     Returns the twitter topic of the log afterwards.
     """
-    good, bad = archive_messages(archive.read_lines(spark, root, suffix))
+    good, bad = archive_messages(classify_lines(archive.read_lines(spark, root, suffix)))
     bad.write.mode("append").parquet(quarantine)
     publish(good, log, "twitter", headers=("object_key", "line_index"))
     return read_twitter_topic(spark, log)

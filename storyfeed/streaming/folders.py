@@ -13,6 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from storyfeed.plans.backfill import classify_lines
 from storyfeed.plans.ingest import archive_messages, news_messages
 from storyfeed.session import cut_lineage, path_exists, ship_package
 from storyfeed.sources import archive, archive_objects, news_csv
@@ -42,14 +43,14 @@ def _listing_session(spark: SparkSession) -> SparkSession:
     return session
 
 
-def _not_published(messages: DataFrame, log: str, topic: str, position: tuple[str, str]) -> DataFrame:
-    """Messages whose file position isn't in the log yet."""
+def _not_published(messages: DataFrame, files: DataFrame, log: str, topic: str, position: tuple[str, str]) -> DataFrame:
+    """Messages whose file position isn't in the log yet.  ``files`` names all files that they come from."""
     spark = messages.sparkSession
     if not path_exists(spark, log):
         return messages
     name, line = position
     known = read_messages(spark, log, topics=[topic]).select(header(name).alias(name), header(line).cast("bigint").alias(line))
-    return messages.join(cut_lineage(known.join(messages.select(name).distinct(), name, "left_semi")), [name, line], "left_anti")
+    return messages.join(cut_lineage(known.join(files.select(name), name, "left_semi")), [name, line], "left_anti")
 
 
 # Columns of Spark's binary file source.
@@ -81,7 +82,7 @@ def start_news_folder_stream(
         names = [row["path"].rpartition("/")[2] for row in batch.collect()]
         messages = news_messages(news_csv.read_news_cells(batch.sparkSession, folder, names))
         if first_batch:
-            messages = _not_published(messages, log, "news", ("source_file", "row_num"))
+            messages = _not_published(messages, messages.select("source_file").distinct(), log, "news", ("source_file", "row_num"))
         publish(messages, log, "news", headers=("source_file", "row_num"))
         first_batch = False
 
@@ -125,11 +126,12 @@ def start_archive_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         nonlocal first_batch
         session = batch.sparkSession
-        lines = archive.read_lines(session, root, suffix, cut_lineage(batch)).persist()
+        arrived = cut_lineage(batch)
+        lines = classify_lines(archive.read_lines(session, root, suffix, arrived)).persist()
         try:
             good, bad = archive_messages(lines)
             if first_batch:
-                good = _not_published(good, log, "twitter", ("object_key", "line_index"))
+                good = _not_published(good, arrived, log, "twitter", ("object_key", "line_index"))
                 if path_exists(session, quarantine):
                     known = cut_lineage(session.read.schema(bad.schema).parquet(quarantine).select("object_key", "line_index"))
                     bad = bad.join(known, ["object_key", "line_index"], "left_anti")

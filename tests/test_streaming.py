@@ -178,3 +178,45 @@ def test_a_replayed_archive_batch_publishes_nothing_twice(spark, scratch, monkey
     assert read_twitter_topic(spark, log).count() == 2
     assert folders.start_archive_stream(spark, root, log, quarantine, checkpoint, available_now=True).awaitTermination(300)
     assert read_twitter_topic(spark, log).count() == 2 and spark.read.parquet(quarantine).count() == 1
+
+
+def test_archive_stream_classifies_lines_once_and_scans_the_log_once(spark, scratch, monkeypatch):
+    import os
+
+    from storyfeed.plans.ingest import read_twitter_topic
+    from storyfeed.streaming import folders
+
+    root, log, quarantine, checkpoint = (f"{scratch}/{n}" for n in ("archive", "log", "bad", "checkpoint"))
+    os.makedirs(root)
+    published, kept = [], []
+
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    def watched_publish(records, *args, **options):
+        published.append(plan(records))
+        publish(records, *args, **options)
+
+    def watched_cut(df):
+        kept.append(plan(df))
+        return cut(df)
+
+    cut = folders.cut_lineage
+    monkeypatch.setattr(folders, "publish", watched_publish)
+    monkeypatch.setattr(folders, "cut_lineage", watched_cut)
+    # Made-up objects in two waves: equal lines, empty, blank and broken ones, and an object without any line.
+    waves = {"a.json": '{"id": 1}\n{"id": 1}\n\n \n[]', "b.json": ""}, {"c.json": '{cut\n{"id": 1}'}
+    for wave in waves:
+        for name, text in wave.items():
+            with open(f"{root}/{name}", "w", encoding="utf-8") as handle:
+                handle.write(text)
+        assert folders.start_archive_stream(spark, root, log, quarantine, checkpoint, available_now=True).awaitTermination(300)
+    found = sorted((r.object_key, r.line_index, r.value) for r in read_twitter_topic(spark, log).collect())
+    assert found == [("a.json", 0, '{"id": 1}'), ("a.json", 1, '{"id": 1}'), ("c.json", 1, '{"id": 1}')]
+    reasons = sorted((r.object_key, r.line_index, r.reason) for r in spark.read.parquet(quarantine).collect())
+    assert reasons == [("a.json", 2, "empty"), ("a.json", 3, "empty"), ("a.json", 4, "not_object"), ("c.json", 0, "malformed")]
+    # What is kept between the two writes holds the kind of each line, so neither write parses a line.
+    assert len(published) == 2 and not any("from_json" in p.partition("InMemoryRelation")[0] for p in published)
+    # After the restart the log's positions are read in one scan, and no raw line is read to look for them.
+    positions = [p for p in kept if "headers" in p]
+    assert len(positions) == 1 and positions[0].count("parquet") == 1 and "InMemoryRelation" not in positions[0]
