@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyfeed.operators import influence, quality
-from storyfeed.session import scratch_path, spread, table_path
+from storyfeed.session import cut_lineage, scratch_path, spread, table_path
 from storyfeed.sources.message_log import publish, read_messages
 
 ARCHIVE_SUFFIX = ".json"
@@ -64,9 +64,15 @@ def account_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_messages(spark: SparkSession, tables_dir: str, log: str | None = None, appends: int = 2) -> DataFrame:
     """Publish the archive's JSON object lines to a fresh log ``appends`` times
-    and read the topic back, counting the copies of each payload."""
+    and read the topic back, counting the copies of each payload.
+
+    For several appends the lines are classified once and checkpointed, so
+    that each append reads only the lines that it publishes.
+    """
     lines = quality.object_lines(archive_lines(spark, tables_dir)).select(F.col("line").alias("value"))
     log = log or scratch_path(spark, "message-log")
+    if appends > 1:
+        lines = cut_lineage(lines)
     for _ in range(appends):
         publish(lines, log, "twitter")
     messages = read_messages(spark, log, topics=["twitter"]).select("topic", F.col("value").cast("string").alias("value"))

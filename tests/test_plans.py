@@ -4,6 +4,7 @@ from storyfeed.plans import consumer
 from storyfeed.session import table_path
 from storyfeed.sources.message_log import read_messages
 from storyfeed.sources.topics import read_story_phrases
+from tests.helpers import as_bag
 
 
 def plan_of(df):
@@ -40,3 +41,22 @@ def test_top_posts_limit_inside_tasks(spark, tables_dir):
 
     plan = plan_of(message_jobs.top_posts_per_keyword(spark, tables_dir))
     assert "row_number(), 10, Partial" in plan
+
+
+def test_repeated_appends_classify_lines_once(spark, scratch, monkeypatch):
+    from storyfeed.plans import archive_jobs
+
+    plans, publish = [], archive_jobs.publish
+
+    def watched(records, *args, **options):
+        plans.append(records._jdf.queryExecution().optimizedPlan().toString())
+        publish(records, *args, **options)
+
+    monkeypatch.setattr(archive_jobs, "publish", watched)
+    # Made-up archive lines: equal ones, a null, a blank, a cut-off and a non-object line, and another kind of object.
+    lines = [("a.json", 0, '{"id": 1}'), ("a.json", 1, '{"id": 1}'), ("a.json", 2, None), ("a.json", 3, " "), ("a.json", 4, "{cut")]
+    lines += [("b.json", 0, "[]"), ("b.json", 1, '{"id": "é"}'), ("b.txt", 0, '{"id": 2}')]
+    spark.createDataFrame(lines, "object_key string, line_no bigint, line string").write.parquet(table_path(scratch, "tweet_lines"))
+    found = as_bag(archive_jobs.publish_messages(spark, scratch).collect())
+    assert found == {("twitter", '{"id": 1}', 4): 4, ("twitter", '{"id": "é"}', 2): 2}
+    assert len(plans) == 2 and not any("from_json" in plan for plan in plans)
